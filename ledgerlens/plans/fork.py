@@ -331,3 +331,8 @@ FROM (SELECT from_address AS address,
              SUM(CASE WHEN phase = 'after' THEN value ELSE 0 END) AS a
       FROM ({_WINDOW}) GROUP BY from_address)
 """
+
+STREAMING_FORK_WINDOW_CAPTURE_SQL = f"""
+SELECT block_number, from_address, to_address, {eth_sql('value')} AS value_eth, {TIME} AS block_time, phase
+FROM ({_WINDOW})
+"""
