@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import broadcast_if_small
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import write_and_read
 
 
 def hop_trace(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
@@ -15,21 +15,26 @@ def hop_trace(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
     ``edges`` has columns src, dst, amount.  Parallel edges are summed once up
     front; each hop joins the frontier to the edges, sums the amount per
     newly reached address and removes addresses reached earlier.  Every hop
-    is checkpointed to the shared folder, so a lost executor recomputes one
-    hop, not the chain.  Columns: address, hop, received (NULL at hop 0).
+    is written to the shared folder, so a lost executor recomputes one hop,
+    not the chain.  Columns: address, hop, received (NULL at hop 0).
     """
     if max_hops < 0:
         raise ValueError("max_hops must not be negative")
-    ensure_checkpoint_dir(edges.sparkSession)
-    pairs = (
+    spark = edges.sparkSession
+    pairs = write_and_read(
+        spark,
         edges.where(F.col("dst").isNotNull() & F.col("src").isNotNull())
         .groupBy("src", "dst")
-        .agg(F.sum("amount").alias("amount"))
-        .checkpoint(eager=True)
+        .agg(F.sum("amount").cast("decimal(38,0)").alias("amount")),
+        "hop-edges",
+    )
+    reached = write_and_read(
+        spark,
+        seeds.select(
+            F.col("address"), F.lit(0).alias("hop"), F.lit(None).cast("decimal(38,0)").alias("received")
+        ).distinct(),
+        "hop-0",
     )
-    reached = seeds.select(
-        F.col("address"), F.lit(0).alias("hop"), F.lit(None).cast("decimal(38,0)").alias("received")
-    ).distinct().checkpoint(eager=True)
     frontier = reached.select("address")
     levels = [reached]
     for hop in range(1, max_hops + 1):
@@ -38,13 +43,15 @@ def hop_trace(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
             .groupBy(F.col("dst").alias("address"))
             .agg(F.sum("amount").cast("decimal(38,0)").alias("received"))
         )
-        new = (
-            step.join(reached.select("address"), "address", "left_anti")
-            .select("address", F.lit(hop).alias("hop"), "received")
-            .checkpoint(eager=True)
+        new = write_and_read(
+            spark,
+            step.join(reached.select("address"), "address", "left_anti").select(
+                "address", F.lit(hop).alias("hop"), "received"
+            ),
+            f"hop-{hop}",
         )
         levels.append(new)
-        reached = reached.unionByName(new).checkpoint(eager=True)
+        reached = reached.unionByName(new)
         frontier = new.select("address")
     out = levels[0]
     for level in levels[1:]:

@@ -3,19 +3,22 @@
 A window with ``rowsBetween(1 - N, 0)`` and no partition key sends every row
 to one task and costs rows x N.  Prefix sums spread the work instead:
 
-1. Rows fall into buckets by a coarse, monotone function of the order key
-   (a time bucket), so bucket order agrees with row order.
-2. A window partitioned by bucket numbers rows and accumulates exact sums
-   within each bucket, in parallel across buckets.
-3. The per-bucket counts and sums, one row per bucket, give each bucket's
-   offset.  That table is small, its size is checked, and it is broadcast.
-4. Offsets turn local positions and sums into a global index ``i`` and exact
-   prefix sums ``P(i)``.  An equi-join on ``i - N`` fetches ``P(i - N)``, and
+1. Identical rows are collapsed into one group row with a count (partial
+   aggregation, so even a huge run of copies costs one row per task).
+2. Group rows are range-partitioned on the order key.  Their keys are
+   distinct, so the ranges balance however skewed the time axis is.
+3. Within each range, a window accumulates counts and exact sums.  The
+   result is written to the shared folder once, which fixes the range each
+   group fell in and cuts the lineage; the last row of each range gives its
+   totals, and those (one row per range) give each range's offset.
+4. Each group expands back to its rows with global index ``i`` and prefix
+   sums ``P(i)``; a group with very many copies is first cut into chunks that
+   are spread over tasks.  An equi-join on ``i - N`` fetches ``P(i - N)``, and
    the window sum is ``P(i) - P(i - N)``, with ``P(0) = 0``.
 
-Sums stay exact (DECIMAL), so subtracting prefix sums loses nothing.  A
-column with NULLs also carries a prefix count: the mean is NULL unless the
-window holds N values, as in pandas' ``rolling(N).mean()``.
+Sums are exact decimals, so subtracting prefix sums loses nothing.  A NULL
+value also voids every window holding it (a prefix count of values is
+carried), as in pandas' ``rolling(N).mean()``.
 """
 
 from __future__ import annotations
@@ -25,31 +28,30 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import broadcast_if_small
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import write_and_read
 
-DEFAULT_BUCKET_SECONDS = 3600
-MAX_BUCKETS = 2_000_000
+# Copies of one row expanded by a single task before the expansion is spread out.
+EXPAND_CHUNK = 100_000
 
 
 def trailing_means(
     df: DataFrame,
     *,
-    epoch: str,
     order_by: Sequence[str],
     sums: Mapping[str, Column],
     n: int,
     finish: Mapping[str, Callable[[Column], Column]] | None = None,
     keep: Sequence[str] = (),
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Row index, kept columns and a trailing mean per entry of ``sums``.
 
-    ``epoch`` is the epoch-seconds column that leads the order; ``order_by``
-    lists every order column (ties beyond it must be interchangeable).
-    ``sums`` maps an output name to an exact DECIMAL expression, so that prefix
-    sums neither overflow nor round.  ``finish`` maps an output name to a function from the exact
-    window sum to the mean; the default divides the sum, as a double, by N.
+    Rows are ordered by ``order_by``, then by the averaged values; rows equal
+    on all of these are interchangeable.  ``sums`` maps an output name to an
+    exact DECIMAL expression, so prefix sums neither overflow nor round.
+    ``finish`` maps an output name to a function from the exact window sum to
+    the mean; the default divides the sum, as a double, by N.  ``keep``
+    columns are carried to the output and must not split identical rows.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -58,65 +60,107 @@ def trailing_means(
     spark: SparkSession = df.sparkSession
     finish = dict(finish or {})
     names = list(sums)
-
-    rows = df.select(
-        *[F.col(c) for c in dict.fromkeys([epoch, *order_by, *keep])],
-        *[sums[name].alias(f"_v_{name}") for name in names],
-    ).withColumn("_bucket", F.floor(F.col(epoch) / F.lit(bucket_seconds)))
-
-    local = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    vals = [f"_v_{name}" for name in names]
+    keys = list(dict.fromkeys([*order_by, *keep]))
+    order = [F.col(c).asc_nulls_last() for c in [*order_by, *vals]]
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    rows = df.select(*[F.col(c) for c in keys], *[sums[name].alias(f"_v_{name}") for name in names])
+    groups = rows.groupBy(*keys, *vals).agg(F.count(F.lit(1)).alias("_c"))
+
+    local = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weighted = {name: F.col(f"_v_{name}") * F.col("_c") for name in names}
+    present = {name: F.when(F.col(f"_v_{name}").isNotNull(), F.col("_c")).otherwise(F.lit(0)) for name in names}
+    # Written once: the range ids and running sums stay fixed for every later use.
+    cumulated = write_and_read(
+        spark,
+        groups.repartitionByRange(parts, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .select(
+            "*",
+            F.sum("_c").over(local).alias("_le"),
+            *[F.sum(weighted[name]).over(local).alias(f"_ls_{name}") for name in names],
+            *[F.sum(present[name]).over(local).alias(f"_lc_{name}") for name in names],
+        ),
+        "rolling-ranges",
     )
-    ranked = rows.select(
-        "_bucket",
-        *[F.col(c) for c in dict.fromkeys([*order_by, *keep])],
-        F.row_number().over(local).alias("_local_i"),
-        *[F.sum(f"_v_{name}").over(local).alias(f"_ls_{name}") for name in names],
-        *[F.count(f"_v_{name}").over(local).alias(f"_lc_{name}") for name in names],
+    last = F.max_by(
+        F.struct("_le", *[f"_ls_{name}" for name in names], *[f"_lc_{name}" for name in names]), "_le"
     )
-
-    per_bucket = rows.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_bn"),
-        *[F.sum(f"_v_{name}").alias(f"_bs_{name}") for name in names],
-        *[F.count(f"_v_{name}").alias(f"_bc_{name}") for name in names],
+    per_range = cumulated.groupBy("_range").agg(last.alias("_t")).select(
+        "_range",
+        F.col("_t._le").alias("_rn"),
+        *[F.col(f"_t._ls_{name}").alias(f"_rs_{name}") for name in names],
+        *[F.col(f"_t._lc_{name}").alias(f"_rc_{name}") for name in names],
     )
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_bucket",
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off_i"),
-        *[F.sum(f"_bs_{name}").over(before).alias(f"_os_{name}") for name in names],
-        *[F.coalesce(F.sum(f"_bc_{name}").over(before), F.lit(0)).alias(f"_oc_{name}") for name in names],
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(  # one row per range: as many rows as shuffle partitions
+        per_range.select(
+            "_range",
+            F.coalesce(F.sum("_rn").over(before), F.lit(0)).alias("_on"),
+            *[F.sum(f"_rs_{name}").over(before).alias(f"_os_{name}") for name in names],
+            *[F.coalesce(F.sum(f"_rc_{name}").over(before), F.lit(0)).alias(f"_oc_{name}") for name in names],
+        )
+    )
+    # Start of each group: index, prefix sum and prefix count just before its first copy.
+    zero = F.lit(0)
+    starts = cumulated.join(offsets, "_range").select(
+        *[F.col(c) for c in keys],
+        *vals,
+        "_c",
+        (F.col("_on") + F.col("_le") - F.col("_c")).alias("_s"),
+        *[
+            (F.coalesce(F.col(f"_os_{name}"), zero) + F.coalesce(F.col(f"_ls_{name}"), zero)
+             - F.coalesce(weighted[name], zero)).alias(f"_sp_{name}")
+            for name in names
+        ],
+        *[(F.col(f"_oc_{name}") + F.col(f"_lc_{name}") - present[name]).alias(f"_sc_{name}") for name in names],
     )
-    offsets = broadcast_if_small(offsets, MAX_BUCKETS)
 
-    prefix = ranked.join(offsets, "_bucket").select(
-        (F.col("_off_i") + F.col("_local_i")).alias("row_index"),
-        *[F.col(c) for c in dict.fromkeys([*order_by, *keep])],
+    # Expand groups to rows; big groups go out in chunks spread over tasks.
+    small = starts.where(F.col("_c") <= EXPAND_CHUNK).withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_c").cast("int"))))
+    big = (
+        starts.where(F.col("_c") > EXPAND_CHUNK)
+        .withColumn("_k", F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / F.lit(EXPAND_CHUNK)).cast("int"))))
+        .repartition(parts, *keys, "_k")
+        .withColumn(
+            "_j",
+            F.explode(
+                F.sequence(
+                    F.col("_k") * EXPAND_CHUNK + 1,
+                    F.least(F.col("_c"), (F.col("_k") + 1) * EXPAND_CHUNK).cast("int"),
+                )
+            ),
+        )
+        .drop("_k")
+    )
+    expanded = small.unionByName(big)
+    prefix = expanded.select(
+        (F.col("_s") + F.col("_j")).alias("row_index"),
+        *[F.col(c) for c in keep],
+        *[
+            (F.col(f"_sp_{name}") + F.coalesce(F.col(f"_v_{name}"), zero) * F.col("_j")).alias(f"_p_{name}")
+            for name in names
+        ],
         *[
-            (F.coalesce(F.col(f"_os_{name}"), F.lit(0)) + F.coalesce(F.col(f"_ls_{name}"), F.lit(0))).alias(f"_p_{name}")
+            (F.col(f"_sc_{name}") + F.when(F.col(f"_v_{name}").isNotNull(), F.col("_j")).otherwise(zero)).alias(f"_n_{name}")
             for name in names
         ],
-        *[(F.col(f"_oc_{name}") + F.col(f"_lc_{name}")).alias(f"_c_{name}") for name in names],
     )
-    # The prefix table feeds both sides of the lag join; a reliable checkpoint
-    # computes it once and cuts the lineage.
-    ensure_checkpoint_dir(spark)
-    prefix = prefix.checkpoint(eager=True)
 
     lagged = prefix.select(
         (F.col("row_index") + F.lit(n)).alias("row_index"),
         *[F.col(f"_p_{name}").alias(f"_lp_{name}") for name in names],
-        *[F.col(f"_c_{name}").alias(f"_lcnt_{name}") for name in names],
+        *[F.col(f"_n_{name}").alias(f"_ln_{name}") for name in names],
     )
     joined = prefix.join(lagged, "row_index", "left")
     out = [F.col("row_index")] + [F.col(c) for c in keep]
     for name in names:
         at_start = F.col("row_index") == F.lit(n)
-        lag_sum = F.when(at_start, F.lit(0)).otherwise(F.col(f"_lp_{name}"))
-        lag_cnt = F.when(at_start, F.lit(0)).otherwise(F.col(f"_lcnt_{name}"))
+        lag_sum = F.when(at_start, zero).otherwise(F.col(f"_lp_{name}"))
+        lag_cnt = F.when(at_start, zero).otherwise(F.col(f"_ln_{name}"))
         window_sum = F.col(f"_p_{name}") - lag_sum
-        full = (F.col("row_index") >= F.lit(n)) & ((F.col(f"_c_{name}") - lag_cnt) == F.lit(n))
+        full = (F.col("row_index") >= F.lit(n)) & ((F.col(f"_n_{name}") - lag_cnt) == F.lit(n))
         to_mean = finish.get(name, lambda s: s.cast("double") / F.lit(float(n)))
         out.append(F.when(full, to_mean(window_sum)).alias(name))
     return joined.select(*out)
-

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.session import fresh_dir
+from ledgerlens.session import write_and_read
 
 
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in a fresh shared folder and read it back.
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Used where one result feeds several outputs (a report and the returned
     rows): it is computed once, survives lost executors, and cuts lineage.
     """
-    path = fresh_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return write_and_read(spark, df, label)

@@ -114,7 +114,6 @@ def rolling_value_mean(window: DataFrame, n: int = ROLLING_ROWS) -> DataFrame:
     rows = window.select("block_timestamp", "value", utc_time("block_timestamp").alias("block_time"))
     means = trailing_means(
         rows,
-        epoch="block_timestamp",
         order_by=["block_timestamp", "value"],
         sums={"value_eth_mean": F.col("value")},
         finish={"value_eth_mean": lambda s: wei_to_eth(s).cast("double") / F.lit(float(n))},

@@ -60,7 +60,6 @@ def gas_rolling_means(transfers: DataFrame, n: int = ROLLING_ROWS) -> DataFrame:
     per_row = F.lit(float(n))
     means = trailing_means(
         rows,
-        epoch="block_timestamp",
         order_by=["block_timestamp", "contract_total_wei", "gas", "gas_price"],
         sums={
             "contract_total_eth_mean": F.col("contract_total_wei"),

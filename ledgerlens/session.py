@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -32,3 +32,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{work_dir(spark)}/ledgerlens-rdd")
+
+
+def write_and_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh shared folder and read it back.
+
+    This cuts lineage in one pass (a DataFrame checkpoint of an uncached plan
+    computes it twice), survives lost executors, and keeps any column computed
+    during the write, such as a partition id, fixed from then on.
+    """
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

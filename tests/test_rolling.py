@@ -12,10 +12,10 @@ from ledgerlens.plans import fork, gas
 from ledgerlens.sources import tables
 
 
-def _means(spark, values, n, bucket_seconds=2):
+def _means(spark, values, n, partitions=3):
     rows = [(i, i * 1, None if v is None else int(v)) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "t bigint, k bigint, v bigint").withColumn("v", F.col("v").cast("decimal(38,0)"))
-    out = trailing_means(df, epoch="t", order_by=["t", "k"], sums={"m": F.col("v")}, n=n, bucket_seconds=bucket_seconds)
+    out = trailing_means(df, order_by=["t", "k"], sums={"m": F.col("v")}, n=n, partitions=partitions)
     return [r.m for r in out.orderBy("row_index").collect()]
 
 
@@ -31,7 +31,7 @@ def test_a_missing_value_voids_every_window_holding_it(spark):
 
 def test_window_spanning_many_buckets(spark):
     values = list(range(1, 200))
-    got = _means(spark, values, 50, bucket_seconds=3)
+    got = _means(spark, values, 50, partitions=7)
     expected = pd.Series(values, dtype="float64").rolling(50).mean().tolist()
     assert [g is None for g in got] == [np.isnan(e) for e in expected]
     assert [g for g in got if g is not None] == pytest.approx([e for e in expected if not np.isnan(e)], rel=1e-12)
@@ -70,3 +70,17 @@ def test_gas_series_matches_pandas(spark, sf001):
         rtol=1e-9,
         equal_nan=True,
     )
+
+
+def test_long_runs_of_identical_rows_expand_in_chunks(spark, monkeypatch):
+    import ledgerlens.operators.rolling as rolling
+
+    monkeypatch.setattr(rolling, "EXPAND_CHUNK", 4)
+    values = [5] * 23 + [1, 2, 3] + [7] * 9
+    rows = [(0 if i < 23 else i, int(v)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "t bigint, v bigint").withColumn("v", F.col("v").cast("decimal(38,0)"))
+    out = rolling.trailing_means(df, order_by=["t"], sums={"m": F.col("v")}, n=6, partitions=4)
+    got = [r.m for r in out.orderBy("row_index").collect()]
+    expected = pd.Series(values, dtype="float64").rolling(6).mean().tolist()
+    assert [g is None for g in got] == [np.isnan(e) for e in expected]
+    assert [g for g in got if g is not None] == pytest.approx([e for e in expected if not np.isnan(e)], rel=1e-12)
