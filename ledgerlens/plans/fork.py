@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,6 +94,45 @@ def largest_groups(window: DataFrame, keys: list[str], k: int = TOP_K) -> DataFr
     return ranked.select(*keys, wei_to_eth("_wei").alias("total_eth"))
 
 
+# The five rankings of the fork window, by the columns each one groups on.
+RANKINGS = {
+    "daily_pairs": ("day", "from_address", "to_address"),
+    "daily_senders": ("day", "from_address"),
+    "senders": ("from_address",),
+    "daily_recipients": ("day", "to_address"),
+    "recipients": ("to_address",),
+}
+
+
+def all_rankings(window: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The five top-k rankings of the window from one scan and one aggregation.
+
+    Grouping sets sum every ranking's groups in a single pass; ``grouping_id``
+    tells the sets apart (a NULL recipient stays a key, not a rolled-up
+    column), and a per-set ``row_number`` keeps k rows each, which Spark
+    prefilters in every task before the shuffle.
+    """
+    keys = ["day", "from_address", "to_address"]
+    rows = window.select(utc_day("block_timestamp").alias("day"), "from_address", "to_address", "value")
+    sets = [list(cols) for cols in RANKINGS.values()]
+    sums = rows.groupingSets(sets, *keys).agg(
+        F.sum("value").cast("decimal(38,0)").alias("_wei"), F.grouping_id().alias("_gid")
+    )
+    names = F.lit(None).cast("string")
+    for name, cols in RANKINGS.items():
+        gid = sum(1 << (2 - i) for i, key in enumerate(keys) if key not in cols)
+        names = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(names)
+    ranked = sums.withColumn("ranking", names)
+    w = Window.partitionBy("ranking").orderBy(
+        F.col("_wei").desc(), *[F.col(c).asc_nulls_last() for c in keys]
+    )
+    return (
+        ranked.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("ranking", "rank", *keys, wei_to_eth("_wei").alias("total_eth"))
+    )
+
+
 def window_net_flow(window: DataFrame) -> DataFrame:
     return net_flow(window).select(
         "address",
@@ -215,6 +254,11 @@ def fork_top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return largest_groups(_window(spark, tables_dir), ["to_address"])
 
 
+def fork_rankings_single_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five fork-window rankings from one scan of the transfers."""
+    return all_rankings(_window(spark, tables_dir))
+
+
 def fork_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_net_flow(_window(spark, tables_dir))
 
@@ -335,3 +379,20 @@ STREAMING_FORK_WINDOW_CAPTURE_SQL = f"""
 SELECT block_number, from_address, to_address, {eth_sql('value')} AS value_eth, {TIME} AS block_time, phase
 FROM ({_WINDOW})
 """
+
+
+def _ranking_sql(name: str, cols: tuple[str, ...]) -> str:
+    select = ", ".join(
+        (f"{DAY} AS day" if c == "day" else c) if c in cols else f"CAST(NULL AS {'DATE' if c == 'day' else 'VARCHAR'}) AS {c}"
+        for c in ("day", "from_address", "to_address")
+    )
+    group = ", ".join(str(i + 1) for i, c in enumerate(("day", "from_address", "to_address")) if c in cols)
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in ("day", "from_address", "to_address"))
+    return f"""
+  SELECT '{name}' AS ranking, row_number() OVER (ORDER BY wei DESC, {order}) AS rank, day, from_address, to_address,
+         {eth_sql('wei')} AS total_eth
+  FROM (SELECT {select}, SUM(value) AS wei FROM ({_WINDOW}) GROUP BY {group})
+  QUALIFY rank <= 10"""
+
+
+FORK_RANKINGS_SINGLE_SCAN_SQL = " UNION ALL ".join(_ranking_sql(n, c) for n, c in RANKINGS.items())

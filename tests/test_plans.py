@@ -40,3 +40,16 @@ def test_no_python_evaluation_in_query_plans(spark, sf001):
 def test_registry_match_does_not_shuffle_transfers(spark, sf001):
     plan = _plan(scams.transfers_to_scams(tables.transactions(spark, sf001), tables.scam_registry(spark, sf001)))
     assert "BroadcastHashJoin" in plan
+
+
+def test_five_fork_rankings_share_one_scan(spark, sf001):
+    window = fork.fork_window(tables.transactions(spark, sf001))
+    plan = _plan(fork.all_rankings(window))
+    assert plan.count("FileScan parquet") == 1 or plan.count("Scan parquet") == 1
+    got = {}
+    for r in fork.all_rankings(window).collect():
+        got.setdefault(r.ranking, []).append(r)
+    for name, cols in fork.RANKINGS.items():
+        single = [tuple(r) for r in fork.largest_groups(window, list(cols)).collect()]
+        combined = [tuple(getattr(r, c) for c in cols) + (r.total_eth,) for r in sorted(got[name], key=lambda r: r.rank)]
+        assert combined == single, name
