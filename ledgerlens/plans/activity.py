@@ -115,6 +115,49 @@ def new_contracts_per_month(contracts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_active(transactions: DataFrame) -> DataFrame:
+    """Exact distinct senders and recipients per UTC month.
+
+    Spark plans the two distinct counts as one expand-and-aggregate, so each
+    (month, address) pair is deduplicated in every task before the shuffle.
+    """
+    return (
+        transactions.where(F.col("block_timestamp").isNotNull())
+        .groupBy(utc_month_start("block_timestamp").alias("_month"))
+        .agg(
+            F.count_distinct("from_address").alias("active_senders"),
+            F.count_distinct("to_address").alias("active_recipients"),
+        )
+        .orderBy("_month")
+        .select(month_label("_month").alias("month"), "active_senders", "active_recipients")
+    )
+
+
+def first_transfer_lag(transactions: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per listed contract: its first listing, its first received transfer, and the lag.
+
+    Both sides are reduced to one row per address (partial aggregation) before
+    they meet, so a busy contract costs one row per task.
+    """
+    listed = (
+        contracts.where(F.col("address").isNotNull() & F.col("block_timestamp").isNotNull())
+        .groupBy("address")
+        .agg(F.min("block_timestamp").alias("first_listed_ts"))
+    )
+    received = (
+        transactions.where(F.col("to_address").isNotNull() & F.col("block_timestamp").isNotNull())
+        .groupBy(F.col("to_address").alias("address"))
+        .agg(F.min("block_timestamp").alias("first_received_ts"))
+    )
+    both = listed.join(received, "address", "left")
+    return both.select(
+        "address",
+        utc_time("first_listed_ts").alias("first_listed"),
+        utc_time("first_received_ts").alias("first_received"),
+        (F.col("first_received_ts") - F.col("first_listed_ts")).alias("lag_seconds"),
+    )
+
+
 def peak_transfers(transactions: DataFrame) -> DataFrame:
     """Every transfer that carries the ledger's largest value."""
     valued = transactions.where(F.col("value").isNotNull())
@@ -220,6 +263,14 @@ def peak_value_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return peak_transfers(tables.transactions(spark, tables_dir))
 
 
+def monthly_active_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_active(tables.transactions(spark, tables_dir))
+
+
+def contract_first_transfer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return first_transfer_lag(tables.transactions(spark, tables_dir), tables.contracts(spark, tables_dir))
+
+
 def address_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return address_flows(tables.transactions(spark, tables_dir))
 
@@ -296,3 +347,19 @@ SELECT address,
        CAST(COALESCE(SUM(received), 0) - COALESCE(SUM(sent), 0) AS DECIMAL(38,0)) AS net_wei
 FROM legs WHERE address IS NOT NULL OR null_ok GROUP BY address
 """
+
+MONTHLY_ACTIVE_ADDRESSES_SQL = f"""
+SELECT {_MONTH} AS month, COUNT(DISTINCT from_address) AS active_senders,
+       COUNT(DISTINCT to_address) AS active_recipients
+FROM transactions WHERE block_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+CONTRACT_FIRST_TRANSFER_LAG_SQL = """
+SELECT l.address, make_timestamp(l.ts * 1000000) AS first_listed, make_timestamp(r.ts * 1000000) AS first_received,
+       r.ts - l.ts AS lag_seconds
+FROM (SELECT address, MIN(block_timestamp) AS ts FROM contracts
+      WHERE address IS NOT NULL AND block_timestamp IS NOT NULL GROUP BY address) l
+LEFT JOIN (SELECT to_address AS address, MIN(block_timestamp) AS ts FROM transactions
+           WHERE to_address IS NOT NULL AND block_timestamp IS NOT NULL GROUP BY to_address) r
+  ON l.address = r.address
+"""

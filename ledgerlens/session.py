@@ -7,18 +7,25 @@ read it from the session and never fall back to a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, or ValueError if none is set."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (ValueError otherwise).  A local-mode session
+    runs on one machine, so there a private temporary folder is created and
+    recorded in the session when none is set.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: name a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set: name a folder that every executor can reach")
+        path = tempfile.mkdtemp(prefix="ledgerlens-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
