@@ -91,3 +91,47 @@ def route_mixed_line(line: Column) -> tuple[Column, Column, Column]:
     address = F.when(is_total, F.btrim(F.get(tabs, 0), F.lit('"'))).when(is_contract, F.get(commas, 0))
     total = F.when(is_total, int_field(F.get(tabs, 1), "decimal(38,0)"))
     return kind, address, total
+
+
+def write_series(df: DataFrame, columns: list[str], path: str, time_col: str | None = None, mode: str = "errorifexists") -> None:
+    """Chosen columns as CSV with a header, sorted by ``time_col`` when given.
+
+    The sort is a range-partitioned global sort: part files are in time order
+    and no single task holds the series.
+    """
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"no such columns: {missing}")
+    out = df.select(*columns)
+    if time_col is not None:
+        if time_col not in columns:
+            raise ValueError("the time column must be one of the written columns")
+        out = out.orderBy(time_col)
+    write_csv(out, path, mode=mode)
+
+
+def read_series(
+    spark: SparkSession, path: str, schema: T.StructType, time_col: str, time_format: str | None = None, sep: str = ","
+) -> DataFrame:
+    """A delimited time series with a header, its time column parsed.
+
+    ``time_col`` is read as text and parsed with ``time_format``: a
+    'yyyy-MM' month becomes its first day, 'yyyy-MM-dd' a date, anything else
+    a timestamp without zone; with no format, ISO text becomes a timestamp
+    without zone.  Other columns take the declared schema.
+    """
+    fields = [T.StructField(f.name, T.StringType()) if f.name == time_col else f for f in schema.fields]
+    raw = (
+        spark.read.schema(T.StructType(fields))
+        .option("header", True)
+        .option("sep", sep)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    if time_format in ("yyyy-MM", "yyyy-MM-dd"):
+        parsed = F.to_date(F.col(time_col), time_format)
+    elif time_format:
+        parsed = F.to_timestamp_ntz(F.col(time_col), F.lit(time_format))
+    else:
+        parsed = F.to_timestamp_ntz(F.col(time_col))
+    return raw.withColumn(time_col, parsed)

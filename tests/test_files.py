@@ -50,3 +50,24 @@ def test_headed_csv_reads_with_the_declared_schema(spark, export_dir):
     assert [(r.address, r.is_erc20, r.is_erc721, r.block_number) for r in contracts] == [("0xc1", True, False, 1)]
     with pytest.raises(ValueError):
         read_export_csv(spark, export_dir, "nope")
+
+
+def test_series_export_and_load_keep_time_and_digits(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from ledgerlens.sources.text import read_series, write_series
+
+    df = spark.createDataFrame(
+        [("2019-03", Decimal("1.000000000000000001"), 3), ("2019-01", Decimal("2.5"), 1)],
+        "month string, value_eth decimal(38,18), n bigint",
+    )
+    path = str(tmp_path / "series")
+    write_series(df, ["month", "value_eth"], path, time_col="month")
+    schema = T.StructType([T.StructField("month", T.StringType()), T.StructField("value_eth", T.DecimalType(38, 18))])
+    back = read_series(spark, path, schema, "month", "yyyy-MM").orderBy("month").collect()
+    assert [(str(r.month), r.value_eth) for r in back] == [
+        ("2019-01-01", Decimal("2.5")),
+        ("2019-03-01", Decimal("1.000000000000000001")),
+    ]
+    with pytest.raises(ValueError):
+        write_series(df, ["nope"], str(tmp_path / "x"))

@@ -66,3 +66,21 @@ def test_fork_capture_lands_each_row_once(spark, sf001, arrivals):
     jobs.start_fork_capture(_stream(spark, early), out, ck).awaitTermination()
     got = spark.read.parquet(out).count()
     assert got == fork.fork_window(tables.transactions(spark, sf001)).count()
+
+
+def test_line_ingest_quarantines_every_bad_line_once(spark, sf001):
+    lines = tables.ledger_lines(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="ledgerlens-lines-")
+    src = f"{folder}/src"
+    lines.write.parquet(src)
+    stream = spark.readStream.schema(lines.schema).parquet(src)
+    for _ in range(2):
+        jobs.start_line_ingest(stream, f"{folder}/out", f"{folder}/ck").awaitTermination()
+    good = jobs.read_ingested_lines(spark, f"{folder}/out")
+    bad = jobs.read_quarantine(spark, f"{folder}/out")
+    total = lines.where(F.col("file_name").startswith("transactions/")).count()
+    assert good.count() + bad.count() == total
+    assert good.select("line_id").union(bad.select("line_id")).distinct().count() == total
+    assert bad.where(F.col("reason").isNull()).count() == 0
+    reasons = {r.reason.split(":")[0] for r in bad.select("reason").distinct().collect()}
+    assert reasons <= {"blank", "header", "wrong_width", "bad_number"}
