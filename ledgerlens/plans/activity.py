@@ -212,11 +212,11 @@ def heavy_recipients(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     """Recipients that take at least ``share`` of all transfers, with their counts.
 
     Counting per recipient aggregates partially in every task, so each task
-    sends one row per recipient it saw; the threshold needs only the total,
-    one number.
+    sends one row per recipient it saw; the threshold needs only the row
+    count, one number from a scan with no shuffle.
     """
+    total = transactions.count()
     counts = transactions.groupBy(F.col("to_address").alias("address")).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("address").isNotNull() & (F.col("n") >= F.lit(share * total))).select(
         "address", F.col("n").cast("double").alias("est_count")
     )
