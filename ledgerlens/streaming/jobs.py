@@ -144,26 +144,58 @@ def start_top_contracts(
 
     Only transfers to listed contracts enter the state (a stream-static semi
     join), so state holds one row per contract that received something.
+    Totals of non-negative amounts only grow, so the new top k is the top k
+    of the previous top k and the keys this batch changed: each batch costs
+    what it changed.  The state also keeps each key's smallest amount; if one
+    is ever negative, the top k is recomputed from all totals instead.
     """
     listed = contracts.select(F.col("address").alias("to_address")).where(F.col("to_address").isNotNull()).distinct()
     totals = stream.join(listed, "to_address", "left_semi").groupBy(F.col("to_address").alias("address")).agg(
-        F.sum("value").cast("decimal(38,0)").alias("total_wei")
+        F.sum("value").cast("decimal(38,0)").alias("total_wei"), F.min("value").alias("_min_value")
     )
     totals_path, top_path = f"{out}/totals", f"{out}/top"
 
-    def refresh_top(batch: DataFrame, epoch_id: int) -> None:
-        current = keyed_table.read_current(batch.sparkSession, totals_path, ["address"], RECIPIENT_SCHEMA)
-        top_k(current, "total_wei", k, ["address"]).coalesce(1).write.mode("overwrite").parquet(
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select("address", "total_wei")
+        keyed_table.write_changes(changed, epoch_id, totals_path)
+        previous = _latest_top(spark, top_path, before=epoch_id)
+        any_negative = batch.where(F.col("_min_value") < 0).limit(1).count() > 0
+        if previous is None or any_negative:
+            pool = keyed_table.read_current(spark, totals_path, ["address"], RECIPIENT_SCHEMA)
+        else:
+            pool = previous.join(changed.select("address"), "address", "left_anti").unionByName(changed)
+        top_k(pool, "total_wei", k, ["address"]).coalesce(1).write.mode("overwrite").parquet(
             f"{top_path}/epoch={epoch_id}"
         )
 
-    return _upsert_stream(totals, totals_path, checkpoint, after_batch=refresh_top, available_now=available_now)
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def _top_snapshots(spark: SparkSession, top_path: str) -> DataFrame:
+    full = T.StructType(RECIPIENT_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+    return spark.read.schema(full).option("basePath", top_path).parquet(f"{top_path}/epoch=*")
+
+
+def _latest_top(spark: SparkSession, top_path: str, before: int) -> DataFrame | None:
+    """The top-k snapshot of the latest batch before ``before``, or None if there is none."""
+    try:
+        snapshots = _top_snapshots(spark, top_path).where(F.col("epoch") < before)
+        last = snapshots.agg(F.max("epoch")).first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+    if last is None:
+        return None
+    return snapshots.where(F.col("epoch") == last).select("address", "total_wei")
 
 
 def read_top_contracts(spark: SparkSession, out: str) -> DataFrame:
     """The top-k snapshot of the latest batch."""
-    full = T.StructType(RECIPIENT_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    snapshots = spark.read.schema(full).option("basePath", f"{out}/top").parquet(f"{out}/top/epoch=*")
+    snapshots = _top_snapshots(spark, f"{out}/top")
     latest = snapshots.agg(F.max("epoch").alias("epoch"))
     return (
         snapshots.join(F.broadcast(latest), "epoch", "left_semi")

@@ -84,3 +84,24 @@ def test_line_ingest_quarantines_every_bad_line_once(spark, sf001):
     assert bad.where(F.col("reason").isNull()).count() == 0
     reasons = {r.reason.split(":")[0] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"blank", "header", "wrong_width", "bad_number"}
+
+
+def test_top_contracts_stay_exact_when_a_total_shrinks(spark):
+    from decimal import Decimal
+
+    folder = tempfile.mkdtemp(prefix="ledgerlens-shrink-")
+    contracts = spark.createDataFrame([(a, False, False, 1, 1) for a in ["0xa", "0xb", "0xc"]],
+                                      "address string, is_erc20 boolean, is_erc721 boolean, block_number bigint, block_timestamp bigint")
+
+    def rows(pairs):
+        return spark.createDataFrame(
+            [(1, "0xf", to, Decimal(v), 21000, 1, 1550000000) for to, v in pairs], TRANSACTIONS
+        )
+
+    # Made-up amounts: a negative one makes 0xa's total shrink below 0xc's.
+    rows([("0xa", 9), ("0xb", 5), ("0xc", 7)]).coalesce(1).write.parquet(f"{folder}/src")
+    jobs.start_top_contracts(_stream(spark, f"{folder}/src"), contracts, f"{folder}/out", f"{folder}/ck", k=2).awaitTermination()
+    rows([("0xa", -8)]).coalesce(1).write.mode("append").parquet(f"{folder}/src")
+    jobs.start_top_contracts(_stream(spark, f"{folder}/src"), contracts, f"{folder}/out", f"{folder}/ck", k=2).awaitTermination()
+    got = [(r.address, int(r.total_wei)) for r in jobs.read_top_contracts(spark, f"{folder}/out").collect()]
+    assert got == [("0xc", 7), ("0xb", 5)]
