@@ -5,7 +5,8 @@ for aggregates, its running state) in a checkpoint folder, and writes to an
 output folder:
 
 * running aggregates emit, per micro-batch, only the keys that changed
-  (update mode) into a keyed upsert table (``keyed_table``);
+  (update mode) into a keyed upsert table (``keyed_table``), which writes
+  a full snapshot every few batches so reads stay bounded;
 * row-level jobs append to a Parquet file sink, whose log makes each row
   land exactly once after a restart.
 
@@ -20,8 +21,6 @@ until every file present has been processed, and return the final result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,13 +48,14 @@ def _upsert_stream(
     aggregated: DataFrame,
     out: str,
     checkpoint: str,
-    after_batch: Callable[[DataFrame, int], None] | None = None,
+    keys: list[str],
     available_now: bool = True,
 ) -> StreamingQuery:
+    schema = aggregated.schema
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         keyed_table.write_changes(batch, epoch_id, out)
-        if after_batch is not None:
-            after_batch(batch, epoch_id)
+        keyed_table.maybe_snapshot(batch.sparkSession, out, keys, schema, epoch_id)
 
     writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -90,7 +90,7 @@ def start_monthly_counts(stream: DataFrame, out: str, checkpoint: str, available
         .groupBy(utc_month_start("block_timestamp").alias("month_start"))
         .agg(F.count(F.lit(1)).alias("tx_count"))
     )
-    return _upsert_stream(counts, out, checkpoint, available_now=available_now)
+    return _upsert_stream(counts, out, checkpoint, ["month_start"], available_now=available_now)
 
 
 def read_monthly_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -102,7 +102,7 @@ def start_recipient_totals(stream: DataFrame, out: str, checkpoint: str, availab
     totals = stream.groupBy(F.col("to_address").alias("address")).agg(
         F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_wei")
     )
-    return _upsert_stream(totals, out, checkpoint, available_now=available_now)
+    return _upsert_stream(totals, out, checkpoint, ["address"], available_now=available_now)
 
 
 def read_recipient_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -114,7 +114,7 @@ def start_miner_totals(stream: DataFrame, out: str, checkpoint: str, available_n
         F.count(F.lit(1)).alias("block_count"),
         F.coalesce(F.sum(F.col("size").cast("decimal(38,0)")), F.lit(0)).cast("bigint").alias("total_size"),
     )
-    return _upsert_stream(totals, out, checkpoint, available_now=available_now)
+    return _upsert_stream(totals, out, checkpoint, ["miner"], available_now=available_now)
 
 
 def read_miner_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -130,7 +130,7 @@ def start_daily_activity(stream: DataFrame, out: str, checkpoint: str, available
             F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_wei"),
         )
     )
-    return _upsert_stream(daily, out, checkpoint, available_now=available_now)
+    return _upsert_stream(daily, out, checkpoint, ["day"], available_now=available_now)
 
 
 def read_daily_activity(spark: SparkSession, out: str) -> DataFrame:
@@ -159,6 +159,7 @@ def start_top_contracts(
         spark = batch.sparkSession
         changed = batch.select("address", "total_wei")
         keyed_table.write_changes(changed, epoch_id, totals_path)
+        keyed_table.maybe_snapshot(spark, totals_path, ["address"], RECIPIENT_SCHEMA, epoch_id)
         previous = _latest_top(spark, top_path, before=epoch_id)
         any_negative = batch.where(F.col("_min_value") < 0).limit(1).count() > 0
         if previous is None or any_negative:

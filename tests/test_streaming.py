@@ -105,3 +105,27 @@ def test_top_contracts_stay_exact_when_a_total_shrinks(spark):
     jobs.start_top_contracts(_stream(spark, f"{folder}/src"), contracts, f"{folder}/out", f"{folder}/ck", k=2).awaitTermination()
     got = [(r.address, int(r.total_wei)) for r in jobs.read_top_contracts(spark, f"{folder}/out").collect()]
     assert got == [("0xc", 7), ("0xb", 5)]
+
+
+def test_upsert_table_reads_snapshot_plus_later_changes(spark, monkeypatch):
+    from ledgerlens.streaming import keyed_table
+
+    folder = tempfile.mkdtemp(prefix="ledgerlens-keyed-")
+    schema = jobs.MINER_SCHEMA
+    batches = [
+        [("0xa", 1, 10), ("0xb", 1, 5)],
+        [("0xa", 2, 30)],
+        [("0xc", 1, 7)],
+        [("0xb", 3, 50)],
+        [("0xd", 1, 1)],
+    ]
+    for epoch, rows in enumerate(batches):
+        keyed_table.write_changes(spark.createDataFrame(rows, schema), epoch, folder)
+        keyed_table.maybe_snapshot(spark, folder, ["miner"], schema, epoch, every=2)
+    got = {r.miner: (r.block_count, r.total_size) for r in keyed_table.read_current(spark, folder, ["miner"], schema).collect()}
+    assert got == {"0xa": (2, 30), "0xb": (3, 50), "0xc": (1, 7), "0xd": (1, 1)}
+    # Replaying a batch rewrites the same folders: nothing doubles.
+    keyed_table.write_changes(spark.createDataFrame(batches[3], schema), 3, folder)
+    keyed_table.maybe_snapshot(spark, folder, ["miner"], schema, 3, every=2)
+    again = {r.miner: (r.block_count, r.total_size) for r in keyed_table.read_current(spark, folder, ["miner"], schema).collect()}
+    assert again == got
