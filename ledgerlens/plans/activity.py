@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions import month_label, utc_day, utc_month_start, utc_time, wei_to_eth_double
 from ledgerlens.operators.flows import net_flow
 from ledgerlens.operators.ranking import rows_at_maximum
+from ledgerlens.operators.sketches import heavy_hitters
 from ledgerlens.plans.rankings import listed_contracts
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import tables
@@ -208,17 +209,15 @@ def approx_value_quantiles(transactions: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def heavy_recipients(transactions: DataFrame, share: float = 0.01) -> DataFrame:
-    """Recipients that take at least ``share`` of all transfers, with their counts.
+def heavy_recipients(transactions: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Recipients that take at least ``share`` of all transfers, with estimated counts.
 
-    Counting per recipient aggregates partially in every task, so each task
-    sends one row per recipient it saw; the threshold needs only the row
-    count, one number from a scan with no shuffle.
+    Each task passes on only its locally frequent recipients (see
+    ``ledgerlens.operators.sketches``), so the long tail of addresses is
+    never shuffled; estimates are within ``error`` of all transfers.
     """
-    total = transactions.count()
-    counts = transactions.groupBy(F.col("to_address").alias("address")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("address").isNotNull() & (F.col("n") >= F.lit(share * total))).select(
-        "address", F.col("n").cast("double").alias("est_count")
+    return heavy_hitters(transactions, "to_address", share, error).select(
+        F.col("key").alias("address"), "est_count"
     )
 
 

@@ -45,3 +45,21 @@ def test_heavy_hitters_cover_every_one_percent_recipient(spark, sf001):
     exact = dict(counts)
     assert {a for a, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[a] >= 0.009 * n and abs(est - exact[a]) <= 0.001 * n for a, est in got.items())
+
+
+def test_heavy_hitters_near_the_thresholds(spark):
+    from ledgerlens.operators.sketches import heavy_hitters
+
+    parts, per_part = 20, 1000
+    rows = []
+    for p in range(parts):
+        block = ["h"] * 10 + ["t"] * (9 if p % 2 else 8) + ["x"] * (11 if p < 2 else 0)
+        block += [f"u{p}-{i}" for i in range(per_part - len(block))]
+        rows += [(p, k) for k in block]
+    df = spark.createDataFrame(rows, "p int, k string").repartition(parts, "p")
+    got = {r.key: r.est_count for r in heavy_hitters(df, "k").collect()}
+    n = parts * per_part
+    assert "h" in got and abs(got["h"] - 200) <= 0.001 * n
+    assert "t" not in got  # 170 rows: 0.85% of all, below 0.9%
+    assert "x" not in got  # 22 rows, far below
+    assert all(not key.startswith("u") for key in got)
