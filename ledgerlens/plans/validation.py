@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.schemas import TRANSACTIONS
+from ledgerlens.session import write_and_read
 from ledgerlens.sources import tables
 
+CANDIDATE_HASHES_BOUND = 5_000_000
+
 
 def block_count_mismatches(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     """Blocks whose declared transfer count differs from the transfer rows carrying their number.
@@ -24,10 +28,26 @@ def block_count_mismatches(blocks: DataFrame, transactions: DataFrame) -> DataFr
 
 
 def repeated_rows(transactions: DataFrame) -> DataFrame:
-    """Groups of identical transfer rows (NULL equal to NULL) occurring more than once."""
+    """Groups of identical transfer rows (NULL equal to NULL) occurring more than once.
+
+    Most rows are unique, so grouping on all seven columns would shuffle the
+    whole table.  Instead only a 64-bit hash of each row is shuffled to find
+    hashes seen twice; the exact grouping then runs on the rows carrying such
+    a hash, picked out by a map-side join.  A hash collision only adds
+    candidates, which the exact grouping tells apart.
+    """
     cols = [f.name for f in TRANSACTIONS.fields]
+    row_hash = F.xxhash64(*[F.col(c) for c in cols])
+    repeated_hashes = write_and_read(
+        transactions.sparkSession,
+        transactions.select(row_hash.alias("_h")).groupBy("_h").count().where(F.col("count") >= 2).select("_h"),
+        "repeated-hashes",
+    )
+    candidates = transactions.withColumn("_h", row_hash).join(
+        broadcast_if_small(repeated_hashes, CANDIDATE_HASHES_BOUND), "_h", "left_semi"
+    )
     return (
-        transactions.groupBy(*cols)
+        candidates.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") >= 2)
     )
