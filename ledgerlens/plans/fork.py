@@ -127,7 +127,7 @@ def all_rankings(window: DataFrame, k: int = TOP_K) -> DataFrame:
         F.col("_wei").desc(), *[F.col(c).asc_nulls_last() for c in keys]
     )
     return (
-        ranked.withColumn("rank", F.row_number().over(w))
+        ranked.withColumn("rank", F.row_number().over(w).cast("bigint"))
         .where(F.col("rank") <= k)
         .select("ranking", "rank", *keys, wei_to_eth("_wei").alias("total_eth"))
     )
