@@ -23,7 +23,6 @@ from ledgerlens.operators.regression import (
     regression_metrics,
 )
 from ledgerlens.operators.scaling import zscore_columns
-from ledgerlens.plans.common import materialize
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import tables
 from ledgerlens.sources.text import read_csv, write_csv
