@@ -1,6 +1,5 @@
 """Trailing means from prefix sums equal pandas' rolling means."""
 
-
 import numpy as np
 import pandas as pd
 import pytest
