@@ -243,46 +243,57 @@ def monthly_average_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers and exact wei per UTC day, by day."""
     return daily_totals(tables.transactions(spark, tables_dir)).orderBy("day")
 
 
 def monthly_gas_price_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean gas price and mean gas limit per UTC month, from exact sums."""
     return monthly_gas(tables.transactions(spark, tables_dir))
 
 
 def contract_vs_account_monthly_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's transfers and wei split into listed contracts, contract creations and other recipients."""
     return monthly_value_by_recipient_kind(tables.transactions(spark, tables_dir), tables.contracts(spark, tables_dir))
 
 
 def contract_listing_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New contract addresses per UTC month of their earliest listing."""
     return new_contracts_per_month(tables.contracts(spark, tables_dir))
 
 
 def peak_value_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transfer carrying the ledger's largest value, copies kept."""
     return peak_transfers(tables.transactions(spark, tables_dir))
 
 
 def monthly_active_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct senders and recipients per UTC month."""
     return monthly_active(tables.transactions(spark, tables_dir))
 
 
 def contract_first_transfer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed contract: first listing, first received transfer, and the seconds between them."""
     return first_transfer_lag(tables.transactions(spark, tables_dir), tables.contracts(spark, tables_dir))
 
 
 def address_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wei received, sent and net per address over the whole ledger; NULL recipients form one row."""
     return address_flows(tables.transactions(spark, tables_dir))
 
 
 def approx_monthly_distinct_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct senders per UTC month, estimated with HyperLogLog++ at 1% relative error."""
     return approx_distinct_senders(tables.transactions(spark, tables_dir))
 
 
 def approx_monthly_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of ether per transfer per UTC month, from mergeable quantile summaries."""
     return approx_value_quantiles(tables.transactions(spark, tables_dir))
 
 
 def approx_top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipients taking at least 1% of all transfers, with counts estimated within 0.1% of all transfers."""
     return heavy_recipients(tables.transactions(spark, tables_dir))
 
 

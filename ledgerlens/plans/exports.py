@@ -81,6 +81,7 @@ def read_day_partitioned(spark: SparkSession, path: str, first_day=None, last_da
 # ---- jobs -------------------------------------------------------------------
 
 def recipient_totals_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipient totals written as quoted-key TSV and read back, every digit kept."""
     totals = recipient_totals(tables.transactions(spark, tables_dir))
     return totals_round_trip(spark, totals, fresh_dir(spark, "totals-tsv"))
 
@@ -94,11 +95,13 @@ def time_series_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def monthly_series_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly transfer counts written as quoted-month TSV and read back as a dated series."""
     counts = monthly_counts(tables.transactions(spark, tables_dir))
     return monthly_counts_round_trip(spark, counts, fresh_dir(spark, "monthly-series"))
 
 
 def transactions_day_partitioned_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers rewritten as a table partitioned by UTC day, read back from that table."""
     path = fresh_dir(spark, "transactions-by-day")
     write_day_partitioned(tables.transactions(spark, tables_dir), path)
     return read_day_partitioned(spark, path)

@@ -227,30 +227,37 @@ def fork_window_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fork_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of positive-value transfers in the fork window."""
     return window_count(_window(spark, tables_dir))
 
 
 def fork_top_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest single transfers of the fork window."""
     return largest_transfers(_window(spark, tables_dir))
 
 
 def fork_top_daily_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten (day, sender, recipient) groups that moved the most ether in the fork window."""
     return largest_groups(_window(spark, tables_dir), ["day", "from_address", "to_address"])
 
 
 def fork_top_daily_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten (day, sender) groups that sent the most ether in the fork window."""
     return largest_groups(_window(spark, tables_dir), ["day", "from_address"])
 
 
 def fork_top_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten senders of the most ether across the fork window."""
     return largest_groups(_window(spark, tables_dir), ["from_address"])
 
 
 def fork_top_daily_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten (day, recipient) groups that received the most ether in the fork window."""
     return largest_groups(_window(spark, tables_dir), ["day", "to_address"])
 
 
 def fork_top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten recipients of the most ether across the fork window."""
     return largest_groups(_window(spark, tables_dir), ["to_address"])
 
 
@@ -260,26 +267,32 @@ def fork_rankings_single_scan(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def fork_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ether received, sent and net per address over the fork window."""
     return window_net_flow(_window(spark, tables_dir))
 
 
 def fork_peak_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fork-window transfer carrying the window's largest value, copies kept."""
     return window_peaks(_window(spark, tables_dir))
 
 
 def fork_rolling_value_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing mean of ether over the last 50,000 fork-window transfers, ordered by time then value."""
     return rolling_value_mean(_window(spark, tables_dir))
 
 
 def fork_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of the fork window: its phase, transfers and exact ether moved."""
     return daily_volume(_window(spark, tables_dir))
 
 
 def fork_phase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers, ether, distinct senders and distinct recipients before and after the fork."""
     return phase_summary(_window(spark, tables_dir))
 
 
 def fork_sender_phase_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender: ether sent before and after the fork, and the change."""
     return sender_phase_change(_window(spark, tables_dir))
 
 

@@ -128,14 +128,17 @@ def read_gas_series(spark: SparkSession, path: str) -> DataFrame:
 
 
 def top_contract_gas_rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing means over the last 50,000 rows of the top-contract gas series."""
     return gas_rolling_means(_transfers(spark, tables_dir))
 
 
 def top_contract_monthly_gas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per top contract and UTC month: transfers, mean gas and mean gas price."""
     return monthly_contract_gas(_transfers(spark, tables_dir))
 
 
 def standardized_gas_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Z-scores of gas and gas price over the top-contract gas series."""
     return standardized_gas(_transfers(spark, tables_dir))
 
 

@@ -179,22 +179,27 @@ def price_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAE, RMSE and R² of the same-day close model on the days from the cutoff on."""
     return metrics(predictions(tables.daily_prices(spark, tables_dir)))
 
 
 def standardized_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Z-scores (population deviation) of the four price columns."""
     return standardized(tables.daily_prices(spark, tables_dir))
 
 
 def price_model_previous_day_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A genuine forecast: each day's close from the previous day's four prices, on the test days."""
     return previous_day_predictions(tables.daily_prices(spark, tables_dir)).orderBy("price_day")
 
 
 def price_model_monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The close model refitted at the start of each month of 2019 and scored on that month."""
     return monthly_backtest(tables.daily_prices(spark, tables_dir))
 
 
 def price_series_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing calendar days, repeated days and days with a NULL price in the price table."""
     return validation_findings(tables.daily_prices(spark, tables_dir))
 
 

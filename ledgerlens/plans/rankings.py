@@ -139,6 +139,7 @@ def recipient_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sender_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wei sent and transfer count per sender over the whole ledger."""
     return sender_totals(tables.transactions(spark, tables_dir))
 
 
@@ -149,14 +150,17 @@ def top_miners_by_block_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_contracts_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each UTC month, the ten listed contracts that received the most wei that month."""
     return monthly_top_contracts(tables.transactions(spark, tables_dir), tables.contracts(spark, tables_dir))
 
 
 def miner_monthly_block_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks and bytes per miner and UTC month."""
     return miner_monthly_sizes(tables.blocks(spark, tables_dir))
 
 
 def monthly_block_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month: blocks, bytes, mean block size and declared transfers."""
     return monthly_block_stats(tables.blocks(spark, tables_dir))
 
 

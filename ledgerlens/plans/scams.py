@@ -187,6 +187,7 @@ def scam_report_normalization(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def scam_address_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exact registry address string, the fields of its last entry."""
     return directory(tables.scam_registry(spark, tables_dir))
 
 
@@ -200,6 +201,7 @@ def scam_category_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_common_scam_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most reported scam category and its report count."""
     counts = category_popularity(normalized_reports(tables.scam_registry(spark, tables_dir)))
     return top_k(counts, "report_count", 1, ["category"])
 
@@ -227,22 +229,27 @@ def most_lucrative_scam_address(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def scam_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transfer to a registry address, with the address's category."""
     return transfers_to_scams(tables.transactions(spark, tables_dir), tables.scam_registry(spark, tables_dir))
 
 
 def scam_address_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wei and transfer count received by each registry address."""
     return scam_totals(tables.transactions(spark, tables_dir), tables.scam_registry(spark, tables_dir))
 
 
 def scam_category_received_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wei, transfers and addresses per lower-cased scam category."""
     return category_received(tables.transactions(spark, tables_dir), tables.scam_registry(spark, tables_dir))
 
 
 def scam_monthly_inflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month: transfers to scam addresses, wei they took and distinct paying senders."""
     return monthly_inflow(tables.transactions(spark, tables_dir), tables.scam_registry(spark, tables_dir))
 
 
 def scam_proceeds_hop_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses reached from scam addresses within three positive-value hops, with what each received."""
     return proceeds_hops(tables.transactions(spark, tables_dir), tables.scam_registry(spark, tables_dir))
 
 

@@ -54,10 +54,12 @@ def repeated_rows(transactions: DataFrame) -> DataFrame:
 
 
 def block_transaction_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks whose declared transfer count differs from the transfer rows carrying their number."""
     return block_count_mismatches(tables.blocks(spark, tables_dir), tables.transactions(spark, tables_dir))
 
 
 def repeated_transaction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of identical transfer rows occurring more than once, with how often."""
     return repeated_rows(tables.transactions(spark, tables_dir))
 
 

@@ -315,18 +315,21 @@ def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def streaming_monthly_transaction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly transfer counts kept current as transfers arrive, late rows counted; the final table."""
     out, ck = _folders(spark, "stream-monthly")
     _run_until_caught_up(start_monthly_counts(read_table_stream(spark, tables_dir, "transactions"), out, ck))
     return read_monthly_counts(spark, out)
 
 
 def streaming_recipient_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wei per recipient upserted as transfers arrive; the final table."""
     out, ck = _folders(spark, "stream-recipients")
     _run_until_caught_up(start_recipient_totals(read_table_stream(spark, tables_dir, "transactions"), out, ck))
     return read_recipient_totals(spark, out)
 
 
 def streaming_scam_transfer_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per arriving transfer to a registry address."""
     out, ck = _folders(spark, "stream-scam-alerts")
     stream = read_table_stream(spark, tables_dir, "transactions")
     _run_until_caught_up(start_scam_alerts(stream, tables.scam_registry(spark, tables_dir), out, ck))
@@ -334,6 +337,7 @@ def streaming_scam_transfer_alerts(spark: SparkSession, tables_dir: str) -> Data
 
 
 def streaming_top_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten listed contracts with the most wei, kept current as transfers arrive."""
     out, ck = _folders(spark, "stream-top-contracts")
     stream = read_table_stream(spark, tables_dir, "transactions")
     _run_until_caught_up(start_top_contracts(stream, tables.contracts(spark, tables_dir), out, ck))
@@ -341,24 +345,28 @@ def streaming_top_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_miner_block_size_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks and bytes per miner kept current as blocks arrive; the final table."""
     out, ck = _folders(spark, "stream-miners")
     _run_until_caught_up(start_miner_totals(read_table_stream(spark, tables_dir, "blocks"), out, ck))
     return read_miner_totals(spark, out)
 
 
 def streaming_fork_window_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fork-window transfers captured as they arrive, each exactly once."""
     out, ck = _folders(spark, "stream-fork")
     _run_until_caught_up(start_fork_capture(read_table_stream(spark, tables_dir, "transactions"), out, ck))
     return spark.read.parquet(out)
 
 
 def streaming_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day transfers and wei kept current as transfers arrive; the final table."""
     out, ck = _folders(spark, "stream-daily")
     _run_until_caught_up(start_daily_activity(read_table_stream(spark, tables_dir, "transactions"), out, ck))
     return read_daily_activity(spark, out)
 
 
 def streaming_raw_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw transaction lines ingested as they arrive: the typed good lines (bad ones go to a quarantine)."""
     out, ck = _folders(spark, "stream-lines")
     _run_until_caught_up(start_line_ingest(read_table_stream(spark, tables_dir, "ledger_lines"), out, ck))
     return read_ingested_lines(spark, out)
