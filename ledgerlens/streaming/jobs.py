@@ -27,9 +27,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import int_field, is_int_field, field, month_label, split_fields, utc_day, utc_month_start, utc_time, wei_to_eth
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.plans.fork import fork_window
 from ledgerlens.plans.raw import TRANSACTION_LINES
+from ledgerlens.plans.scams import REGISTRY_ROWS_BOUND
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import tables
 from ledgerlens.sources.tables import read_table_stream
@@ -210,9 +212,14 @@ def read_top_contracts(spark: SparkSession, out: str) -> DataFrame:
 def start_scam_alerts(
     stream: DataFrame, registry: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """One alert per arriving transfer to a registry address (a broadcast stream-static join)."""
-    scams = F.broadcast(
-        registry.select(F.col("address").alias("to_address")).where(F.col("to_address").isNotNull()).distinct()
+    """One alert per arriving transfer to a registry address (a stream-static join).
+
+    The registry's distinct addresses are broadcast once their count is
+    checked, so arriving transfers are matched where they are read.
+    """
+    scams = broadcast_if_small(
+        registry.select(F.col("address").alias("to_address")).where(F.col("to_address").isNotNull()).distinct(),
+        REGISTRY_ROWS_BOUND,
     )
     alerts = stream.join(scams, "to_address", "left_semi").select(
         "block_number", "from_address", "to_address", F.col("value").alias("value_wei"), "block_timestamp"
