@@ -116,6 +116,7 @@ def monthly_backtest(prices: DataFrame, first: str = BACKTEST_MONTHS[0], last: s
         "*", F.explode(F.filter(starts_col, lambda s: s > F.col("price_day"))).alias("model_month")
     )
     models = fit_ols_by_group(train, "model_month", LABEL, SAME_DAY_FEATURES)
+    # One row per backtest month.
     coefficients = F.broadcast(models_frame(spark, models, "model_month", T.DateType()))
     test = rows.withColumn("model_month", F.trunc("price_day", "MM")).where(
         F.col("model_month").isin(*[F.lit(s) for s in starts])
