@@ -55,3 +55,34 @@ def test_utc_day_is_floor_division(spark, seconds):
     df = spark.createDataFrame([(s,) for s in seconds], "t bigint")
     got = [r[0] for r in df.select(utc_day("t")).collect()]
     assert got == [dt.date(1970, 1, 1) + dt.timedelta(days=s // 86400) for s in seconds]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.integers(min_value=0, max_value=30), st.one_of(st.none(), st.integers(min_value=0, max_value=10**25))),
+        min_size=1,
+        max_size=120,
+    ),
+    st.integers(min_value=1, max_value=40),
+    st.integers(min_value=1, max_value=6),
+)
+def test_trailing_means_match_pandas(spark, rows, n, parts):
+    import math
+
+    import pandas as pd
+
+    from ledgerlens.operators.rolling import trailing_means
+
+    df = spark.createDataFrame([(t, None if v is None else Decimal(v)) for t, v in rows], "t bigint, v decimal(38,0)")
+    out = trailing_means(df, order_by=["t"], sums={"m": F.col("v")}, n=n, partitions=parts)
+    got = [r.m for r in out.orderBy("row_index").collect()]
+    ordered = sorted(rows, key=lambda r: (r[0], math.inf if r[1] is None else r[1]))
+    values = pd.Series([float("nan") if v is None else float(v) for _, v in ordered])
+    expected = values.rolling(n).mean().tolist()
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        if math.isnan(e):
+            assert g is None
+        else:
+            assert g is not None and math.isclose(g, e, rel_tol=1e-9)
