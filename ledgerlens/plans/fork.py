@@ -11,6 +11,7 @@ DECIMAL(38,18): sums are taken in wei and converted last.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,12 +54,20 @@ class ForkBounds:
 
 
 def fork_window(transactions: DataFrame, event: str = FORK_EVENT, weeks: int = FORK_WEEKS) -> DataFrame:
-    """Positive-value transfers of the fork window, with their phase."""
+    """Positive-value transfers of the fork window, with their phase.
+
+    On a table partitioned by UTC ``day`` (see ``transactions_day_partitioned_rewrite``)
+    the matching day range is added too, so only the window's partitions are read.
+    """
     b = ForkBounds.of(event, weeks)
     t = F.col("block_timestamp")
-    return transactions.where(
-        (t > F.lit(b.low)) & (t < F.lit(b.high)) & (t != F.lit(b.event)) & (F.col("value") > 0)
-    ).withColumn("phase", F.when(t < F.lit(b.event), F.lit("before")).otherwise(F.lit("after")))
+    cond = (t > F.lit(b.low)) & (t < F.lit(b.high)) & (t != F.lit(b.event)) & (F.col("value") > 0)
+    if "day" in transactions.columns:
+        first, last = (dt.datetime.fromtimestamp(x, dt.timezone.utc).date() for x in (b.low, b.high))
+        cond = cond & (F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last))
+    return transactions.where(cond).withColumn(
+        "phase", F.when(t < F.lit(b.event), F.lit("before")).otherwise(F.lit("after"))
+    )
 
 
 def window_transfers(window: DataFrame) -> DataFrame:

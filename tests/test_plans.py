@@ -53,3 +53,17 @@ def test_five_fork_rankings_share_one_scan(spark, sf001):
         single = [tuple(r) for r in fork.largest_groups(window, list(cols)).collect()]
         combined = [tuple(getattr(r, c) for c in cols) + (r.total_eth,) for r in sorted(got[name], key=lambda r: r.rank)]
         assert combined == single, name
+
+
+def test_fork_window_prunes_day_partitions(spark, sf001, tmp_path):
+    from ledgerlens.plans import exports
+
+    path = str(tmp_path / "by_day")
+    exports.write_day_partitioned(tables.transactions(spark, sf001), path)
+    by_day = exports.read_day_partitioned(spark, path)
+    window = fork.fork_window(by_day)
+    plan = _plan(window)
+    assert "PartitionFilters: [isnotnull(day" in plan and "day#" in plan[plan.index("PartitionFilters"):]
+    direct = fork.fork_window(tables.transactions(spark, sf001))
+    cols = ["block_number", "from_address", "to_address", "value", "gas", "gas_price", "block_timestamp", "phase"]
+    assert sorted(map(tuple, window.select(cols).collect())) == sorted(map(tuple, direct.select(cols).collect()))
