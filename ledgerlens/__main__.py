@@ -1,6 +1,5 @@
 """Run a job from the command line.
 
-    spark-submit -m ledgerlens list
     python -m ledgerlens list
     python -m ledgerlens run top_contracts_by_received_value /data/ledger --show 10
     python -m ledgerlens run fork_top_senders /data/ledger --output /data/out/fork_top --format parquet
