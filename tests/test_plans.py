@@ -67,3 +67,11 @@ def test_fork_window_prunes_day_partitions(spark, sf001, tmp_path):
     direct = fork.fork_window(tables.transactions(spark, sf001))
     cols = ["block_number", "from_address", "to_address", "value", "gas", "gas_price", "block_timestamp", "phase"]
     assert sorted(map(tuple, window.select(cols).collect())) == sorted(map(tuple, direct.select(cols).collect()))
+
+
+def test_per_group_rankings_limit_before_the_shuffle(spark, sf001):
+    tx, contracts = tables.transactions(spark, sf001), tables.contracts(spark, sf001)
+    for df in (rankings.monthly_top_contracts(tx, contracts), fork.all_rankings(fork.fork_window(tx))):
+        lines = [line for line in _plan(df).splitlines() if "WindowGroupLimit" in line or "Exchange hashpartitioning" in line]
+        kinds = ["limit" if "WindowGroupLimit" in line else "exchange" for line in lines]
+        assert kinds[:3] == ["limit", "exchange", "limit"]
