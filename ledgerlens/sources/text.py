@@ -32,19 +32,31 @@ def write_keyed_tsv(df: DataFrame, key: str, value: str, path: str, mode: str =
     keyed_tsv_lines(df, key, value).write.mode(mode).text(path)
 
 
+# A keyed line: the key between the first and the last '"' before the final tab, then the value.
+KEYED_LINE = r'^"(.*)"\t([^\t]*)$'
+
+
 def read_keyed_tsv(
     spark: SparkSession, path: str, key: str, value: str, value_type: T.DataType
 ) -> DataFrame:
-    """Keyed TSV back as (key, value): the key unquoted, empty meaning NULL."""
-    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(value, value_type)])
-    raw = (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("quote", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
+    """Keyed TSV back as (key, value) with the declared value type.
+
+    Only the outer quotes are stripped, so a key that itself holds quotes or
+    tabs comes back as written; an empty key means NULL.  A line that is not
+    keyed TSV, or a value that does not parse as ``value_type``, fails the
+    read instead of being dropped.
+    """
+    line = F.col("value")
+    matches = line.rlike(KEYED_LINE)
+    key_text = F.regexp_extract(line, KEYED_LINE, 1)
+    value_text = F.regexp_extract(line, KEYED_LINE, 2)
+    parsed = value_text.try_cast(value_type)
+    good = matches & (parsed.isNotNull() | (value_text == F.lit("null")))
+    failure = F.raise_error(F.concat(F.lit("not a keyed TSV line: "), line))
+    return spark.read.text(path).select(
+        F.when(good, F.nullif(key_text, F.lit(""))).otherwise(failure).cast("string").alias(key),
+        F.when(good, parsed).otherwise(failure).cast(value_type).alias(value),
     )
-    return raw.select(F.nullif(F.col(key), F.lit("")).alias(key), F.col(value))
 
 
 def _csv_writer(df: DataFrame, header: bool, mode: str):

@@ -71,3 +71,30 @@ def test_series_export_and_load_keep_time_and_digits(spark, tmp_path):
     ]
     with pytest.raises(ValueError):
         write_series(df, ["nope"], str(tmp_path / "x"))
+
+
+def test_keyed_tsv_round_trip_keeps_odd_keys(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from ledgerlens.sources.text import read_keyed_tsv, write_keyed_tsv
+
+    # Made-up keys for the test: quotes and a tab inside, as dirty exports can carry.
+    rows = [('"0xabc"', 5), ('0x"mid', 6), ("a\tb", 7), (None, 9), ("0xplain", 10**30)]
+    df = spark.createDataFrame([(k, Decimal(v)) for k, v in rows], "address string, total_wei decimal(38,0)")
+    path = str(tmp_path / "tsv")
+    write_keyed_tsv(df, "address", "total_wei", path)
+    back = read_keyed_tsv(spark, path, "address", "total_wei", T.DecimalType(38, 0)).collect()
+    assert sorted((r.address or "", r.total_wei) for r in back) == sorted((k or "", Decimal(v)) for k, v in rows)
+
+
+def test_keyed_tsv_reader_fails_on_a_malformed_line(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from ledgerlens.sources.text import read_keyed_tsv
+
+    folder = tmp_path / "bad"
+    folder.mkdir()
+    # Made-up malformed content for the test.
+    (folder / "part-0.txt").write_text('"0xa"\t12\nno tab here\n')
+    with pytest.raises(Exception, match="not a keyed TSV line"):
+        read_keyed_tsv(spark, str(folder), "address", "total_wei", T.DecimalType(38, 0)).collect()
