@@ -183,7 +183,9 @@ def scam_report_normalization(spark: SparkSession, tables_dir: str) -> DataFrame
     """Normalised reports, written as headerless id,category,status lines and read back."""
     path = fresh_dir(spark, "scam-reports")
     write_csv(normalized_reports(tables.scam_registry(spark, tables_dir)), path, header=False)
-    return read_csv(spark, path, REPORT_SCHEMA, header=False)
+    back = read_csv(spark, path, REPORT_SCHEMA, header=False, multiline=True)
+    # Reports never hold NULLs, so a NULL read back is an empty text written as "".
+    return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in REPORT_SCHEMA.fieldNames()])
 
 
 def scam_address_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +198,9 @@ def scam_category_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = category_popularity(normalized_reports(tables.scam_registry(spark, tables_dir)))
     path = fresh_dir(spark, "scam-categories")
     write_csv(counts.orderBy(F.desc("report_count"), "category").coalesce(1), path, header=False)
-    back = read_csv(spark, path, POPULARITY_SCHEMA, header=False)
+    back = read_csv(spark, path, POPULARITY_SCHEMA, header=False, multiline=True)
+    # Every counted category is non-NULL, so a NULL read back is an empty text written as "".
+    back = back.select(F.coalesce(F.col("category"), F.lit("")).alias("category"), "report_count")
     return back.orderBy(F.desc("report_count"), F.asc_nulls_last("category"))
 
 

@@ -65,6 +65,8 @@ def _csv_writer(df: DataFrame, header: bool, mode: str):
         .option("header", header)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("timestampNTZFormat", NTZ_FORMAT)
     )
 
@@ -74,12 +76,22 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
     _csv_writer(df, header, mode).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """A CSV folder with a declared schema; a malformed line fails the read."""
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, header: bool = True, multiline: bool = False
+) -> DataFrame:
+    """A CSV folder with a declared schema; a malformed line fails the read.
+
+    Quotes inside values are doubled, as the writer writes them.  Free text
+    that may hold line breaks needs ``multiline``, which reads each file in
+    one task, so it suits small report files, not large series.
+    """
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", "FAILFAST")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", multiline)
         .option("timestampNTZFormat", NTZ_FORMAT)
         .csv(path)
     )

@@ -119,3 +119,15 @@ def test_line_classes_count_every_line(spark, lines):
     report = raw.line_classes(lines).first()
     assert report.total_lines == len(RAW_LINES)
     assert (report.header_lines, report.wrong_width_lines, report.bad_number_lines, report.valid_lines) == (1, 2, 2, 6)
+
+
+def test_report_csv_keeps_odd_category_text(spark, tmp_path):
+    from ledgerlens.plans.scams import REPORT_SCHEMA
+    from ledgerlens.sources.text import read_csv, write_csv
+
+    # Made-up report rows for the test: padding, a comma and quotes, a line break, a backslash.
+    rows = [("1", " phishing", "active"), ("2", 'fake "ico", sale', "offline"), ("3", "multi\nline", "active"), ("4", "back\\slash", "x")]
+    path = str(tmp_path / "reports")
+    write_csv(spark.createDataFrame(rows, REPORT_SCHEMA), path, header=False)
+    back = read_csv(spark, path, REPORT_SCHEMA, header=False, multiline=True).collect()
+    assert sorted(tuple(r) for r in back) == sorted(rows)
