@@ -23,7 +23,7 @@ def read_export_lines(spark: SparkSession, path: str, root: str | None = None) -
     trailing carriage return stays part of the line, as in the export.
     """
     base = (root or path).rstrip("/")
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
     name = F.regexp_replace(F.input_file_name(), r"^.*?" + _escape(base.split(":", 1)[-1]) + "/", "")
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),

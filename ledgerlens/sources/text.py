@@ -33,7 +33,7 @@ def write_keyed_tsv(df: DataFrame, key: str, value: str, path: str, mode: str =
 
 
 # A keyed line: the key between the first and the last '"' before the final tab, then the value.
-KEYED_LINE = r'^"(.*)"\t([^\t]*)$'
+KEYED_LINE = r'(?s)^"(.*)"\t([^\t]*)$'
 
 
 def read_keyed_tsv(
@@ -53,7 +53,7 @@ def read_keyed_tsv(
     parsed = value_text.try_cast(value_type)
     good = matches & (parsed.isNotNull() | (value_text == F.lit("null")))
     failure = F.raise_error(F.concat(F.lit("not a keyed TSV line: "), line))
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.when(good, F.nullif(key_text, F.lit(""))).otherwise(failure).cast("string").alias(key),
         F.when(good, parsed).otherwise(failure).cast(value_type).alias(value),
     )

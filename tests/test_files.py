@@ -11,7 +11,7 @@ from ledgerlens.sources.files import read_export_csv, read_export_lines
 TRANSACTIONS = (
     "block_number,from_address,to_address,value,gas,gas_price,block_timestamp\n"
     "1,0xa,0xc1,20000000000000000001,21000,1000000000,1550102400\n"
-    "2,0xb,,7,21000,1000000000,1551398400\n"
+    "2,0xb,,7,21000,1000000000,1551398400\r\n"
     "3,0xb,0xc2,5\n"
     "\n"
 )
@@ -39,6 +39,9 @@ def test_raw_jobs_run_on_export_files(spark, export_dir):
     typed = {r.block_number: r for r in raw.typed_transactions(lines).collect()}
     assert sorted(typed) == [1, 2]
     assert typed[1].value == Decimal("20000000000000000001") and typed[2].to_address is None
+    assert typed[2].block_timestamp == 1551398400
+    crlf = [r.line for r in lines.collect() if r.line.startswith("2,")]
+    assert crlf == ["2,0xb,,7,21000,1000000000,1551398400\r"]
     report = {r.file_name: r for r in raw.line_classes(lines).collect()}
     t = report["transactions/part-0.csv"]
     assert (t.total_lines, t.blank_lines, t.header_lines, t.wrong_width_lines, t.valid_lines) == (5, 1, 1, 1, 2)
@@ -79,7 +82,7 @@ def test_keyed_tsv_round_trip_keeps_odd_keys(spark, tmp_path):
     from ledgerlens.sources.text import read_keyed_tsv, write_keyed_tsv
 
     # Made-up keys for the test: quotes and a tab inside, as dirty exports can carry.
-    rows = [('"0xabc"', 5), ('0x"mid', 6), ("a\tb", 7), (None, 9), ("0xplain", 10**30)]
+    rows = [('"0xabc"', 5), ('0x"mid', 6), ("a\tb", 7), ("cr\r", 8), (None, 9), ("0xplain", 10**30)]
     df = spark.createDataFrame([(k, Decimal(v)) for k, v in rows], "address string, total_wei decimal(38,0)")
     path = str(tmp_path / "tsv")
     write_keyed_tsv(df, "address", "total_wei", path)
