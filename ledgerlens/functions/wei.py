@@ -33,5 +33,5 @@ def wei_to_eth(wei: Column | str) -> Column:
 
 
 def wei_to_eth_double(wei: Column | str) -> Column:
-    """Ether as a double, for statistics that need no exact digits."""
-    return _col(wei).cast("double") / F.lit(1e18)
+    """Ether as a double: the exact quotient, rounded once to the nearest double."""
+    return wei_to_eth(wei).cast("double")

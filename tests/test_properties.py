@@ -86,3 +86,15 @@ def test_trailing_means_match_pandas(spark, rows, n, parts):
             assert g is None
         else:
             assert g is not None and math.isclose(g, e, rel_tol=1e-9)
+
+
+@SETTINGS
+@given(st.lists(st.integers(min_value=0, max_value=10**26), min_size=1, max_size=200))
+def test_ether_doubles_are_rounded_once(spark, values):
+    from fractions import Fraction
+
+    from ledgerlens.functions import wei_to_eth_double
+
+    df = spark.createDataFrame([(Decimal(v),) for v in values], "v decimal(38,0)")
+    got = [r[0] for r in df.select(wei_to_eth_double("v")).collect()]
+    assert got == [float(Fraction(v, 10**18)) for v in values]
