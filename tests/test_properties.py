@@ -1,4 +1,4 @@
-"""Exact arithmetic and field parsing against plain-Python references, on generated values."""
+"""Exact arithmetic and field parsing against plain-Python computations, on generated values."""
 
 import re
 from decimal import Decimal
