@@ -139,7 +139,8 @@ def top_contract_monthly_gas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardized_gas_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Z-scores of gas and gas price over the top-contract gas series."""
-    return standardized_gas(_transfers(spark, tables_dir))
+    # The statistics and the scored rows both read the series: compute it once.
+    return standardized_gas(materialize(spark, _transfers(spark, tables_dir), "gas-transfers"))
 
 
 # ---- the same results in SQL ------------------------------------------------

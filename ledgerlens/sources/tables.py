@@ -25,13 +25,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+DEFAULT_FILES_PER_BATCH = 1000
+
+
 def read_table_stream(
-    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """One ledger table as a stream of its files, in arrival order.
 
     A file stream source watches a folder.  A table stored as a single file is
-    watched through its parent folder, filtered to that file's name.
+    watched through its parent folder, filtered to that file's name.  At most
+    ``files_per_batch`` files enter one micro-batch, so a backlog is worked
+    off in bounded batches.
     """
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; expected one of {sorted(TABLES)}")
