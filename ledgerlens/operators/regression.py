@@ -66,6 +66,29 @@ def fit_ols(df: DataFrame, label: str, features: Sequence[str]) -> LinearModel |
     return _solve(row, label, features)
 
 
+def fit_ols_spark_ml(df: DataFrame, label: str, features: Sequence[str]) -> LinearModel | None:
+    """The same fit through Spark ML: features packed into a vector, normal-equation solver.
+
+    Useful where a pipeline already works with vector columns; the result is
+    the same model as ``fit_ols`` (an intercept, no penalty).
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    if df.limit(1).count() == 0:
+        return None
+    packed = VectorAssembler(inputCols=list(features), outputCol="_features").transform(df.select(label, *features))
+    fitted = LinearRegression(
+        featuresCol="_features", labelCol=label, regParam=0.0, elasticNetParam=0.0, solver="normal", fitIntercept=True
+    ).fit(packed)
+    return LinearModel(
+        float(fitted.intercept),
+        tuple(float(b) for b in fitted.coefficients.toArray()),
+        tuple(features),
+        int(fitted.summary.numInstances),
+    )
+
+
 def fit_ols_by_group(df: DataFrame, group: str, label: str, features: Sequence[str]) -> dict:
     """One least-squares fit per value of ``group``, all from one aggregation pass.
 

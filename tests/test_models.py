@@ -93,3 +93,14 @@ def test_zscores_use_the_population_deviation(spark):
     assert [r.close_z for r in rows] == pytest.approx([-1.224744871, 0, 1.224744871])
     assert [r.open_z for r in rows] == [0.0, 0.0, 0.0]
     assert [r.low_z for r in rows] == [None, None, None]
+
+
+def test_spark_ml_fit_agrees(spark, sf001):
+    from ledgerlens.operators.regression import fit_ols_spark_ml
+
+    rows = prices.complete_rows(tables.daily_prices(spark, sf001)).where(F.col("price_day") < F.lit(dt.date(2019, 6, 1)))
+    feats = ["open_usd", "high_usd", "low_usd"]
+    a, b = fit_ols(rows, "close_usd", feats), fit_ols_spark_ml(rows, "close_usd", feats)
+    assert a.rows == b.rows
+    assert b.intercept == pytest.approx(a.intercept, rel=1e-6, abs=1e-6)
+    assert b.coefficients == pytest.approx(a.coefficients, rel=1e-6, abs=1e-9)
