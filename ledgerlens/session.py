@@ -18,14 +18,15 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster it must be set (ValueError otherwise).  A local-mode session
     runs on one machine, so there a private temporary folder is created and
-    recorded in the session when none is set.
+    made the context's checkpoint folder when none is set.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir is not set: name a folder that every executor can reach")
-        path = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
