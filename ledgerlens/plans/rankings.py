@@ -90,6 +90,33 @@ def miner_monthly_sizes(blocks: DataFrame) -> DataFrame:
     )
 
 
+def mining_concentration(blocks: DataFrame) -> DataFrame:
+    """Per UTC month: blocks, distinct miners, the top miner's share and the Herfindahl index.
+
+    Blocks are counted per (month, miner) with partial aggregation, so a pool
+    mining a quarter of all blocks costs one row per task; the shares are then
+    aggregated per month, one row per miner.
+    """
+    per_miner = (
+        blocks.where(F.col("block_timestamp").isNotNull())
+        .groupBy(utc_month_start("block_timestamp").alias("_month"), "miner")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = per_miner.groupBy("_month").agg(
+        F.sum("n").alias("block_count"),
+        F.count(F.lit(1)).alias("miners"),
+        F.max("n").alias("_top"),
+        F.sum(F.col("n") * F.col("n")).alias("_sq"),
+    )
+    return totals.orderBy("_month").select(
+        month_label("_month").alias("month"),
+        "block_count",
+        "miners",
+        (F.col("_top") / F.col("block_count")).alias("top_miner_share"),
+        (F.col("_sq").cast("double") / (F.col("block_count").cast("double") * F.col("block_count"))).alias("hhi"),
+    )
+
+
 def monthly_block_stats(blocks: DataFrame) -> DataFrame:
     """Per UTC month: blocks, bytes, mean size and declared transfers."""
     size = F.sum(F.col("size").cast("decimal(38,0)"))
@@ -159,6 +186,11 @@ def miner_monthly_block_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return miner_monthly_sizes(tables.blocks(spark, tables_dir))
 
 
+def monthly_mining_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month: blocks, distinct miners, the top miner's share of blocks and the Herfindahl index."""
+    return mining_concentration(tables.blocks(spark, tables_dir))
+
+
 def monthly_block_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC month: blocks, bytes, mean block size and declared transfers."""
     return monthly_block_stats(tables.blocks(spark, tables_dir))
@@ -225,3 +257,12 @@ SELECT strftime(make_timestamp(block_timestamp * 1000000), '%Y-%m') AS month,
        CAST(COALESCE(SUM(transaction_count), 0) AS BIGINT) AS declared_transactions
 FROM blocks WHERE block_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+MONTHLY_MINING_CONCENTRATION_SQL = """
+SELECT month, CAST(SUM(n) AS BIGINT) AS block_count, COUNT(*) AS miners,
+       CAST(MAX(n) AS DOUBLE) / SUM(n) AS top_miner_share,
+       CAST(SUM(n * n) AS DOUBLE) / (CAST(SUM(n) AS DOUBLE) * SUM(n)) AS hhi
+FROM (SELECT strftime(make_timestamp(block_timestamp * 1000000), '%Y-%m') AS month, miner, COUNT(*) AS n
+      FROM blocks WHERE block_timestamp IS NOT NULL GROUP BY 1, 2)
+GROUP BY month ORDER BY month
+"""
