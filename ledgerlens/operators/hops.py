@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import DEFAULT_BROADCAST_ROWS
 from ledgerlens.session import write_and_read
 
 
+# Frontier rows shipped to every task; a larger frontier is joined by shuffle.
+FRONTIER_BROADCAST_ROWS = DEFAULT_BROADCAST_ROWS
+
+
 def hop_trace(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
     """Addresses reached from ``seeds`` within ``max_hops`` hops, with what they received.
 
@@ -16,7 +20,9 @@ def hop_trace(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
     front; each hop joins the frontier to the edges, sums the amount per
     newly reached address and removes addresses reached earlier.  Every hop
     is written to the shared folder, so a lost executor recomputes one hop,
-    not the chain.  Columns: address, hop, received (NULL at hop 0).
+    not the chain.  The frontier is broadcast only when its counted size is
+    within bounds, and an empty frontier ends the trace early.  Columns:
+    address, hop, received (NULL at hop 0).
     """
     if max_hops < 0:
         raise ValueError("max_hops must not be negative")
@@ -38,8 +44,14 @@ def hop_trace(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
     frontier = reached.select("address")
     levels = [reached]
     for hop in range(1, max_hops + 1):
+        size = frontier.limit(FRONTIER_BROADCAST_ROWS + 1).count()
+        if size == 0:
+            break
+        sources = frontier.withColumnRenamed("address", "src")
+        if size <= FRONTIER_BROADCAST_ROWS:
+            sources = F.broadcast(sources)
         step = (
-            pairs.join(broadcast_if_small(frontier.withColumnRenamed("address", "src")), "src")
+            pairs.join(sources, "src")
             .groupBy(F.col("dst").alias("address"))
             .agg(F.sum("amount").cast("decimal(38,0)").alias("received"))
         )
