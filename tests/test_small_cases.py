@@ -131,3 +131,15 @@ def test_report_csv_keeps_odd_category_text(spark, tmp_path):
     write_csv(spark.createDataFrame(rows, REPORT_SCHEMA), path, header=False)
     back = read_csv(spark, path, REPORT_SCHEMA, header=False, multiline=True).collect()
     assert sorted(tuple(r) for r in back) == sorted(rows)
+
+
+def test_hop_trace_on_a_small_graph(spark):
+    from ledgerlens.operators.hops import hop_trace
+
+    edges = spark.createDataFrame(
+        [("s", "a", 5), ("s", "a", 2), ("a", "b", 3), ("b", "s", 1), ("a", "c", 0), (None, "x", 9), ("b", None, 4)],
+        "src string, dst string, amount bigint",
+    ).where("amount > 0").withColumn("amount", F.col("amount").cast("decimal(38,0)"))
+    seeds = spark.createDataFrame([("s",)], "address string")
+    got = {r.address: (r.hop, r.received) for r in hop_trace(edges, seeds, 5).collect()}
+    assert got == {"s": (0, None), "a": (1, 7), "b": (2, 3)}
