@@ -175,7 +175,7 @@ def daily_volume(window: DataFrame) -> DataFrame:
     return (
         window.groupBy(utc_day("block_timestamp").alias("day"))
         .agg(
-            F.first("phase").alias("phase"),
+            F.min("phase").alias("phase"),
             F.count(F.lit(1)).alias("tx_count"),
             F.sum("value").cast("decimal(38,0)").alias("_wei"),
         )

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions import month_label, utc_month_start
 from ledgerlens.operators.hops import hop_trace
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import bounded_broadcast, broadcast_if_small
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.plans.common import materialize
 from ledgerlens.plans.sqltext import MONTH
@@ -121,7 +121,9 @@ def scam_totals(transactions: DataFrame, registry: DataFrame) -> DataFrame:
 def most_lucrative(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     winner = top_k(scam_totals(transactions, registry), "total_wei", 1, ["address"])
     fields = directory(registry).select("address", "category", "subcategory", "url", "status")
-    return winner.join(fields, "address").select("address", "total_wei", "category", "subcategory", "url", "status")
+    return fields.join(bounded_broadcast(winner), "address").select(
+        "address", "total_wei", "category", "subcategory", "url", "status"
+    )
 
 
 def category_received(transactions: DataFrame, registry: DataFrame) -> DataFrame:
