@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions import month_label, utc_month_start, utc_time, wei_to_eth
-from ledgerlens.operators.joins import bounded_broadcast
+from ledgerlens.operators.joins import bounded_broadcast, broadcast_if_small
 from ledgerlens.operators.rolling import trailing_means
 from ledgerlens.operators.scaling import zscore_columns
 from ledgerlens.plans.common import materialize
@@ -28,11 +28,18 @@ ROLLING_ROWS = 50_000
 
 def top_contract_transfers(transactions: DataFrame, contracts: DataFrame, k: int = TOP_K) -> DataFrame:
     """Transfers to the k top contracts, with each contract's lifetime total in wei."""
-    top = bounded_broadcast(
-        top_contracts(transactions, contracts, k).select(
-            F.col("address").alias("to_address"), F.col("total_wei").alias("contract_total_wei")
-        )
-    )
+    return transfers_to_ranked(transactions, top_contracts(transactions, contracts, k), bounded=True)
+
+
+def transfers_to_ranked(transactions: DataFrame, ranked: DataFrame, bounded: bool = False) -> DataFrame:
+    """Transfers to the addresses of a ranking (address, total_wei), such as one read back from TSV.
+
+    A ranking known to be small (``bounded``, e.g. a top-k computed in the
+    same plan) is broadcast as is; any other is broadcast only after its size
+    is checked, and joined by shuffle beyond the bound.
+    """
+    ranked = bounded_broadcast(ranked) if bounded else broadcast_if_small(ranked)
+    top = ranked.select(F.col("address").alias("to_address"), F.col("total_wei").alias("contract_total_wei"))
     return transactions.join(top, "to_address").select(
         F.col("to_address").alias("address"), "block_timestamp", "contract_total_wei", "gas", "gas_price"
     )

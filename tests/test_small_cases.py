@@ -143,3 +143,18 @@ def test_hop_trace_on_a_small_graph(spark):
     seeds = spark.createDataFrame([("s",)], "address string")
     got = {r.address: (r.hop, r.received) for r in hop_trace(edges, seeds, 5).collect()}
     assert got == {"s": (0, None), "a": (1, 7), "b": (2, 3)}
+
+
+def test_gas_series_from_a_ranking_read_back(spark, tmp_path, tx, contracts):
+    from pyspark.sql import types as T
+
+    from ledgerlens.plans import gas
+    from ledgerlens.sources.text import read_keyed_tsv, write_keyed_tsv
+
+    valued = tx.where(F.col("value").isNotNull())
+    path = str(tmp_path / "ranking")
+    write_keyed_tsv(rankings.top_contracts(valued, contracts), "address", "total_wei", path)
+    ranked = read_keyed_tsv(spark, path, "address", "total_wei", T.DecimalType(38, 0))
+    from_file = sorted((tuple(r) for r in gas.transfers_to_ranked(valued, ranked).collect()), key=repr)
+    in_plan = sorted((tuple(r) for r in gas.top_contract_transfers(valued, contracts).collect()), key=repr)
+    assert from_file == in_plan and len(in_plan) == 5
