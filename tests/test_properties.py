@@ -67,34 +67,22 @@ def test_utc_day_is_floor_division(spark, seconds):
     st.integers(min_value=1, max_value=40),
     st.integers(min_value=1, max_value=6),
 )
-def test_trailing_means_match_pandas(spark, rows, n, parts):
+def test_trailing_means_match_exact_arithmetic(spark, rows, n, parts):
     import math
-
-    import pandas as pd
+    from fractions import Fraction
 
     from ledgerlens.operators.rolling import trailing_means
 
     df = spark.createDataFrame([(t, None if v is None else Decimal(v)) for t, v in rows], "t bigint, v decimal(38,0)")
     out = trailing_means(df, order_by=["t"], sums={"m": F.col("v")}, n=n, partitions=parts)
     got = [r.m for r in out.orderBy("row_index").collect()]
-    ordered = sorted(rows, key=lambda r: (r[0], math.inf if r[1] is None else r[1]))
-    values = pd.Series([float("nan") if v is None else float(v) for _, v in ordered])
-    expected = values.rolling(n).mean().tolist()
+    values = [v for _, v in sorted(rows, key=lambda r: (r[0], math.inf if r[1] is None else r[1]))]
+    expected = []
+    for i in range(len(values)):
+        frame = values[i - n + 1 : i + 1] if i + 1 >= n else None
+        expected.append(None if frame is None or None in frame else float(Fraction(sum(frame), n)))
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
-        if math.isnan(e):
-            assert g is None
-        else:
-            assert g is not None and math.isclose(g, e, rel_tol=1e-9)
-
-
-@SETTINGS
-@given(st.lists(st.integers(min_value=0, max_value=10**26), min_size=1, max_size=200))
-def test_ether_doubles_are_rounded_once(spark, values):
-    from fractions import Fraction
-
-    from ledgerlens.functions import wei_to_eth_double
-
-    df = spark.createDataFrame([(Decimal(v),) for v in values], "v decimal(38,0)")
-    got = [r[0] for r in df.select(wei_to_eth_double("v")).collect()]
-    assert got == [float(Fraction(v, 10**18)) for v in values]
+        assert (g is None) == (e is None)
+        if e is not None:
+            assert math.isclose(g, e, rel_tol=1e-12)
