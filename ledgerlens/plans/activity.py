@@ -21,7 +21,6 @@ from ledgerlens.sources import tables
 from ledgerlens.sources.text import read_keyed_tsv, write_keyed_tsv
 
 
-
 def _zero_wei():
     return F.lit(0).cast("decimal(38,0)")
 
