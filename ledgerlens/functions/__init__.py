@@ -15,7 +15,7 @@ from ledgerlens.functions.time import (
     utc_month_start,
     utc_time,
 )
-from ledgerlens.functions.wei import wei_to_eth, wei_to_eth_double
+from ledgerlens.functions.wei import wei_to_eth, wei_to_eth_double, zero_wei
 
 __all__ = [
     "epoch_seconds",
@@ -31,4 +31,5 @@ __all__ = [
     "utc_time",
     "wei_to_eth",
     "wei_to_eth_double",
+    "zero_wei",
 ]

@@ -22,6 +22,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def zero_wei() -> Column:
+    """A zero amount of wei, typed like summed amounts."""
+    return F.lit(0).cast("decimal(38,0)")
+
+
 def wei_to_eth(wei: Column | str) -> Column:
     """Exact ether, DECIMAL(38,18), of an integer amount of wei."""
     v = _col(wei).cast("decimal(38,0)")

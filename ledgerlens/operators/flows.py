@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.wei import zero_wei
+
 
 def net_flow(transfers: DataFrame, amount: str = "value") -> DataFrame:
     """Received, sent and net amount per address, in the unit of ``amount``.
@@ -15,7 +17,7 @@ def net_flow(transfers: DataFrame, amount: str = "value") -> DataFrame:
     row per task.  A NULL recipient forms its own row, which sends nothing.
     Columns: address, received, sent, net, all DECIMAL(38,0).
     """
-    zero = F.lit(0).cast("decimal(38,0)")
+    zero = zero_wei()
     value = F.col(amount).cast("decimal(38,0)")
     legs = transfers.select(
         F.explode(

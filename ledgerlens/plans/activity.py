@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions import month_label, utc_day, utc_month_start, utc_time, wei_to_eth_double
+from ledgerlens.functions import (
+    month_label,
+    utc_day,
+    utc_month_start,
+    utc_time,
+    wei_to_eth_double,
+    zero_wei,
+)
 from ledgerlens.operators.flows import net_flow
 from ledgerlens.operators.ranking import rows_at_maximum
 from ledgerlens.operators.sketches import heavy_hitters
@@ -21,10 +28,6 @@ from ledgerlens.sources import tables
 from ledgerlens.sources.text import read_keyed_tsv, write_keyed_tsv
 
 
-def _zero_wei():
-    return F.lit(0).cast("decimal(38,0)")
-
-
 def _exact_mean(c: str):
     """Mean of an integer column from its exact sum, NULL when it has no values."""
     return F.sum(F.col(c).cast("decimal(38,0)")).cast("double") / F.count(c)
@@ -57,7 +60,7 @@ def daily_totals(transactions: DataFrame) -> DataFrame:
         .groupBy(utc_day("block_timestamp").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("tx_count"),
-            F.coalesce(F.sum("value"), _zero_wei()).cast("decimal(38,0)").alias("total_wei"),
+            F.coalesce(F.sum("value"), zero_wei()).cast("decimal(38,0)").alias("total_wei"),
         )
     )
 
@@ -83,7 +86,7 @@ def monthly_value_by_recipient_kind(transactions: DataFrame, contracts: DataFram
     per_recipient = (
         transactions.where(F.col("block_timestamp").isNotNull())
         .groupBy(utc_month_start("block_timestamp").alias("_month"), F.col("to_address").alias("address"))
-        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("value"), _zero_wei()).alias("wei"))
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("value"), zero_wei()).alias("wei"))
     )
     flagged = per_recipient.join(
         listed_contracts(contracts).withColumn("_listed", F.lit(True)), "address", "left"

@@ -9,7 +9,13 @@ from pyspark.sql import types as T
 from ledgerlens.functions import utc_day
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.plans.activity import monthly_counts
-from ledgerlens.plans.fork import ForkBounds, fork_window, read_value_series, window_transfers, write_value_series
+from ledgerlens.plans.fork import (
+    ForkBounds,
+    fork_window,
+    read_value_series,
+    window_transfers,
+    write_value_series,
+)
 from ledgerlens.plans.rankings import recipient_totals
 from ledgerlens.plans.sqltext import TIME, eth_sql
 from ledgerlens.schemas import TRANSACTIONS

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions import epoch_seconds, utc_day, utc_time, wei_to_eth
+from ledgerlens.functions import epoch_seconds, utc_day, utc_time, wei_to_eth, zero_wei
 from ledgerlens.operators.flows import net_flow
 from ledgerlens.operators.ranking import rows_at_maximum, top_k
 from ledgerlens.operators.rolling import trailing_means
@@ -34,10 +34,6 @@ TOP_K = 10
 ROLLING_ROWS = 50_000
 
 
-def _zero_wei():
-    return F.lit(0).cast("decimal(38,0)")
-
-
 @dataclass(frozen=True)
 class ForkBounds:
     event: int
@@ -194,8 +190,8 @@ def phase_summary(window: DataFrame) -> DataFrame:
 
 
 def sender_phase_change(window: DataFrame) -> DataFrame:
-    before = F.sum(F.when(F.col("phase") == "before", F.col("value")).otherwise(_zero_wei()))
-    after = F.sum(F.when(F.col("phase") == "after", F.col("value")).otherwise(_zero_wei()))
+    before = F.sum(F.when(F.col("phase") == "before", F.col("value")).otherwise(zero_wei()))
+    after = F.sum(F.when(F.col("phase") == "after", F.col("value")).otherwise(zero_wei()))
     sums = window.groupBy(F.col("from_address").alias("address")).agg(
         before.cast("decimal(38,0)").alias("_b"), after.cast("decimal(38,0)").alias("_a")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions import month_label, utc_month_start
+from ledgerlens.functions import month_label, utc_month_start, zero_wei
 from ledgerlens.operators.ranking import top_k, top_k_per_group
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import tables
@@ -26,14 +26,14 @@ TOP_K = 10
 def recipient_totals(transactions: DataFrame) -> DataFrame:
     """Exact wei received per to_address; NULL recipients form one row."""
     return transactions.groupBy(F.col("to_address").alias("address")).agg(
-        F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_wei")
+        F.coalesce(F.sum("value"), zero_wei()).cast("decimal(38,0)").alias("total_wei")
     )
 
 
 def sender_totals(transactions: DataFrame) -> DataFrame:
     """Exact wei sent and transfer count per from_address."""
     return transactions.groupBy(F.col("from_address").alias("address")).agg(
-        F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_wei"),
+        F.coalesce(F.sum("value"), zero_wei()).cast("decimal(38,0)").alias("total_wei"),
         F.count(F.lit(1)).alias("tx_count"),
     )
 

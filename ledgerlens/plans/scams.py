@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions import month_label, utc_month_start
+from ledgerlens.functions import month_label, utc_month_start, zero_wei
 from ledgerlens.operators.hops import hop_trace
 from ledgerlens.operators.joins import bounded_broadcast, broadcast_if_small
 from ledgerlens.operators.ranking import top_k
@@ -113,7 +113,7 @@ def scam_totals(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     """Exact wei and transfer count per scam address that received anything."""
     matched = transactions.join(_scam_addresses(registry).withColumnRenamed("address", "to_address"), "to_address", "left_semi")
     return matched.groupBy(F.col("to_address").alias("address")).agg(
-        F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_wei"),
+        F.coalesce(F.sum("value"), zero_wei()).cast("decimal(38,0)").alias("total_wei"),
         F.count(F.lit(1)).alias("tx_count"),
     )
 
@@ -129,7 +129,7 @@ def most_lucrative(transactions: DataFrame, registry: DataFrame) -> DataFrame:
 def category_received(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     matched = transfers_to_scams(transactions, registry)
     return matched.groupBy(F.lower("category").alias("category")).agg(
-        F.coalesce(F.sum("value_wei"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_wei"),
+        F.coalesce(F.sum("value_wei"), zero_wei()).cast("decimal(38,0)").alias("total_wei"),
         F.count(F.lit(1)).alias("tx_count"),
         F.count_distinct("to_address").alias("address_count"),
     )
@@ -143,7 +143,7 @@ def monthly_inflow(transactions: DataFrame, registry: DataFrame) -> DataFrame:
         matched.groupBy(utc_month_start("block_timestamp").alias("_month"))
         .agg(
             F.count(F.lit(1)).alias("tx_count"),
-            F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_wei"),
+            F.coalesce(F.sum("value"), zero_wei()).cast("decimal(38,0)").alias("total_wei"),
             F.count_distinct("from_address").alias("sender_count"),
         )
         .orderBy("_month")

@@ -26,7 +26,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions import int_field, is_int_field, field, month_label, split_fields, utc_day, utc_month_start, utc_time, wei_to_eth
+from ledgerlens.functions import (
+    field,
+    int_field,
+    is_int_field,
+    month_label,
+    split_fields,
+    utc_day,
+    utc_month_start,
+    utc_time,
+    wei_to_eth,
+    zero_wei,
+)
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.plans.fork import fork_window
@@ -102,7 +113,7 @@ def read_monthly_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def start_recipient_totals(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     totals = stream.groupBy(F.col("to_address").alias("address")).agg(
-        F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_wei")
+        F.coalesce(F.sum("value"), zero_wei()).cast("decimal(38,0)").alias("total_wei")
     )
     return _upsert_stream(totals, out, checkpoint, ["address"], available_now=available_now)
 
@@ -129,7 +140,7 @@ def start_daily_activity(stream: DataFrame, out: str, checkpoint: str, available
         .groupBy(utc_day("block_timestamp").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("tx_count"),
-            F.coalesce(F.sum("value"), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total_wei"),
+            F.coalesce(F.sum("value"), zero_wei()).cast("decimal(38,0)").alias("total_wei"),
         )
     )
     return _upsert_stream(daily, out, checkpoint, ["day"], available_now=available_now)
