@@ -1,64 +1,39 @@
 """Heavy hitters without shuffling the long tail.
 
-Every task counts its own rows per key and sends on only the keys holding at
-least ``error`` of its rows, with their counts, plus its row count.  Summing
-those local counts gives, for every key, an estimate below the true count by
-less than ``error * n`` (each task omits less than ``error`` of its rows for
-that key).  So keeping estimates of at least ``(share - error) * n`` returns
-every key with a true share of at least ``share`` and none below
-``share - error``.  A task sends at most ``1 / error`` keys, so the shuffle
-carries a bounded number of rows per task however long the tail is.
+``DataFrame.stat.freqItems`` runs the frequent-element counter of Karp,
+Schenker and Papadimitriou in every task, keeping at most ``1 / support``
+counters, and merges those summaries: every key holding more than
+``support`` of the rows is among the candidates it returns (some others may
+be too).  The candidates, a bounded handful, are then counted exactly with a
+broadcast semi-join: only rows of candidate keys reach the aggregation, and
+partial aggregation folds even a key holding a third of all rows into one
+row per task.  Everything stays in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ledgerlens.session import write_and_read
-
-_LOCAL = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def _local_frequent(error: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = []
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts.append(pdf["key"].value_counts(dropna=True))
-        if rows == 0:
-            return
-        merged = pd.concat(counts).groupby(level=0).sum() if counts else pd.Series(dtype="int64")
-        kept = merged[merged >= error * rows]
-        yield pd.DataFrame({"key": kept.index.astype(object), "n": kept.to_numpy(dtype="int64"), "is_total": False})
-        yield pd.DataFrame({"key": [None], "n": [rows], "is_total": [True]})
-
-    return run
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Keys of ``column`` with at least ``share`` of all rows: key, est_count.
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, support: float | None = None) -> DataFrame:
+    """Keys of ``column`` with at least ``share`` of all rows: key, est_count (the exact count).
 
-    ``est_count`` is within ``error * n`` of the true count (never above it);
-    no key below ``share - error`` is returned.  NULL keys count in n but are
+    ``support`` (default 90% of ``share``) sets the sketch's size, at most
+    ``1 / support`` counters per task; it must stay below ``share`` so that no
+    qualifying key can be missed.  NULL keys count in the row total but are
     never returned.
     """
-    if not 0 < error < share <= 1:
-        raise ValueError("need 0 < error < share <= 1")
-    local = df.select(F.col(column).cast("string").alias("key")).mapInPandas(_local_frequent(error), _LOCAL)
-    summed = write_and_read(
-        df.sparkSession, local.groupBy("key", "is_total").agg(F.sum("n").alias("n")), "heavy-hitters"
-    )
-    total = summed.where(F.col("is_total")).agg(F.sum("n")).first()[0] or 0
-    return summed.where(
-        ~F.col("is_total") & F.col("key").isNotNull() & (F.col("n") >= F.lit((share - error) * total))
-    ).select(F.col("key"), F.col("n").cast("double").alias("est_count"))
+    support = support if support is not None else 0.9 * share
+    if not 1e-4 <= support < share <= 1:
+        raise ValueError("need 1e-4 <= support < share <= 1")
+    keys = df.select(F.col(column).cast("string").alias("key"))
+    found = keys.stat.freqItems(["key"], support).first()[0]
+    candidates = [k for k in found if k is not None]
+    if not candidates:
+        return keys.limit(0).select("key", F.lit(None).cast("double").alias("est_count"))
+    total = df.count()
+    # At most 1 / support candidate keys: a bounded broadcast.
+    wanted = F.broadcast(df.sparkSession.createDataFrame([(k,) for k in candidates], "key string"))
+    counts = keys.join(wanted, "key", "left_semi").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") >= F.lit(share * total)).select("key", F.col("n").cast("double").alias("est_count"))

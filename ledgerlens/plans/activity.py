@@ -211,16 +211,14 @@ def approx_value_quantiles(transactions: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def heavy_recipients(transactions: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Recipients that take at least ``share`` of all transfers, with estimated counts.
+def heavy_recipients(transactions: DataFrame, share: float = 0.01) -> DataFrame:
+    """Recipients that take at least ``share`` of all transfers, with their counts.
 
-    Each task passes on only its locally frequent recipients (see
-    ``ledgerlens.operators.sketches``), so the long tail of addresses is
-    never shuffled; estimates are within ``error`` of all transfers.
+    Candidates come from a bounded frequent-items sketch merged across tasks
+    (see ``ledgerlens.operators.sketches``) and are then counted exactly, so
+    the long tail of addresses is never shuffled.
     """
-    return heavy_hitters(transactions, "to_address", share, error).select(
-        F.col("key").alias("address"), "est_count"
-    )
+    return heavy_hitters(transactions, "to_address", share).select(F.col("key").alias("address"), "est_count")
 
 
 # ---- jobs -------------------------------------------------------------------
@@ -295,7 +293,7 @@ def approx_monthly_value_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recipients taking at least 1% of all transfers, with counts estimated within 0.1% of all transfers."""
+    """Recipients taking at least 1% of all transfers, found by a frequent-items sketch and counted exactly."""
     return heavy_recipients(tables.transactions(spark, tables_dir))
 
 

@@ -59,7 +59,7 @@ def test_heavy_hitters_near_the_thresholds(spark):
     df = spark.createDataFrame(rows, "p int, k string").repartition(parts, "p")
     got = {r.key: r.est_count for r in heavy_hitters(df, "k").collect()}
     n = parts * per_part
-    assert "h" in got and abs(got["h"] - 200) <= 0.001 * n
+    assert got.get("h") == 200
     assert "t" not in got  # 170 rows: 0.85% of all, below 0.9%
     assert "x" not in got  # 22 rows, far below
     assert all(not key.startswith("u") for key in got)
