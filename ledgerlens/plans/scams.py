@@ -135,6 +135,27 @@ def category_received(transactions: DataFrame, registry: DataFrame) -> DataFrame
     )
 
 
+def report_inflow(transactions: DataFrame, registry: DataFrame) -> DataFrame:
+    """Wei, transfers and paid addresses per scam report: whole operations, not single addresses.
+
+    Each directory address belongs to the report of its last entry; transfers
+    are matched map-side against the broadcast directory and summed per
+    report.  A NULL report id forms its own row.
+    """
+    d = broadcast_if_small(
+        directory(registry).select(F.col("address").alias("to_address"), "report_id"), REGISTRY_ROWS_BOUND
+    )
+    return (
+        transactions.join(d, "to_address")
+        .groupBy("report_id")
+        .agg(
+            F.count_distinct("to_address").alias("address_count"),
+            F.count(F.lit(1)).alias("tx_count"),
+            F.coalesce(F.sum("value"), zero_wei()).cast("decimal(38,0)").alias("total_wei"),
+        )
+    )
+
+
 def monthly_inflow(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     matched = transactions.where(F.col("block_timestamp").isNotNull()).join(
         _scam_addresses(registry).withColumnRenamed("address", "to_address"), "to_address", "left_semi"
@@ -249,6 +270,11 @@ def scam_category_received_value(spark: SparkSession, tables_dir: str) -> DataFr
     return category_received(tables.transactions(spark, tables_dir), tables.scam_registry(spark, tables_dir))
 
 
+def scam_report_inflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wei, transfers and paid addresses per scam report, all of its addresses together."""
+    return report_inflow(tables.transactions(spark, tables_dir), tables.scam_registry(spark, tables_dir))
+
+
 def scam_monthly_inflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC month: transfers to scam addresses, wei they took and distinct paying senders."""
     return monthly_inflow(tables.transactions(spark, tables_dir), tables.scam_registry(spark, tables_dir))
@@ -313,6 +339,13 @@ FROM transactions t JOIN ({_DIRECTORY}) d ON t.to_address = d.address
 GROUP BY 1
 """
 
+SCAM_REPORT_INFLOW_SQL = f"""
+SELECT d.report_id, COUNT(DISTINCT t.to_address) AS address_count, COUNT(*) AS tx_count,
+       CAST(COALESCE(SUM(t.value), 0) AS DECIMAL(38,0)) AS total_wei
+FROM transactions t JOIN ({_DIRECTORY}) d ON t.to_address = d.address
+GROUP BY d.report_id
+"""
+
 SCAM_MONTHLY_INFLOW_SQL = f"""
 SELECT {MONTH} AS month, COUNT(*) AS tx_count, CAST(COALESCE(SUM(value), 0) AS DECIMAL(38,0)) AS total_wei,
        COUNT(DISTINCT from_address) AS sender_count
