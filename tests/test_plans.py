@@ -75,3 +75,19 @@ def test_per_group_rankings_limit_before_the_shuffle(spark, sf001):
         lines = [line for line in _plan(df).splitlines() if "WindowGroupLimit" in line or "Exchange hashpartitioning" in line]
         kinds = ["limit" if "WindowGroupLimit" in line else "exchange" for line in lines]
         assert kinds[:3] == ["limit", "exchange", "limit"]
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from ledgerlens.operators.joins import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = _plan(big.join(broadcast_if_small(small, 10), "k"))
+        refused = _plan(big.join(broadcast_if_small(small, 9), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in refused

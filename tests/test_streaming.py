@@ -129,3 +129,15 @@ def test_upsert_table_reads_snapshot_plus_later_changes(spark, monkeypatch):
     keyed_table.maybe_snapshot(spark, folder, ["miner"], schema, 3, every=2)
     again = {r.miner: (r.block_count, r.total_size) for r in keyed_table.read_current(spark, folder, ["miner"], schema).collect()}
     assert again == got
+
+
+def test_streams_a_table_stored_as_a_folder(spark, sf001):
+    from ledgerlens.sources.tables import read_table_stream
+
+    folder = tempfile.mkdtemp(prefix="ledgerlens-folder-")
+    tables.transactions(spark, sf001).repartition(3).write.parquet(f"{folder}/tables/transactions.parquet")
+    stream = read_table_stream(spark, f"{folder}/tables", "transactions", files_per_batch=1)
+    jobs.start_monthly_counts(stream, f"{folder}/out", f"{folder}/ck").awaitTermination()
+    got = {r.month: r.tx_count for r in jobs.read_monthly_counts(spark, f"{folder}/out").collect()}
+    expected = {r.month: r.tx_count for r in activity.monthly_counts(tables.transactions(spark, sf001)).collect()}
+    assert got == expected
