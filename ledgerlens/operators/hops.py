@@ -16,24 +16,20 @@ FRONTIER_BROADCAST_ROWS = DEFAULT_BROADCAST_ROWS
 def hop_trace(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
     """Addresses reached from ``seeds`` within ``max_hops`` hops, with what they received.
 
-    ``edges`` has columns src, dst, amount.  Parallel edges are summed once up
-    front; each hop joins the frontier to the edges, sums the amount per
-    newly reached address and removes addresses reached earlier.  Every hop
-    is written to the shared folder, so a lost executor recomputes one hop,
-    not the chain.  The frontier is broadcast only when its counted size is
-    within bounds, and an empty frontier ends the trace early.  Columns:
-    address, hop, received (NULL at hop 0).
+    ``edges`` has columns src, dst, amount.  Each hop reads the edges once and
+    keeps those leaving the frontier: with the frontier broadcast (when its
+    counted size is within bounds) that is a map-side filter, so only
+    matching edges are shuffled, summed per newly reached address (partial
+    aggregation first) and stripped of addresses reached earlier.  No table
+    of all address pairs is ever built.  Every hop is written to the shared
+    folder, so a lost executor recomputes one hop, not the chain; an empty
+    frontier ends the trace early.  Columns: address, hop, received (NULL at
+    hop 0).
     """
     if max_hops < 0:
         raise ValueError("max_hops must not be negative")
     spark = edges.sparkSession
-    pairs = write_and_read(
-        spark,
-        edges.where(F.col("dst").isNotNull() & F.col("src").isNotNull())
-        .groupBy("src", "dst")
-        .agg(F.sum("amount").cast("decimal(38,0)").alias("amount")),
-        "hop-edges",
-    )
+    pairs = edges.where(F.col("dst").isNotNull() & F.col("src").isNotNull())
     reached = write_and_read(
         spark,
         seeds.select(
