@@ -151,6 +151,8 @@ def first_transfer_lag(transactions: DataFrame, contracts: DataFrame) -> DataFra
         transactions.where(F.col("to_address").isNotNull() & F.col("block_timestamp").isNotNull())
         .groupBy(F.col("to_address").alias("address"))
         .agg(F.min("block_timestamp").alias("first_received_ts"))
+        # Only listed recipients matter; with a broadcastable list Spark filters before aggregating.
+        .join(listed.select("address"), "address", "left_semi")
     )
     both = listed.join(received, "address", "left")
     return both.select(
