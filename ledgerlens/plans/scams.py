@@ -15,7 +15,7 @@ no shuffle of the transfer table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,15 +51,24 @@ REGISTRY_DOCUMENT = T.StructType([
 
 
 def read_registry_document(spark: SparkSession, path: str) -> DataFrame:
-    """A registry JSON document ``{"result": {address: record}}`` as registry entries.
+    """Registry JSON documents ``{"result": {address: record}}`` as registry entries.
 
     The map is declared, so no column is inferred per address; ``posexplode``
     keeps document order and repeated keys, which decides which entry wins.
+    With several documents, entries are ordered by file path, then position:
+    ``entry_pos`` is the file's rank in path order times 2^32 plus the
+    position within the file.
     """
     doc = spark.read.schema(REGISTRY_DOCUMENT).option("multiLine", True).json(path)
-    entries = doc.select(F.posexplode("result").alias("entry_pos", "address", "r"))
-    return entries.select(
-        F.col("entry_pos").cast("bigint").alias("entry_pos"),
+    entries = doc.select(
+        F.input_file_name().alias("_file"), F.posexplode("result").alias("_pos", "address", "r")
+    )
+    # One row per document file: a small table, broadcast back.
+    files = entries.select("_file").distinct()
+    ranks = files.select("_file", F.dense_rank().over(Window.orderBy("_file")).alias("_file_rank"))
+    ranked = entries.join(F.broadcast(ranks), "_file")
+    return ranked.select(
+        (F.col("_file_rank").cast("bigint") * F.lit(1 << 32) + F.col("_pos")).alias("entry_pos"),
         "address",
         F.col("r.id").try_cast("bigint").alias("report_id"),
         F.col("r.category").alias("category"),

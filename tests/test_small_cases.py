@@ -158,3 +158,14 @@ def test_gas_series_from_a_ranking_read_back(spark, tmp_path, tx, contracts):
     from_file = sorted((tuple(r) for r in gas.transfers_to_ranked(valued, ranked).collect()), key=repr)
     in_plan = sorted((tuple(r) for r in gas.top_contract_transfers(valued, contracts).collect()), key=repr)
     assert from_file == in_plan and len(in_plan) == 5
+
+
+def test_registry_documents_order_by_file_then_position(spark, tmp_path):
+    # Made-up registry documents for the test: the later file's entry for 0xd wins.
+    folder = tmp_path / "registry"
+    folder.mkdir()
+    (folder / "a.json").write_text(json.dumps({"result": {"0xd": {"id": 1, "category": "Phishing", "status": "Active"}}}))
+    (folder / "b.json").write_text(json.dumps({"result": {"0xd": {"id": 1, "category": "Hacking", "status": "Offline"}}}))
+    registry = scams.read_registry_document(spark, str(folder))
+    assert [tuple(r) for r in scams.normalized_reports(registry).collect()] == [("1", "hacking", "offline")]
+    assert [(r.address, r.category) for r in scams.directory(registry).collect()] == [("0xd", "Hacking")]
