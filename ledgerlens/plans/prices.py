@@ -264,3 +264,43 @@ SELECT price_day, 'null_field', COUNT(*) FROM days
 WHERE close_usd IS NULL OR open_usd IS NULL OR high_usd IS NULL OR low_usd IS NULL GROUP BY price_day
 ORDER BY price_day, issue
 """
+
+
+def _backtest_sql(first: str = BACKTEST_MONTHS[0], last: str = BACKTEST_MONTHS[1]) -> str:
+    starts = ", ".join(f"(DATE '{d.isoformat()}')" for d in _month_starts(first, last))
+    return f"""
+WITH complete AS ({_COMPLETE}),
+months AS (SELECT * FROM (VALUES {starts}) t(start)),
+train AS (SELECT m.start, c.* FROM complete c JOIN months m ON c.price_day < m.start),
+test AS (SELECT m.start, c.* FROM complete c JOIN months m ON CAST(date_trunc('month', c.price_day) AS DATE) = m.start),
+m AS (
+  SELECT start, COUNT(*) AS train_rows,
+         avg(close_usd) AS my, avg(open_usd) AS m1, avg(high_usd) AS m2, avg(low_usd) AS m3,
+         covar_pop(open_usd, open_usd) AS a11, covar_pop(open_usd, high_usd) AS a12,
+         covar_pop(open_usd, low_usd) AS a13, covar_pop(high_usd, high_usd) AS a22,
+         covar_pop(high_usd, low_usd) AS a23, covar_pop(low_usd, low_usd) AS a33,
+         covar_pop(open_usd, close_usd) AS y1, covar_pop(high_usd, close_usd) AS y2,
+         covar_pop(low_usd, close_usd) AS y3
+  FROM train GROUP BY start),
+d AS (
+  SELECT *,
+    a11 * (a22 * a33 - a23 * a23) - a12 * (a12 * a33 - a23 * a13) + a13 * (a12 * a23 - a22 * a13) AS det,
+    y1 * (a22 * a33 - a23 * a23) - a12 * (y2 * a33 - a23 * y3) + a13 * (y2 * a23 - a22 * y3) AS d1,
+    a11 * (y2 * a33 - y3 * a23) - y1 * (a12 * a33 - a23 * a13) + a13 * (a12 * y3 - y2 * a13) AS d2,
+    a11 * (a22 * y3 - a23 * y2) - a12 * (a12 * y3 - y2 * a13) + y1 * (a12 * a23 - a22 * a13) AS d3
+  FROM m),
+c AS (SELECT start, train_rows, d1 / det AS b1, d2 / det AS b2, d3 / det AS b3,
+             my - (d1 * m1 + d2 * m2 + d3 * m3) / det AS b0 FROM d),
+pred AS (SELECT t.start, t.close_usd, c.train_rows,
+                c.b0 + c.b1 * t.open_usd + c.b2 * t.high_usd + c.b3 * t.low_usd AS prediction
+         FROM test t JOIN c ON t.start = c.start)
+SELECT strftime(start, '%Y-%m') AS month, MAX(train_rows) AS train_rows, COUNT(*) AS test_rows,
+       avg(abs(close_usd - prediction)) AS mae,
+       sqrt(avg((close_usd - prediction) * (close_usd - prediction))) AS rmse,
+       CASE WHEN var_pop(close_usd) * COUNT(*) > 0
+            THEN 1 - sum((close_usd - prediction) * (close_usd - prediction)) / (var_pop(close_usd) * COUNT(*)) END AS r2
+FROM pred GROUP BY start ORDER BY start
+"""
+
+
+PRICE_MODEL_MONTHLY_BACKTEST_SQL = _backtest_sql()
