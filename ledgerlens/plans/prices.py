@@ -23,6 +23,7 @@ from ledgerlens.operators.regression import (
     regression_metrics,
 )
 from ledgerlens.operators.scaling import zscore_columns
+from ledgerlens.plans.sqltext import least_squares_sql
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import tables
 from ledgerlens.sources.text import read_csv, write_csv
@@ -68,16 +69,16 @@ def standardized(prices: DataFrame) -> DataFrame:
 
 
 def previous_day_examples(prices: DataFrame) -> DataFrame:
-    """Each day with a row for the calendar day before: its close and the previous day's prices."""
-    distinct = prices.select("price_day", *PRICE_COLUMNS).distinct()
+    """Each day with a row for the calendar day before, all eight prices present.
+
+    The label is the day's close; the features are the previous day's four
+    prices.  Identical repeated rows count once.
+    """
+    distinct = complete_rows(prices.select("price_day", *PRICE_COLUMNS).distinct())
     prev = distinct.select(
         F.date_add("price_day", 1).alias("price_day"), *[F.col(c).alias(f"prev_{c}") for c in PRICE_COLUMNS]
     )
-    examples = distinct.select("price_day", LABEL).join(prev, "price_day")
-    cond = F.col(LABEL).isNotNull()
-    for c in PRICE_COLUMNS:
-        cond = cond & F.col(f"prev_{c}").isNotNull()
-    return examples.where(cond)
+    return distinct.select("price_day", LABEL).join(prev, "price_day")
 
 
 def previous_day_predictions(prices: DataFrame, cutoff: str | dt.date = CUTOFF) -> DataFrame:
@@ -304,3 +305,20 @@ FROM pred GROUP BY start ORDER BY start
 
 
 PRICE_MODEL_MONTHLY_BACKTEST_SQL = _backtest_sql()
+
+
+_EXAMPLES = f"""
+  SELECT d.price_day, d.close_usd, p.close_usd AS prev_close_usd, p.open_usd AS prev_open_usd,
+         p.high_usd AS prev_high_usd, p.low_usd AS prev_low_usd
+  FROM (SELECT DISTINCT price_day, close_usd, open_usd, high_usd, low_usd FROM ({_COMPLETE})) d
+  JOIN (SELECT DISTINCT price_day, close_usd, open_usd, high_usd, low_usd FROM ({_COMPLETE})) p
+    ON p.price_day = d.price_day - INTERVAL 1 DAY
+"""
+
+PRICE_MODEL_PREVIOUS_DAY_FEATURES_SQL = least_squares_sql(
+    f"SELECT * FROM ({_EXAMPLES}) WHERE price_day < DATE '{CUTOFF}'",
+    f"SELECT * FROM ({_EXAMPLES}) WHERE price_day >= DATE '{CUTOFF}'",
+    LABEL,
+    [f"prev_{c}" for c in PRICE_COLUMNS],
+    "price_day",
+) + " ORDER BY t.price_day"

@@ -46,7 +46,7 @@ def test_same_day_model_matches_numpy(spark, sf001):
 
 def test_previous_day_model_matches_numpy(spark, sf001):
     p = tables.daily_prices(spark, sf001)
-    pdf = p.toPandas().drop_duplicates()
+    pdf = p.toPandas().drop_duplicates().dropna(subset=["close_usd", "open_usd", "high_usd", "low_usd"])
     prev = pdf.copy()
     prev["price_day"] = prev.price_day + dt.timedelta(days=1)
     cols = ["close_usd", "open_usd", "high_usd", "low_usd"]
