@@ -34,6 +34,27 @@ from ledgerlens.session import write_and_read
 EXPAND_CHUNK = 100_000
 
 
+def ranged_running_sums(groups: DataFrame, order: Sequence[Column], names: Sequence[str], parts: int) -> DataFrame:
+    """Group rows range-partitioned on the order key, with running counts and sums within each range.
+
+    The only shuffles are the range partitioning and a hash exchange on the
+    range id; no step gathers the series into one partition.
+    """
+    local = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weighted = {name: F.col(f"_v_{name}") * F.col("_c") for name in names}
+    present = {name: F.when(F.col(f"_v_{name}").isNotNull(), F.col("_c")).otherwise(F.lit(0)) for name in names}
+    return (
+        groups.repartitionByRange(parts, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .select(
+            "*",
+            F.sum("_c").over(local).alias("_le"),
+            *[F.sum(weighted[name]).over(local).alias(f"_ls_{name}") for name in names],
+            *[F.sum(present[name]).over(local).alias(f"_lc_{name}") for name in names],
+        )
+    )
+
+
 def trailing_means(
     df: DataFrame,
     *,
@@ -68,22 +89,10 @@ def trailing_means(
     rows = df.select(*[F.col(c) for c in keys], *[sums[name].alias(f"_v_{name}") for name in names])
     groups = rows.groupBy(*keys, *vals).agg(F.count(F.lit(1)).alias("_c"))
 
-    local = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     weighted = {name: F.col(f"_v_{name}") * F.col("_c") for name in names}
     present = {name: F.when(F.col(f"_v_{name}").isNotNull(), F.col("_c")).otherwise(F.lit(0)) for name in names}
     # Written once: the range ids and running sums stay fixed for every later use.
-    cumulated = write_and_read(
-        spark,
-        groups.repartitionByRange(parts, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .select(
-            "*",
-            F.sum("_c").over(local).alias("_le"),
-            *[F.sum(weighted[name]).over(local).alias(f"_ls_{name}") for name in names],
-            *[F.sum(present[name]).over(local).alias(f"_lc_{name}") for name in names],
-        ),
-        "rolling-ranges",
-    )
+    cumulated = write_and_read(spark, ranged_running_sums(groups, order, names, parts), "rolling-ranges")
     last = F.max_by(
         F.struct("_le", *[f"_ls_{name}" for name in names], *[f"_lc_{name}" for name in names]), "_le"
     )

@@ -91,3 +91,15 @@ def test_broadcast_only_within_the_checked_bound(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in hinted
     assert "BroadcastHashJoin" not in refused
+
+
+def test_trailing_means_never_gather_the_series_in_one_partition(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.rolling import ranged_running_sums
+
+    window = fork.fork_window(tables.transactions(spark, sf001))
+    groups = window.groupBy("block_timestamp", F.col("value").alias("_v_m")).agg(F.count(F.lit(1)).alias("_c"))
+    plan = _plan(ranged_running_sums(groups, [F.col("block_timestamp").asc(), F.col("_v_m").asc()], ["m"], 8))
+    assert "rangepartitioning" in plan.lower()
+    assert "SinglePartition" not in plan
