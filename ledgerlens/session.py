@@ -35,13 +35,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/ledgerlens/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the session's shared folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{work_dir(spark)}/ledgerlens-rdd")
-
-
 def write_and_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet in a fresh shared folder and read it back.
 
