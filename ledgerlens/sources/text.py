@@ -22,7 +22,11 @@ NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
 def keyed_tsv_lines(df: DataFrame, key: str, value: str) -> DataFrame:
-    """One text line per row: the key in double quotes, a tab, the value."""
+    """One text line per row: the key in double quotes, a tab, the value.
+
+    Nothing is escaped, so a key may hold quotes, tabs or carriage returns
+    but not a line break.
+    """
     return df.select(
         F.format_string('"%s"\t%s', F.coalesce(F.col(key), F.lit("")), F.col(value).cast("string")).alias("value")
     )

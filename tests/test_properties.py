@@ -98,3 +98,29 @@ def test_ether_doubles_are_rounded_once(spark, values):
     df = spark.createDataFrame([(Decimal(v),) for v in values], "v decimal(38,0)")
     got = [r[0] for r in df.select(wei_to_eth_double("v")).collect()]
     assert got == [float(Fraction(v, 10**18)) for v in values]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.text(alphabet=st.characters(blacklist_characters="\n", blacklist_categories=("Cs",)), max_size=12),
+            st.integers(min_value=0, max_value=10**37),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_keyed_tsv_round_trip(spark, rows):
+    import tempfile
+
+    from pyspark.sql import types as T
+
+    from ledgerlens.sources.text import read_keyed_tsv, write_keyed_tsv
+
+    df = spark.createDataFrame([(k, Decimal(v)) for k, v in rows], "address string, total_wei decimal(38,0)")
+    path = tempfile.mkdtemp(prefix="ledgerlens-tsv-") + "/t"
+    write_keyed_tsv(df, "address", "total_wei", path)
+    back = read_keyed_tsv(spark, path, "address", "total_wei", T.DecimalType(38, 0)).collect()
+    # An empty key reads back as NULL: the format writes NULL as an empty key.
+    assert sorted((r.address or "", r.total_wei) for r in back) == sorted((k, Decimal(v)) for k, v in rows)
