@@ -19,6 +19,7 @@ from ledgerlens.jobs import all_jobs
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job."""
     parser = argparse.ArgumentParser(prog="ledgerlens", description="Ledger analytics jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -20,6 +20,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
+    """Every job by name, sorted."""
     found: dict[str, Job] = {}
     for module in JOB_MODULES:
         for name, fn in vars(module).items():

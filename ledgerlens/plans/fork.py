@@ -67,6 +67,7 @@ def fork_window(transactions: DataFrame, event: str = FORK_EVENT, weeks: int = F
 
 
 def window_transfers(window: DataFrame) -> DataFrame:
+    """Window rows as exported: ether amounts exact, UTC time, phase."""
     return window.select(
         "block_number",
         "from_address",
@@ -80,10 +81,12 @@ def window_transfers(window: DataFrame) -> DataFrame:
 
 
 def window_count(window: DataFrame) -> DataFrame:
+    """One row: the number of window rows, 0 for an empty window."""
     return window.agg(F.count(F.lit(1)).alias("tx_count"))
 
 
 def largest_transfers(window: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k largest single window transfers, by day, sender and recipient."""
     rows = window.select(
         utc_day("block_timestamp").alias("day"), "from_address", "to_address", F.col("value").alias("_wei")
     )
@@ -139,6 +142,7 @@ def all_rankings(window: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def window_net_flow(window: DataFrame) -> DataFrame:
+    """Ether received, sent and net per address over the window."""
     return net_flow(window).select(
         "address",
         wei_to_eth("received").alias("received_eth"),
@@ -148,6 +152,7 @@ def window_net_flow(window: DataFrame) -> DataFrame:
 
 
 def window_peaks(window: DataFrame) -> DataFrame:
+    """Every window row carrying the window's largest value."""
     return rows_at_maximum(window, "value").select(
         utc_time("block_timestamp").alias("block_time"), wei_to_eth("value").alias("value_eth")
     )
@@ -168,6 +173,7 @@ def rolling_value_mean(window: DataFrame, n: int = ROLLING_ROWS) -> DataFrame:
 
 
 def daily_volume(window: DataFrame) -> DataFrame:
+    """Per UTC day of the window: its phase, transfers and exact ether."""
     return (
         window.groupBy(utc_day("block_timestamp").alias("day"))
         .agg(
@@ -181,6 +187,7 @@ def daily_volume(window: DataFrame) -> DataFrame:
 
 
 def phase_summary(window: DataFrame) -> DataFrame:
+    """Per phase: transfers, exact ether, distinct senders and distinct recipients."""
     return window.groupBy("phase").agg(
         F.count(F.lit(1)).alias("tx_count"),
         wei_to_eth(F.sum("value")).alias("total_eth"),
@@ -190,6 +197,7 @@ def phase_summary(window: DataFrame) -> DataFrame:
 
 
 def sender_phase_change(window: DataFrame) -> DataFrame:
+    """Per sender: ether sent before and after the event, and the change."""
     before = F.sum(F.when(F.col("phase") == "before", F.col("value")).otherwise(zero_wei()))
     after = F.sum(F.when(F.col("phase") == "after", F.col("value")).otherwise(zero_wei()))
     sums = window.groupBy(F.col("from_address").alias("address")).agg(
@@ -221,6 +229,7 @@ def write_value_series(rows: DataFrame, path: str) -> None:
 
 
 def read_value_series(spark: SparkSession, path: str) -> DataFrame:
+    """The (block_time, value_eth) series CSV back with its declared schema."""
     return read_csv(spark, path, SERIES_SCHEMA)
 
 
@@ -361,6 +370,7 @@ FROM w WHERE value = (SELECT MAX(value) FROM w)
 
 
 def rolling_value_mean_sql(n: int = ROLLING_ROWS) -> str:
+    """The trailing value mean stated in SQL, for a window of n rows."""
     return f"""
 SELECT row_index, block_time,
        CASE WHEN row_index >= {n} THEN CAST({eth_sql('wsum')} AS DOUBLE) / {n} END AS value_eth_mean

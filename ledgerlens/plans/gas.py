@@ -46,6 +46,7 @@ def transfers_to_ranked(transactions: DataFrame, ranked: DataFrame, bounded: boo
 
 
 def gas_series(transfers: DataFrame) -> DataFrame:
+    """The gas series: address, UTC time, the contract's total in ether, gas and gas price in ether."""
     return transfers.select(
         "address",
         utc_time("block_timestamp").alias("block_time"),
@@ -85,6 +86,7 @@ def gas_rolling_means(transfers: DataFrame, n: int = ROLLING_ROWS) -> DataFrame:
 
 
 def monthly_contract_gas(transfers: DataFrame) -> DataFrame:
+    """Per top contract and UTC month: transfers, mean gas and mean gas price from exact sums."""
     return (
         transfers.where(F.col("block_timestamp").isNotNull())
         .groupBy("address", utc_month_start("block_timestamp").alias("_month"))
@@ -100,6 +102,7 @@ def monthly_contract_gas(transfers: DataFrame) -> DataFrame:
 
 
 def standardized_gas(transfers: DataFrame) -> DataFrame:
+    """Z-scores of gas and gas price over all series rows."""
     z = zscore_columns(transfers, {"gas_z": "gas", "gas_price_z": "gas_price"})
     return transfers.select(
         "address", utc_time("block_timestamp").alias("block_time"), z["gas_z"].alias("gas_z"), z["gas_price_z"].alias("gas_price_z")
@@ -131,6 +134,7 @@ def top_contract_gas_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_gas_series(spark: SparkSession, path: str) -> DataFrame:
+    """The gas series CSV back with its declared schema."""
     return read_csv(spark, path, GAS_SERIES_SCHEMA)
 
 
@@ -169,6 +173,7 @@ FROM ({_SERIES}) ORDER BY block_time
 
 
 def gas_rolling_means_sql(n: int = ROLLING_ROWS) -> str:
+    """The trailing gas means stated in SQL, for a window of n rows."""
     return f"""
 SELECT row_index, block_time,
        CASE WHEN row_index >= {n} THEN CAST({eth_sql('s_total')} AS DOUBLE) / {n} END AS contract_total_eth_mean,

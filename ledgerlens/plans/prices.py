@@ -60,10 +60,12 @@ def predictions(prices: DataFrame, cutoff: str | dt.date = CUTOFF, features: lis
 
 
 def metrics(predicted: DataFrame) -> DataFrame:
+    """MAE, RMSE and R² over predicted rows."""
     return predicted.agg(*regression_metrics(F.col(LABEL), F.col("prediction")))
 
 
 def standardized(prices: DataFrame) -> DataFrame:
+    """The four price columns as population z-scores, one row per price row."""
     z = zscore_columns(prices, {f"{c[:-4]}_z": c for c in PRICE_COLUMNS})
     return prices.select("price_day", *[z[name].alias(name) for name in z])
 
@@ -82,6 +84,7 @@ def previous_day_examples(prices: DataFrame) -> DataFrame:
 
 
 def previous_day_predictions(prices: DataFrame, cutoff: str | dt.date = CUTOFF) -> DataFrame:
+    """Test-day predictions of the close from the previous day's four prices."""
     examples = previous_day_examples(prices)
     features = [f"prev_{c}" for c in PRICE_COLUMNS]
     day = _cutoff(cutoff)

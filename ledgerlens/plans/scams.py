@@ -103,6 +103,7 @@ def normalized_reports(registry: DataFrame) -> DataFrame:
 
 
 def category_popularity(reports: DataFrame) -> DataFrame:
+    """Reports per category."""
     return reports.groupBy("category").agg(F.count(F.lit(1)).alias("report_count"))
 
 
@@ -128,6 +129,7 @@ def scam_totals(transactions: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def most_lucrative(transactions: DataFrame, registry: DataFrame) -> DataFrame:
+    """The scam address with the largest exact total, with its directory fields."""
     winner = top_k(scam_totals(transactions, registry), "total_wei", 1, ["address"])
     fields = directory(registry).select("address", "category", "subcategory", "url", "status")
     return fields.join(bounded_broadcast(winner), "address").select(
@@ -136,6 +138,7 @@ def most_lucrative(transactions: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def category_received(transactions: DataFrame, registry: DataFrame) -> DataFrame:
+    """Wei, transfers and matched addresses per lower-cased category."""
     matched = transfers_to_scams(transactions, registry)
     return matched.groupBy(F.lower("category").alias("category")).agg(
         F.coalesce(F.sum("value_wei"), zero_wei()).cast("decimal(38,0)").alias("total_wei"),
@@ -166,6 +169,7 @@ def report_inflow(transactions: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def monthly_inflow(transactions: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per UTC month: transfers to registry addresses, their wei and distinct paying senders."""
     matched = transactions.where(F.col("block_timestamp").isNotNull()).join(
         _scam_addresses(registry).withColumnRenamed("address", "to_address"), "to_address", "left_semi"
     )

@@ -33,6 +33,7 @@ def keyed_tsv_lines(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def write_keyed_tsv(df: DataFrame, key: str, value: str, path: str, mode: str = "errorifexists") -> None:
+    """Write keyed TSV lines as text files at ``path``."""
     keyed_tsv_lines(df, key, value).write.mode(mode).text(path)
 
 

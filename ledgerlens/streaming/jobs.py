@@ -98,6 +98,7 @@ DAILY_SCHEMA = T.StructType([
 
 
 def start_monthly_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the running monthly transfer counts, upserted per month."""
     counts = (
         stream.where(F.col("block_timestamp").isNotNull())
         .groupBy(utc_month_start("block_timestamp").alias("month_start"))
@@ -107,11 +108,13 @@ def start_monthly_counts(stream: DataFrame, out: str, checkpoint: str, available
 
 
 def read_monthly_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The current monthly counts, by month."""
     current = keyed_table.read_current(spark, out, ["month_start"], MONTHLY_SCHEMA)
     return current.orderBy("month_start").select(month_label("month_start").alias("month"), "tx_count")
 
 
 def start_recipient_totals(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the running wei totals per recipient, upserted per address."""
     totals = stream.groupBy(F.col("to_address").alias("address")).agg(
         F.coalesce(F.sum("value"), zero_wei()).cast("decimal(38,0)").alias("total_wei")
     )
@@ -119,10 +122,12 @@ def start_recipient_totals(stream: DataFrame, out: str, checkpoint: str, availab
 
 
 def read_recipient_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The current wei totals per recipient."""
     return keyed_table.read_current(spark, out, ["address"], RECIPIENT_SCHEMA)
 
 
 def start_miner_totals(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the running block counts and bytes per miner, upserted per miner."""
     totals = stream.groupBy("miner").agg(
         F.count(F.lit(1)).alias("block_count"),
         F.coalesce(F.sum(F.col("size").cast("decimal(38,0)")), F.lit(0)).cast("bigint").alias("total_size"),
@@ -131,10 +136,12 @@ def start_miner_totals(stream: DataFrame, out: str, checkpoint: str, available_n
 
 
 def read_miner_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The current block counts and bytes per miner."""
     return keyed_table.read_current(spark, out, ["miner"], MINER_SCHEMA)
 
 
 def start_daily_activity(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the running transfers and wei per UTC day, upserted per day."""
     daily = (
         stream.where(F.col("block_timestamp").isNotNull())
         .groupBy(utc_day("block_timestamp").alias("day"))
@@ -147,6 +154,7 @@ def start_daily_activity(stream: DataFrame, out: str, checkpoint: str, available
 
 
 def read_daily_activity(spark: SparkSession, out: str) -> DataFrame:
+    """The current per-day figures, by day."""
     return keyed_table.read_current(spark, out, ["day"], DAILY_SCHEMA).orderBy("day")
 
 
@@ -239,6 +247,7 @@ def start_scam_alerts(
 
 
 def start_fork_capture(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, **window) -> StreamingQuery:
+    """Start capturing fork-window transfers into an append-only folder."""
     captured = fork_window(stream, **window).select(
         "block_number",
         "from_address",
@@ -311,11 +320,13 @@ def start_line_ingest(stream: DataFrame, out: str, checkpoint: str, available_no
 
 
 def read_ingested_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The typed good lines written so far."""
     good = spark.read.schema(GOOD_LINE_SCHEMA).option("basePath", f"{out}/good").parquet(f"{out}/good/epoch=*")
     return good.select(*GOOD_LINE_SCHEMA.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantined lines with their reasons."""
     schema = T.StructType([
         T.StructField("line_id", T.LongType()),
         T.StructField("line", T.StringType()),
