@@ -107,7 +107,11 @@ def models_frame(spark: SparkSession, models: dict, group: str, group_type: T.Da
     else:
         features = next(iter(fitted.values())).features
     schema = T.StructType(
-        [T.StructField(group, group_type), T.StructField("intercept", T.DoubleType()), T.StructField("train_rows", T.LongType())]
+        [
+            T.StructField(group, group_type),
+            T.StructField("intercept", T.DoubleType()),
+            T.StructField("train_rows", T.LongType()),
+        ]
         + [T.StructField(f"b_{f}", T.DoubleType()) for f in features]
     )
     data = [(g, m.intercept, m.rows, *m.coefficients) for g, m in fitted.items()]

@@ -127,7 +127,9 @@ def trailing_means(
     )
 
     # Expand groups to rows; big groups go out in chunks spread over tasks.
-    small = starts.where(F.col("_c") <= EXPAND_CHUNK).withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_c").cast("int"))))
+    small = starts.where(F.col("_c") <= EXPAND_CHUNK).withColumn(
+        "_j", F.explode(F.sequence(F.lit(1), F.col("_c").cast("int")))
+    )
     big = (
         starts.where(F.col("_c") > EXPAND_CHUNK)
         .withColumn("_k", F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / F.lit(EXPAND_CHUNK)).cast("int"))))

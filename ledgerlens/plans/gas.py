@@ -105,7 +105,10 @@ def standardized_gas(transfers: DataFrame) -> DataFrame:
     """Z-scores of gas and gas price over all series rows."""
     z = zscore_columns(transfers, {"gas_z": "gas", "gas_price_z": "gas_price"})
     return transfers.select(
-        "address", utc_time("block_timestamp").alias("block_time"), z["gas_z"].alias("gas_z"), z["gas_price_z"].alias("gas_price_z")
+        "address",
+        utc_time("block_timestamp").alias("block_time"),
+        z["gas_z"].alias("gas_z"),
+        z["gas_price_z"].alias("gas_price_z"),
     )
 
 
