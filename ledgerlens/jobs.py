@@ -1,7 +1,8 @@
 """Every job of the package by name, found from the job modules.
 
-A job is a public function of exactly ``(spark, tables_dir)`` defined in one
-of the job modules; the name is the function's name.
+A job is a public function of ``(spark, tables_dir)``, possibly followed by
+keyword parameters with defaults (an event date, a window width, N, a
+cutoff), defined in one of the job modules; the name is the function's name.
 """
 
 from __future__ import annotations
@@ -26,6 +27,14 @@ def all_jobs() -> dict[str, Job]:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "tables_dir"] and all(
+                p.default is not inspect.Parameter.empty for p in params[2:]
+            ):
                 found[name] = fn
     return dict(sorted(found.items()))
+
+
+def job_parameters(job: Job) -> dict[str, object]:
+    """A job's keyword parameters and their defaults."""
+    return {p.name: p.default for p in list(inspect.signature(job).parameters.values())[2:]}

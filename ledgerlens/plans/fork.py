@@ -219,8 +219,8 @@ SERIES_SCHEMA = T.StructType([
 ])
 
 
-def _window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fork_window(tables.transactions(spark, tables_dir))
+def _window(spark: SparkSession, tables_dir: str, event: str, weeks: int) -> DataFrame:
+    return fork_window(tables.transactions(spark, tables_dir), event, weeks)
 
 
 def write_value_series(rows: DataFrame, path: str) -> None:
@@ -233,81 +233,111 @@ def read_value_series(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SERIES_SCHEMA)
 
 
-def fork_window_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_window_transfers(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """Fork-window transfers in ether; the time series is also written as CSV."""
-    rows = materialize(spark, window_transfers(_window(spark, tables_dir)), "fork-window")
+    rows = materialize(spark, window_transfers(_window(spark, tables_dir, event, weeks)), "fork-window")
     write_value_series(rows, fresh_dir(spark, "fork-series"))
     return rows.orderBy("block_time", "block_number")
 
 
-def fork_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_window_count(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """Number of positive-value transfers in the fork window."""
-    return window_count(_window(spark, tables_dir))
+    return window_count(_window(spark, tables_dir, event, weeks))
 
 
-def fork_top_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_top_transfers(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """The ten largest single transfers of the fork window."""
-    return largest_transfers(_window(spark, tables_dir))
+    return largest_transfers(_window(spark, tables_dir, event, weeks))
 
 
-def fork_top_daily_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_top_daily_pairs(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """The ten (day, sender, recipient) groups that moved the most ether in the fork window."""
-    return largest_groups(_window(spark, tables_dir), ["day", "from_address", "to_address"])
+    return largest_groups(_window(spark, tables_dir, event, weeks), ["day", "from_address", "to_address"])
 
 
-def fork_top_daily_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_top_daily_senders(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """The ten (day, sender) groups that sent the most ether in the fork window."""
-    return largest_groups(_window(spark, tables_dir), ["day", "from_address"])
+    return largest_groups(_window(spark, tables_dir, event, weeks), ["day", "from_address"])
 
 
-def fork_top_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_top_senders(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """The ten senders of the most ether across the fork window."""
-    return largest_groups(_window(spark, tables_dir), ["from_address"])
+    return largest_groups(_window(spark, tables_dir, event, weeks), ["from_address"])
 
 
-def fork_top_daily_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_top_daily_recipients(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """The ten (day, recipient) groups that received the most ether in the fork window."""
-    return largest_groups(_window(spark, tables_dir), ["day", "to_address"])
+    return largest_groups(_window(spark, tables_dir, event, weeks), ["day", "to_address"])
 
 
-def fork_top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_top_recipients(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """The ten recipients of the most ether across the fork window."""
-    return largest_groups(_window(spark, tables_dir), ["to_address"])
+    return largest_groups(_window(spark, tables_dir, event, weeks), ["to_address"])
 
 
-def fork_rankings_single_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_rankings_single_scan(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """All five fork-window rankings from one scan of the transfers."""
-    return all_rankings(_window(spark, tables_dir))
+    return all_rankings(_window(spark, tables_dir, event, weeks))
 
 
-def fork_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_net_flow(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """Ether received, sent and net per address over the fork window."""
-    return window_net_flow(_window(spark, tables_dir))
+    return window_net_flow(_window(spark, tables_dir, event, weeks))
 
 
-def fork_peak_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_peak_transfers(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """Every fork-window transfer carrying the window's largest value, copies kept."""
-    return window_peaks(_window(spark, tables_dir))
+    return window_peaks(_window(spark, tables_dir, event, weeks))
 
 
-def fork_rolling_value_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_rolling_value_mean(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS, n: int = ROLLING_ROWS
+) -> DataFrame:
     """Trailing mean of ether over the last 50,000 fork-window transfers, ordered by time then value."""
-    return rolling_value_mean(_window(spark, tables_dir))
+    return rolling_value_mean(_window(spark, tables_dir, event, weeks), n)
 
 
-def fork_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_daily_volume(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """Per UTC day of the fork window: its phase, transfers and exact ether moved."""
-    return daily_volume(_window(spark, tables_dir))
+    return daily_volume(_window(spark, tables_dir, event, weeks))
 
 
-def fork_phase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_phase_summary(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """Transfers, ether, distinct senders and distinct recipients before and after the fork."""
-    return phase_summary(_window(spark, tables_dir))
+    return phase_summary(_window(spark, tables_dir, event, weeks))
 
 
-def fork_sender_phase_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fork_sender_phase_change(
+    spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS
+) -> DataFrame:
     """Per sender: ether sent before and after the fork, and the change."""
-    return sender_phase_change(_window(spark, tables_dir))
+    return sender_phase_change(_window(spark, tables_dir, event, weeks))
 
 
 # ---- the same results in SQL ------------------------------------------------

@@ -141,9 +141,9 @@ def read_gas_series(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, GAS_SERIES_SCHEMA)
 
 
-def top_contract_gas_rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_contract_gas_rolling_mean(spark: SparkSession, tables_dir: str, n: int = ROLLING_ROWS) -> DataFrame:
     """Trailing means over the last 50,000 rows of the top-contract gas series."""
-    return gas_rolling_means(_transfers(spark, tables_dir))
+    return gas_rolling_means(_transfers(spark, tables_dir), n)
 
 
 def top_contract_monthly_gas(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,16 +176,16 @@ PREDICTION_SCHEMA = T.StructType([
 ])
 
 
-def price_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_model_predictions(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Test-day predictions, written by day as CSV and read back."""
     path = fresh_dir(spark, "price-predictions")
-    write_csv(predictions(tables.daily_prices(spark, tables_dir)).orderBy("price_day").coalesce(1), path)
+    write_csv(predictions(tables.daily_prices(spark, tables_dir), cutoff).orderBy("price_day").coalesce(1), path)
     return read_csv(spark, path, PREDICTION_SCHEMA).orderBy("price_day")
 
 
-def price_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_model_metrics(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """MAE, RMSE and R² of the same-day close model on the days from the cutoff on."""
-    return metrics(predictions(tables.daily_prices(spark, tables_dir)))
+    return metrics(predictions(tables.daily_prices(spark, tables_dir), cutoff))
 
 
 def standardized_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,9 +193,9 @@ def standardized_price_features(spark: SparkSession, tables_dir: str) -> DataFra
     return standardized(tables.daily_prices(spark, tables_dir))
 
 
-def price_model_previous_day_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_model_previous_day_features(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """A genuine forecast: each day's close from the previous day's four prices, on the test days."""
-    return previous_day_predictions(tables.daily_prices(spark, tables_dir)).orderBy("price_day")
+    return previous_day_predictions(tables.daily_prices(spark, tables_dir), cutoff).orderBy("price_day")
 
 
 def price_model_monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -293,9 +293,9 @@ def scam_monthly_inflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_inflow(tables.transactions(spark, tables_dir), tables.scam_registry(spark, tables_dir))
 
 
-def scam_proceeds_hop_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scam_proceeds_hop_trace(spark: SparkSession, tables_dir: str, hops: int = HOPS) -> DataFrame:
     """Addresses reached from scam addresses within three positive-value hops, with what each received."""
-    return proceeds_hops(tables.transactions(spark, tables_dir), tables.scam_registry(spark, tables_dir))
+    return proceeds_hops(tables.transactions(spark, tables_dir), tables.scam_registry(spark, tables_dir), hops)
 
 
 # ---- the same results in SQL ------------------------------------------------
