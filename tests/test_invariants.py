@@ -57,3 +57,13 @@ def test_repeated_listings_do_not_change_the_distinct_ranking(spark, odd):
     assert _rows(rankings.top_contracts(tx, doubled)) == _rows(rankings.top_contracts(tx, contracts))
     once = contracts.dropDuplicates(["address"])
     assert _rows(rankings.top_contracts_repeating_listings(tx, once)) == _rows(rankings.top_contracts(tx, once))
+
+
+def test_fork_jobs_read_a_day_partitioned_table_the_same(spark, sf001, tmp_path):
+    from ledgerlens.plans import exports
+
+    folder = str(tmp_path / "by_day")
+    exports.write_day_partitioned(tables.transactions(spark, sf001), f"{folder}/transactions.parquet")
+    assert "day" in tables.transactions(spark, folder).columns
+    for job in (fork.fork_window_count, fork.fork_top_senders, fork.fork_phase_summary):
+        assert _rows(job(spark, folder)) == _rows(job(spark, sf001))
