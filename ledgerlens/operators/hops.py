@@ -5,21 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import DEFAULT_BROADCAST_ROWS
+from ledgerlens.operators.joins import DEFAULT_BROADCAST_BYTES, estimated_bytes
 from ledgerlens.session import write_and_read
 
+# Parts that the transfers of one sender are dealt to when the frontier is joined by shuffle.
+SENDER_PARTS = 32
 
-# Frontier rows shipped to every task; a larger frontier is joined by shuffle.
-FRONTIER_BROADCAST_ROWS = DEFAULT_BROADCAST_ROWS
 
+def _leaving(pairs: DataFrame, frontier: DataFrame, max_bytes: int) -> DataFrame:
+    """The pairs whose source is in the frontier: a map-side filter, or a join that splits busy senders."""
+    sources = frontier.select(F.col("address").alias("src"))
+    if estimated_bytes(frontier) <= max_bytes:
+        return pairs.join(F.broadcast(sources), "src", "left_semi")
+    part = F.pmod(F.xxhash64("dst"), F.lit(SENDER_PARTS)).alias("part")
+    sources = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SENDER_PARTS - 1))).cast("long"))
+    return pairs.select("*", part).join(sources, ["src", "part"], "left_semi")
 
-def hop_trace(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
+
+def hop_trace(edges: DataFrame, seeds: DataFrame, max_hops: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Addresses reached from ``seeds`` within ``max_hops`` hops, with what they received.
 
     ``edges`` has columns src, dst, amount.  Each hop reads the edges once and
-    keeps those leaving the frontier: with the frontier broadcast (when its
-    counted size is within bounds) that is a map-side filter, so only
-    matching edges are shuffled, summed per newly reached address (partial
+    keeps those leaving the frontier.  A frontier of up to ``max_bytes`` is
+    broadcast, so only matching edges are shuffled; for a larger one the edges
+    are first summed per pair and written once, and each sender's pairs are
+    dealt to several tasks.  Matching edges are summed per newly reached address (partial
     aggregation first) and stripped of addresses reached earlier.  No table
     of all address pairs is ever built.  Every hop is written to the shared
     folder, so a lost executor recomputes one hop, not the chain; an empty
@@ -39,15 +49,15 @@ def hop_trace(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFrame:
     )
     frontier = reached.select("address")
     levels = [reached]
+    summed = False
     for hop in range(1, max_hops + 1):
-        size = frontier.limit(FRONTIER_BROADCAST_ROWS + 1).count()
-        if size == 0:
+        if frontier.isEmpty():
             break
-        sources = frontier.withColumnRenamed("address", "src")
-        if size <= FRONTIER_BROADCAST_ROWS:
-            sources = F.broadcast(sources)
+        if not summed and estimated_bytes(frontier) > max_bytes:
+            pairs = write_and_read(spark, pairs.groupBy("src", "dst").agg(F.sum("amount").alias("amount")), "hop-pairs")
+            summed = True
         step = (
-            pairs.join(sources, "src")
+            _leaving(pairs, frontier, max_bytes)
             .groupBy(F.col("dst").alias("address"))
             .agg(F.sum("amount").cast("decimal(38,0)").alias("received"))
         )

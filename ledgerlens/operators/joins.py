@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-# Rows a dimension may hold and still be shipped to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Estimated bytes that a side may hold and still be shipped to every executor.
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is proven to hold at most ``max_rows`` rows.
+def _width(name: str, kind: DataType) -> Column:
+    """Estimated bytes of a value: text by its length, nested values by their printed length, others 8."""
+    column = F.col(f"`{name}`")
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(column), F.lit(0)) + 16
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        return F.coalesce(F.length(column.cast("string")), F.lit(0)) + 16
+    return F.lit(8)
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
-    input; beyond the bound the plain DataFrame is returned and Spark plans a
-    shuffle join, with adaptive execution free to switch at run time.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Rows of ``df`` times their estimated width, in one distributed aggregation."""
+    widths = [_width(f.name, f.dataType) for f in df.schema.fields]
+    return df.select(sum(widths, F.lit(8)).cast("long").alias("width")).agg(F.sum("width")).first()[0] or 0
 
 
-def bounded_broadcast(df: DataFrame) -> DataFrame:
-    """Broadcast a side whose size is bounded by construction, such as a top-k result."""
-    return F.broadcast(df)
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only when the side is found to hold at most ``max_bytes``.
+
+    The check reads ``df`` once, so give it a table that has been written or is
+    cheap to compute.  Beyond the bound the plain DataFrame is returned and Spark
+    plans a shuffle join, in which adaptive execution splits skewed keys.
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

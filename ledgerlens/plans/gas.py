@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions import month_label, utc_month_start, utc_time, wei_to_eth
-from ledgerlens.operators.joins import bounded_broadcast, broadcast_if_small
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.rolling import trailing_means
 from ledgerlens.operators.scaling import zscore_columns
 from ledgerlens.plans.common import materialize
@@ -38,7 +38,7 @@ def transfers_to_ranked(transactions: DataFrame, ranked: DataFrame, bounded: boo
     same plan) is broadcast as is; any other is broadcast only after its size
     is checked, and joined by shuffle beyond the bound.
     """
-    ranked = bounded_broadcast(ranked) if bounded else broadcast_if_small(ranked)
+    ranked = F.broadcast(ranked) if bounded else broadcast_if_small(ranked)
     top = ranked.select(F.col("address").alias("to_address"), F.col("total_wei").alias("contract_total_wei"))
     return transactions.join(top, "to_address").select(
         F.col("to_address").alias("address"), "block_timestamp", "contract_total_wei", "gas", "gas_price"

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions import month_label, utc_month_start, zero_wei
 from ledgerlens.operators.hops import hop_trace
-from ledgerlens.operators.joins import bounded_broadcast, broadcast_if_small
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.plans.common import materialize
 from ledgerlens.plans.sqltext import MONTH
@@ -30,7 +30,6 @@ from ledgerlens.sources import tables
 from ledgerlens.sources.text import read_csv, write_csv
 
 DIRECTORY_FIELDS = ["report_id", "category", "subcategory", "url", "status"]
-REGISTRY_ROWS_BOUND = 5_000_000
 HOPS = 3
 
 REGISTRY_DOCUMENT = T.StructType([
@@ -108,12 +107,12 @@ def category_popularity(reports: DataFrame) -> DataFrame:
 
 
 def _scam_addresses(registry: DataFrame) -> DataFrame:
-    return broadcast_if_small(registry.select("address").where(F.col("address").isNotNull()).distinct(), REGISTRY_ROWS_BOUND)
+    return broadcast_if_small(registry.select("address").where(F.col("address").isNotNull()).distinct())
 
 
 def transfers_to_scams(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     """Every transfer to a directory address, with that address's category."""
-    d = broadcast_if_small(directory(registry).select(F.col("address").alias("to_address"), "category"), REGISTRY_ROWS_BOUND)
+    d = broadcast_if_small(directory(registry).select(F.col("address").alias("to_address"), "category"))
     return transactions.join(d, "to_address").select(
         "block_number", "from_address", "to_address", F.col("value").alias("value_wei"), "block_timestamp", "category"
     )
@@ -132,7 +131,7 @@ def most_lucrative(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     """The scam address with the largest exact total, with its directory fields."""
     winner = top_k(scam_totals(transactions, registry), "total_wei", 1, ["address"])
     fields = directory(registry).select("address", "category", "subcategory", "url", "status")
-    return fields.join(bounded_broadcast(winner), "address").select(
+    return fields.join(F.broadcast(winner), "address").select(
         "address", "total_wei", "category", "subcategory", "url", "status"
     )
 
@@ -155,7 +154,7 @@ def report_inflow(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     report.  A NULL report id forms its own row.
     """
     d = broadcast_if_small(
-        directory(registry).select(F.col("address").alias("to_address"), "report_id"), REGISTRY_ROWS_BOUND
+        directory(registry).select(F.col("address").alias("to_address"), "report_id")
     )
     return (
         transactions.join(d, "to_address")

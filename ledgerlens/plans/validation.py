@@ -10,8 +10,6 @@ from ledgerlens.schemas import TRANSACTIONS
 from ledgerlens.session import write_and_read
 from ledgerlens.sources import tables
 
-CANDIDATE_HASHES_BOUND = 5_000_000
-
 
 def block_count_mismatches(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     """Blocks whose declared transfer count differs from the transfer rows carrying their number.
@@ -44,7 +42,7 @@ def repeated_rows(transactions: DataFrame) -> DataFrame:
         "repeated-hashes",
     )
     candidates = transactions.withColumn("_h", row_hash).join(
-        broadcast_if_small(repeated_hashes, CANDIDATE_HASHES_BOUND), "_h", "left_semi"
+        broadcast_if_small(repeated_hashes), "_h", "left_semi"
     )
     return (
         candidates.groupBy(*cols)

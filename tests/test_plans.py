@@ -85,8 +85,8 @@ def test_broadcast_only_within_the_checked_bound(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        hinted = _plan(big.join(broadcast_if_small(small, 10), "k"))
-        refused = _plan(big.join(broadcast_if_small(small, 9), "k"))
+        hinted = _plan(big.join(broadcast_if_small(small, 160), "k"))
+        refused = _plan(big.join(broadcast_if_small(small, 159), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in hinted

@@ -169,3 +169,16 @@ def test_registry_documents_order_by_file_then_position(spark, tmp_path):
     registry = scams.read_registry_document(spark, str(folder))
     assert [tuple(r) for r in scams.normalized_reports(registry).collect()] == [("1", "hacking", "offline")]
     assert [(r.address, r.category) for r in scams.directory(registry).collect()] == [("0xd", "Hacking")]
+
+
+def test_hop_trace_gives_the_same_by_broadcast_and_by_shuffle(spark):
+    """One sender makes a third of all transfers; repeated transfers count each time."""
+    from ledgerlens.operators.hops import hop_trace
+
+    edges = [("hub", f"a{i % 40}", 1) for i in range(300)] + [(f"a{i % 40}", f"b{i % 90}", 2) for i in range(600)]
+    edges = spark.createDataFrame(edges + [("x", "hub", 5), (None, "y", 1), ("hub", None, 1)], "src string, dst string, amount bigint")
+    seeds = spark.createDataFrame([("x",)], "address string")
+    near = {tuple(r) for r in hop_trace(edges, seeds, 3).collect()}
+    far = {tuple(r) for r in hop_trace(edges, seeds, 3, max_bytes=0).collect()}
+    assert near == far
+    assert ("hub", 1, 5) in near and ("a0", 2, 8) in near and sum(r[2] for r in near if r[1] == 3) == 1200
