@@ -216,7 +216,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["text_hash"], batch["text_size"], pa.array(merged, pa.list_(pa.int32()))], ["text_hash", "text_size", "spans"])
 
 
-def with_repeated_spans(docs: DataFrame, spec: Units, crowded: int = 20_000, parts: int = 8, index_bytes: int = 4_000_000) -> DataFrame:
+def with_repeated_spans(docs: DataFrame, spec: Units, crowded: int = 20_000, parts: int = 8, index_bytes: int = 1_000_000) -> DataFrame:
     """``docs`` with a column ``spans``: starts and ends, in turn, of the covered stretches of each text, in units.
 
     A stretch is a union of windows of ``spec.window`` units that start anywhere
