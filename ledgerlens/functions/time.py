@@ -27,9 +27,9 @@ def utc_time(epoch: Column | str) -> Column:
 
 
 def utc_day(epoch: Column | str) -> Column:
-    """UTC calendar date of epoch seconds."""
-    days = F.floor(_col(epoch) / F.lit(SECONDS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    """UTC calendar date of epoch seconds; NULL outside the years 1 to 9999, as for times given in microseconds."""
+    days = F.floor(_col(epoch) / F.lit(SECONDS_PER_DAY))
+    return F.date_from_unix_date(F.when(days.between(-719162, 2932896), days).cast("int"))
 
 
 def utc_month_start(epoch: Column | str) -> Column:

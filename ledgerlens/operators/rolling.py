@@ -7,18 +7,18 @@ to one task and costs rows x N.  Prefix sums spread the work instead:
    aggregation, so even a huge run of copies costs one row per task).
 2. Group rows are range-partitioned on the order key.  Their keys are
    distinct, so the ranges balance however skewed the time axis is.
-3. Within each range, a window accumulates counts and exact sums.  The
-   result is written to the shared folder once, which fixes the range each
-   group fell in and cuts the lineage; the last row of each range gives its
-   totals, and those (one row per range) give each range's offset.
-4. Each group expands back to its rows with global index ``i`` and prefix
-   sums ``P(i)``; a group with very many copies is first cut into chunks that
-   are spread over tasks.  An equi-join on ``i - N`` fetches ``P(i - N)``, and
-   the window sum is ``P(i) - P(i - N)``, with ``P(0) = 0``.
-
-Sums are exact decimals, so subtracting prefix sums loses nothing.  A NULL
-value also voids every window holding it (a prefix count of values is
-carried), as in pandas' ``rolling(N).mean()``.
+3. Within each range, a window counts the rows so far.  The result is written
+   to the shared folder once, which fixes the range each group fell in and cuts
+   the lineage; the counts of whole ranges (one row per range) then give every
+   row its global index.
+4. Groups expand back to rows; one with very many copies is first cut into
+   chunks that are spread over tasks.  The indexed rows are dealt to blocks of
+   consecutive rows, each led by a copy of the N rows before it.  Within a block
+   the window sum at row ``i`` is the running sum there less the one N rows back.
+
+No sum ever spans more than one block and the N rows before it, and sums are exact
+decimals, so the subtraction loses nothing.  A NULL value voids every window
+holding it, as in pandas' ``rolling(N).mean()``.
 """
 
 from __future__ import annotations
@@ -34,25 +34,15 @@ from ledgerlens.session import write_and_read
 EXPAND_CHUNK = 100_000
 
 
-def ranged_running_sums(groups: DataFrame, order: Sequence[Column], names: Sequence[str], parts: int) -> DataFrame:
-    """Group rows range-partitioned on the order key, with running counts and sums within each range.
+def ranged_running_counts(groups: DataFrame, order: Sequence[Column], parts: int) -> DataFrame:
+    """Group rows range-partitioned on the order key, with the number of rows so far in their range.
 
     The only shuffles are the range partitioning and a hash exchange on the
     range id; no step gathers the series into one partition.
     """
     local = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    weighted = {name: F.col(f"_v_{name}") * F.col("_c") for name in names}
-    present = {name: F.when(F.col(f"_v_{name}").isNotNull(), F.col("_c")).otherwise(F.lit(0)) for name in names}
-    return (
-        groups.repartitionByRange(parts, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .select(
-            "*",
-            F.sum("_c").over(local).alias("_le"),
-            *[F.sum(weighted[name]).over(local).alias(f"_ls_{name}") for name in names],
-            *[F.sum(present[name]).over(local).alias(f"_lc_{name}") for name in names],
-        )
-    )
+    ranged = groups.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id())
+    return ranged.withColumn("_le", F.sum("_c").over(local))
 
 
 def trailing_means(
@@ -64,12 +54,14 @@ def trailing_means(
     finish: Mapping[str, Callable[[Column], Column]] | None = None,
     keep: Sequence[str] = (),
     partitions: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Row index, kept columns and a trailing mean per entry of ``sums``.
 
     Rows are ordered by ``order_by``, then by the averaged values; rows equal
     on all of these are interchangeable.  ``sums`` maps an output name to an
-    exact DECIMAL expression, so prefix sums neither overflow nor round.
+    exact DECIMAL expression.  Sums must fit it over ``block_rows`` + ``n`` rows
+    (default: 100,000 or four times ``n``, whichever is more).
     ``finish`` maps an output name to a function from the exact window sum to
     the mean; the default divides the sum, as a double, by N.  ``keep``
     columns are carried to the output and must not split identical rows.
@@ -89,42 +81,13 @@ def trailing_means(
     rows = df.select(*[F.col(c) for c in keys], *[sums[name].alias(f"_v_{name}") for name in names])
     groups = rows.groupBy(*keys, *vals).agg(F.count(F.lit(1)).alias("_c"))
 
-    weighted = {name: F.col(f"_v_{name}") * F.col("_c") for name in names}
-    present = {name: F.when(F.col(f"_v_{name}").isNotNull(), F.col("_c")).otherwise(F.lit(0)) for name in names}
-    # Written once: the range ids and running sums stay fixed for every later use.
-    cumulated = write_and_read(spark, ranged_running_sums(groups, order, names, parts), "rolling-ranges")
-    last = F.max_by(
-        F.struct("_le", *[f"_ls_{name}" for name in names], *[f"_lc_{name}" for name in names]), "_le"
-    )
-    per_range = cumulated.groupBy("_range").agg(last.alias("_t")).select(
-        "_range",
-        F.col("_t._le").alias("_rn"),
-        *[F.col(f"_t._ls_{name}").alias(f"_rs_{name}") for name in names],
-        *[F.col(f"_t._lc_{name}").alias(f"_rc_{name}") for name in names],
-    )
+    # Written once: the range ids stay fixed for every later use.
+    counted = write_and_read(spark, ranged_running_counts(groups, order, parts), "rolling-ranges")
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(  # one row per range: as many rows as shuffle partitions
-        per_range.select(
-            "_range",
-            F.coalesce(F.sum("_rn").over(before), F.lit(0)).alias("_on"),
-            *[F.sum(f"_rs_{name}").over(before).alias(f"_os_{name}") for name in names],
-            *[F.coalesce(F.sum(f"_rc_{name}").over(before), F.lit(0)).alias(f"_oc_{name}") for name in names],
-        )
-    )
-    # Start of each group: index, prefix sum and prefix count just before its first copy.
-    zero = F.lit(0)
-    starts = cumulated.join(offsets, "_range").select(
-        *[F.col(c) for c in keys],
-        *vals,
-        "_c",
-        (F.col("_on") + F.col("_le") - F.col("_c")).alias("_s"),
-        *[
-            (F.coalesce(F.col(f"_os_{name}"), zero) + F.coalesce(F.col(f"_ls_{name}"), zero)
-             - F.coalesce(weighted[name], zero)).alias(f"_sp_{name}")
-            for name in names
-        ],
-        *[(F.col(f"_oc_{name}") + F.col(f"_lc_{name}") - present[name]).alias(f"_sc_{name}") for name in names],
-    )
+    sizes = counted.groupBy("_range").agg(F.max("_le").alias("_rn"))
+    # One row per range: as many rows as shuffle partitions.
+    offsets = F.broadcast(sizes.select("_range", F.coalesce(F.sum("_rn").over(before), F.lit(0)).alias("_on")))
+    starts = counted.join(offsets, "_range").withColumn("_s", F.col("_on") + F.col("_le") - F.col("_c"))
 
     # Expand groups to rows; big groups go out in chunks spread over tasks.
     small = starts.where(F.col("_c") <= EXPAND_CHUNK).withColumn(
@@ -146,32 +109,23 @@ def trailing_means(
         .drop("_k")
     )
     expanded = small.unionByName(big)
-    prefix = expanded.select(
-        (F.col("_s") + F.col("_j")).alias("row_index"),
-        *[F.col(c) for c in keep],
-        *[
-            (F.col(f"_sp_{name}") + F.coalesce(F.col(f"_v_{name}"), zero) * F.col("_j")).alias(f"_p_{name}")
-            for name in names
-        ],
-        *[
-            (F.col(f"_sc_{name}") + F.when(F.col(f"_v_{name}").isNotNull(), F.col("_j")).otherwise(zero)).alias(f"_n_{name}")
-            for name in names
-        ],
-    )
-
-    lagged = prefix.select(
-        (F.col("row_index") + F.lit(n)).alias("row_index"),
-        *[F.col(f"_p_{name}").alias(f"_lp_{name}") for name in names],
-        *[F.col(f"_n_{name}").alias(f"_ln_{name}") for name in names],
+    rows = expanded.select((F.col("_s") + F.col("_j")).alias("row_index"), *[F.col(c) for c in keep], *vals)
+    size = max(block_rows or max(4 * n, 100_000), n)
+    own = F.floor((F.col("row_index") - 1) / F.lit(size))
+    leads_next = F.col("row_index") > (own + 1) * size - n
+    blocks = F.explode(F.when(leads_next, F.array(own, own + 1)).otherwise(F.array(own))).alias("_block")
+    dealt = rows.select("*", blocks)
+
+    series = Window.partitionBy("_block").orderBy("row_index")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = dealt.select(
+        "*",
+        *[F.coalesce(F.sum(f"_v_{name}").over(so_far), F.lit(0)).alias(f"_p_{name}") for name in names],
+        *[F.count(f"_v_{name}").over(so_far).alias(f"_n_{name}") for name in names],
     )
-    joined = prefix.join(lagged, "row_index", "left")
-    out = [F.col("row_index")] + [F.col(c) for c in keep]
+    out = [F.col("row_index"), *[F.col(c) for c in keep]]
     for name in names:
-        at_start = F.col("row_index") == F.lit(n)
-        lag_sum = F.when(at_start, zero).otherwise(F.col(f"_lp_{name}"))
-        lag_cnt = F.when(at_start, zero).otherwise(F.col(f"_ln_{name}"))
-        window_sum = F.col(f"_p_{name}") - lag_sum
-        full = (F.col("row_index") >= F.lit(n)) & ((F.col(f"_n_{name}") - lag_cnt) == F.lit(n))
+        inside = lambda column: F.col(column) - F.coalesce(F.lag(column, n).over(series), F.lit(0))
         to_mean = finish.get(name, lambda s: s.cast("double") / F.lit(float(n)))
-        out.append(F.when(full, to_mean(window_sum)).alias(name))
-    return joined.select(*out)
+        out.append(F.when(inside(f"_n_{name}") == n, to_mean(inside(f"_p_{name}"))).alias(name))
+    return running.select("_block", *out).where(F.col("_block") == own).drop("_block")

@@ -10,6 +10,8 @@ from ledgerlens.functions import utc_day
 from ledgerlens.operators.ranking import top_k
 from ledgerlens.plans.activity import monthly_counts
 from ledgerlens.plans.fork import (
+    FORK_EVENT,
+    FORK_WEEKS,
     ForkBounds,
     fork_window,
     read_value_series,
@@ -19,7 +21,7 @@ from ledgerlens.plans.fork import (
 from ledgerlens.plans.rankings import recipient_totals
 from ledgerlens.plans.sqltext import TIME, eth_sql
 from ledgerlens.schemas import TRANSACTIONS
-from ledgerlens.session import fresh_dir
+from ledgerlens.session import fresh_dir, save_as, saved_path
 from ledgerlens.sources import tables
 from ledgerlens.sources.text import read_keyed_tsv, route_mixed_line, write_keyed_tsv
 
@@ -55,7 +57,7 @@ def monthly_counts_round_trip(spark: SparkSession, counts: DataFrame, path: str)
 
 
 def write_day_partitioned(transactions: DataFrame, path: str, task_rows: int = PARTITION_TASK_ROWS) -> None:
-    """Rewrite transfers as Parquet partitioned by UTC day, replacing what is at ``path``.
+    """Rewrite transfers as Parquet partitioned by UTC day in a new folder.
 
     Rows are range-partitioned on (day, time, sender) before the write: each
     task writes a contiguous run of days, so a day gets few files, and a busy
@@ -66,7 +68,7 @@ def write_day_partitioned(transactions: DataFrame, path: str, task_rows: int = P
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (
         with_day.repartitionByRange(n, "day", "block_timestamp", "from_address")
-        .write.mode("overwrite")
+        .write
         .option("maxRecordsPerFile", task_rows)
         .partitionBy("day")
         .parquet(path)
@@ -106,11 +108,20 @@ def monthly_series_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataF
     return monthly_counts_round_trip(spark, counts, fresh_dir(spark, "monthly-series"))
 
 
-def transactions_day_partitioned_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transfers rewritten as a table partitioned by UTC day, read back from that table."""
-    path = fresh_dir(spark, "transactions-by-day")
-    write_day_partitioned(tables.transactions(spark, tables_dir), path)
-    return read_day_partitioned(spark, path)
+def transactions_day_partitioned_rewrite(spark: SparkSession, tables_dir: str, output: str = "") -> DataFrame:
+    """Transfers rewritten as a table partitioned by UTC day, read back from that table.
+
+    With ``output``, the table is saved under that name, in place of what a run before has saved.
+    """
+    output = output or fresh_dir(spark, "transactions-by-day")
+    save_as(tables.transactions(spark, tables_dir), output, write_day_partitioned)
+    return read_day_partitioned(spark, saved_path(spark, output))
+
+
+def fork_window_day_partitioned(spark: SparkSession, tables_dir: str, event: str = FORK_EVENT, weeks: int = FORK_WEEKS) -> DataFrame:
+    """The fork-window transfers, in time order, from the day-partitioned copy of the transfers: only the window's days are read."""
+    by_day = transactions_day_partitioned_rewrite(spark, tables_dir)
+    return window_transfers(fork_window(by_day, event, weeks)).orderBy("block_time")
 
 
 # ---- the same results in SQL ------------------------------------------------

@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions import month_label, utc_month_start, zero_wei
 from ledgerlens.operators.ranking import top_k, top_k_per_group
-from ledgerlens.session import fresh_dir
+from ledgerlens.session import fresh_dir, write_and_read
 from ledgerlens.sources import tables
-from ledgerlens.sources.text import read_keyed_tsv, write_keyed_tsv
+from ledgerlens.sources.text import write_keyed_tsv
 
 TOP_K = 10
 
@@ -138,18 +137,17 @@ def monthly_block_stats(blocks: DataFrame) -> DataFrame:
 
 # ---- jobs -------------------------------------------------------------------
 
-def _write_ranked(spark: SparkSession, ranked: DataFrame, key: str, value: str, value_type: T.DataType, label: str) -> DataFrame:
-    """Write ranked rows as quoted-key TSV, and return them read back in rank order."""
-    path = fresh_dir(spark, label)
-    write_keyed_tsv(ranked.coalesce(1), key, value, path)
-    back = read_keyed_tsv(spark, path, key, value, value_type)
-    return back.orderBy(F.col(value).desc_nulls_last(), F.col(key).asc_nulls_last())
+def _write_ranked(spark: SparkSession, ranked: DataFrame, key: str, value: str, label: str) -> DataFrame:
+    """Write ranked rows as quoted-key TSV, and return them in rank order."""
+    ranked = write_and_read(spark, ranked.coalesce(1), label)
+    write_keyed_tsv(ranked, key, value, fresh_dir(spark, f"{label}-text"))
+    return ranked.orderBy(F.col(value).desc_nulls_last(), F.col(key).asc_nulls_last())
 
 
 def top_contracts_by_received_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten listed contracts by wei received, written as quoted-key TSV."""
     ranked = top_contracts(tables.transactions(spark, tables_dir), tables.contracts(spark, tables_dir))
-    return _write_ranked(spark, ranked, "address", "total_wei", T.DecimalType(38, 0), "top-contracts")
+    return _write_ranked(spark, ranked, "address", "total_wei", "top-contracts")
 
 
 def top_contracts_with_repeated_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,10 +157,9 @@ def top_contracts_with_repeated_listings(spark: SparkSession, tables_dir: str) -
 
 def recipient_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wei received per recipient, written as quoted-key TSV for later jobs."""
-    totals = recipient_totals(tables.transactions(spark, tables_dir))
-    path = fresh_dir(spark, "recipient-totals")
-    write_keyed_tsv(totals, "address", "total_wei", path)
-    return read_keyed_tsv(spark, path, "address", "total_wei", T.DecimalType(38, 0))
+    totals = write_and_read(spark, recipient_totals(tables.transactions(spark, tables_dir)), "recipient-totals")
+    write_keyed_tsv(totals, "address", "total_wei", fresh_dir(spark, "recipient-totals-text"))
+    return totals
 
 
 def sender_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +170,7 @@ def sender_value_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_miners_by_block_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten miners by bytes mined, written as quoted-key TSV."""
     ranked = top_miners(tables.blocks(spark, tables_dir))
-    return _write_ranked(spark, ranked, "miner", "total_size", T.LongType(), "top-miners")
+    return _write_ranked(spark, ranked, "miner", "total_size", "top-miners")
 
 
 def top_contracts_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:

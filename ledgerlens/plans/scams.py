@@ -136,6 +136,14 @@ def most_lucrative(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def ranked_scams(transactions: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registry addresses that received transfers, by wei received, with the fields of their last entry."""
+    known = directory(registry)
+    received = transactions.join(broadcast_if_small(known.select(F.col("address").alias("to_address"))), "to_address", "left_semi")
+    totals = received.groupBy(F.col("to_address").alias("address")).agg(F.sum("value").cast("decimal(38,0)").alias("total_wei"))
+    return totals.join(known, "address").select("address", "total_wei", *DIRECTORY_FIELDS).orderBy(F.desc("total_wei"))
+
+
 def category_received(transactions: DataFrame, registry: DataFrame) -> DataFrame:
     """Wei, transfers and matched addresses per lower-cased category."""
     matched = transfers_to_scams(transactions, registry)

@@ -8,7 +8,9 @@ read it from the session and never fall back to a machine-local folder.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +47,20 @@ def write_and_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def save_as(df: DataFrame, path: str, write: Callable[[DataFrame, str], None] | None = None) -> None:
+    """Save ``df`` under a name of the caller's: a folder that keeps every version and says which is the newest.
+
+    Readers see the old version until the new one is complete, and a failed
+    write changes nothing.  Old versions stay until someone removes them.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    (write or (lambda rows, to: rows.write.parquet(to)))(df, f"{path}/data/{version}")
+    df.sparkSession.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{path}/versions")
+
+
+def saved_path(spark: SparkSession, path: str) -> str:
+    """The folder that holds the newest version of what was saved under a name."""
+    newest = spark.read.schema("version string").parquet(f"{path}/versions").selectExpr("max(version)").first()[0]
+    return f"{path}/data/{newest}"

@@ -8,6 +8,8 @@ with a declared schema instead of a schema-inference pass over the data.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,15 @@ def read_export_lines(spark: SparkSession, path: str, root: str | None = None) -
     ``file_name`` is the file's path relative to ``root`` (default: ``path``),
     so a folder holding ``transactions/``, ``contracts/`` and ``blocks/`` keeps
     the prefixes the raw-line jobs route on.  ``line_id`` is unique; a
-    trailing carriage return stays part of the line, as in the export.
+    trailing carriage return stays part of the line, as in the export.  A file
+    outside ``root`` is an error, never a line without a name.
     """
-    base = (root or path).rstrip("/")
+    base = unquote(urlsplit((root or path).replace("%", "%25").replace("?", "%3F").replace("#", "%23")).path).rstrip("/") + "/"
     lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
-    name = F.regexp_replace(F.input_file_name(), r"^.*?" + _escape(base.split(":", 1)[-1]) + "/", "")
+    full = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))  # Spark gives the path as an encoded URI
+    at = F.locate(base, full)
+    outside = F.raise_error(F.concat(F.lit(f"not below {base}: "), full))
+    name = F.when(at > 0, F.substring(full, at + len(base), F.length(full))).otherwise(outside)
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),
         name.alias("file_name"),
@@ -32,10 +38,6 @@ def read_export_lines(spark: SparkSession, path: str, root: str | None = None) -
     )
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
-
-
 def read_export_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A headed CSV export of one ledger table, parsed with its declared schema.
 

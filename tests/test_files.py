@@ -101,3 +101,35 @@ def test_keyed_tsv_reader_fails_on_a_malformed_line(spark, tmp_path):
     (folder / "part-0.txt").write_text('"0xa"\t12\nno tab here\n')
     with pytest.raises(Exception, match="not a keyed TSV line"):
         read_keyed_tsv(spark, str(folder), "address", "total_wei", T.DecimalType(38, 0)).collect()
+
+
+def test_lines_keep_their_file_name_in_a_folder_with_odd_characters(spark, tmp_path):
+    from ledgerlens.sources.files import read_export_lines
+
+    folder = tmp_path / "100% of +it"
+    (folder / "transactions").mkdir(parents=True)
+    (folder / "transactions" / "a b.csv").write_text("1,2\n3\n")
+    names = [r.file_name for r in read_export_lines(spark, str(folder)).collect()]
+    assert names == ["transactions/a b.csv"] * 2
+    with pytest.raises(Exception, match="not below"):
+        read_export_lines(spark, str(folder), root=str(tmp_path / "elsewhere")).collect()
+
+
+def test_a_new_version_replaces_the_saved_one(spark, tmp_path):
+    from ledgerlens.session import save_as, saved_path
+
+    name = str(tmp_path / "report")
+    for n in (5, 0, 3):
+        save_as(spark.range(n), name)
+        assert spark.read.schema("id long").parquet(saved_path(spark, name)).count() == n
+
+
+def test_times_beyond_the_calendar_give_no_month(spark):
+    from ledgerlens.functions import utc_month
+    from ledgerlens.functions.parsing import is_int_field
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame([(1551398400,), (1551398400000000,), (9 * 10**18,), (None,)], "t bigint")
+    assert [r[0] for r in rows.select(utc_month("t")).collect()] == ["2019-03", None, None, None]
+    rows = spark.createDataFrame([("123",), ("123\n",), ("123\r",)], "v string")
+    assert [r[0] for r in rows.select(is_int_field(F.col("v"), "bigint")).collect()] == [True, False, True]

@@ -96,10 +96,10 @@ def test_broadcast_only_within_the_checked_bound(spark):
 def test_trailing_means_never_gather_the_series_in_one_partition(spark, sf001):
     from pyspark.sql import functions as F
 
-    from ledgerlens.operators.rolling import ranged_running_sums
+    from ledgerlens.operators.rolling import ranged_running_counts
 
     window = fork.fork_window(tables.transactions(spark, sf001))
     groups = window.groupBy("block_timestamp", F.col("value").alias("_v_m")).agg(F.count(F.lit(1)).alias("_c"))
-    plan = _plan(ranged_running_sums(groups, [F.col("block_timestamp").asc(), F.col("_v_m").asc()], ["m"], 8))
+    plan = _plan(ranged_running_counts(groups, [F.col("block_timestamp").asc(), F.col("_v_m").asc()], 8))
     assert "rangepartitioning" in plan.lower()
     assert "SinglePartition" not in plan

@@ -82,3 +82,10 @@ def test_long_runs_of_identical_rows_expand_in_chunks(spark, monkeypatch):
     expected = pd.Series(values, dtype="float64").rolling(6).mean().tolist()
     assert [g is None for g in got] == [np.isnan(e) for e in expected]
     assert [g for g in got if g is not None] == pytest.approx([e for e in expected if not np.isnan(e)], rel=1e-12)
+
+
+def test_sums_span_one_block_only(spark):
+    """Twelve values of 10^37 sum to more than a DECIMAL(38,0) holds; windows of two do not."""
+    df = spark.range(12).select("id", F.lit("1" + "0" * 37).cast("decimal(38,0)").alias("v"))
+    out = trailing_means(df, order_by=["id"], sums={"m": F.col("v")}, n=2, block_rows=4)
+    assert [r.m for r in out.orderBy("row_index").collect()] == [None] + [1e37] * 11
