@@ -60,7 +60,7 @@ def _tokenize(vocabulary: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(vocabulary)
-        ids_of = Memo(lambda word: np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<i4").tobytes(), 300_000)
+        ids_of = Memo(lambda word: np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<i4").tobytes())
         vectors = np.random.default_rng(11).standard_normal((tokenizer.get_vocab_size() + 1, DIMENSIONS))
         for batch in slices(batches):
             texts = [b"".join(map(ids_of.__getitem__, (t or b"").split())) + END.to_bytes(4, "little") for t in utf8(batch["text"])]
@@ -87,7 +87,7 @@ def _run_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             out = []
             for doc, ids, at in zip(batch["doc_id"].to_pylist(), batch["ids"], batch["position"].to_pylist()):
                 ids = ids.values.to_numpy()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StructType
 
-from ledgerlens.llm.tables import codes_of, documents, word_codes
+from ledgerlens.llm.tables import codes_of, documents
 from ledgerlens.session import write_and_read
 
 SYMBOLS = "#*$%&|<>"
@@ -49,13 +49,13 @@ def rules() -> dict[str, tuple[Column, Column]]:
     }
 
 
-def _features(text: str, memo) -> tuple[int, ...]:
+def _features(text: str) -> tuple[int, ...]:
     words = text.encode().split()
     n = len(words)
     lines = [line for line in text.split("\n") if line.strip(WHITE_SPACE)]
     repeated = 0
     if n > 3:
-        c = codes_of(words, memo)
+        c = codes_of(words)
         triples = (c[:-2] * np.uint64(3) + c[1:-1]) * np.uint64(0x9E3779B97F4A7C15) + c[2:]
         ordered = np.sort(triples)
         if len(twice := ordered[1:][ordered[1:] == ordered[:-1]]):
@@ -74,12 +74,10 @@ def features(text: Column) -> Column:
     schema = StructType()
     for name in FEATURES:
         schema.add(name, "long")
-    held: dict = {}
 
     @pandas_udf(schema)
     def compute(texts: pd.Series) -> pd.DataFrame:
-        memo = held.setdefault("memo", word_codes())
-        return pd.DataFrame([_features(t or "", memo) for t in texts], columns=FEATURES, dtype="int64")
+        return pd.DataFrame([_features(t or "") for t in texts], columns=FEATURES, dtype="int64")
 
     return compute(text)
 
@@ -104,7 +102,7 @@ def fit_votes(votes: np.ndarray, count: np.ndarray, steps: int = 200, trust: flo
             seen = np.einsum("i,ijk->jk", weight, one_hot) + prior * expected
             odds += sign * np.einsum("ijk,jk->i", one_hot, np.log(seen / seen.sum(axis=1, keepdims=True)))
         before, good = good, 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        if np.abs(good - before).max() < 1e-6:
+        if np.abs(good - before).max(initial=0) < 1e-6:
             break
     return good
 

@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import codes_of, slices, utf8, word_codes
+from ledgerlens.llm.tables import codes_of, slices, utf8
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.session import write_and_read
 
@@ -62,8 +62,7 @@ class Units:
 
     def reader(self) -> Callable[[bytes], np.ndarray]:
         if self.kind == "words":
-            memo = word_codes()
-            return lambda text: codes_of(text.split(), memo)
+            return lambda text: codes_of(text.split())
         return lambda text: np.frombuffer(text, np.uint8)
 
 

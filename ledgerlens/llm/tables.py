@@ -28,7 +28,7 @@ def word_count(text: Column) -> Column:
 class Memo(dict):
     """A dict that computes missing values and starts afresh once it holds ``size`` of them, which bounds its memory."""
 
-    def __init__(self, compute, size: int = 500_000):
+    def __init__(self, compute, size: int = 150_000):
         super().__init__()
         self.compute, self.size = compute, size
 
@@ -39,13 +39,9 @@ class Memo(dict):
         return value
 
 
-def word_codes() -> Memo:
-    """64-bit codes of words given as bytes."""
-    return Memo(xxhash.xxh3_64_intdigest)
-
-
-def codes_of(words: list[bytes], memo: Memo) -> np.ndarray:
-    return np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
+def codes_of(words: list[bytes]) -> np.ndarray:
+    """64-bit codes of words."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 2_000_000) -> Iterator[pa.RecordBatch]:

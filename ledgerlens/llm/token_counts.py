@@ -111,7 +111,7 @@ def merged_lengths(words: list[bytes], table: MergeTable, find=None) -> np.ndarr
     return counts
 
 
-def token_counter(table: MergeTable, memory: int = 500_000):
+def token_counter(table: MergeTable, memory: int = 200_000):
     """A function from a list of texts to their token counts; it remembers up to ``memory`` stretches of text.
 
     No pre-token reaches over a single space between other characters than white

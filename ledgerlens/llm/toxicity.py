@@ -25,7 +25,7 @@ WINDOW, STRIDE = 40, 30  # words
 HIDDEN, WIDTH = 8, 12
 WORDS, TRIGRAMS = 1 << 16, 1 << 12  # rows of the hashed vector tables
 TRAINING_DOCUMENTS = 2400
-MEMORY = 300_000  # words whose vectors a task remembers
+MEMORY = 150_000  # words whose vectors a task remembers
 RARE = 4  # training documents that a word must be in to get a vector of its own
 
 
