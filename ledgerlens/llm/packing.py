@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,13 @@ def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
+@lru_cache(maxsize=1)
+def _word_ids(vocabulary: str) -> tuple[Memo, int]:
+    """Token ids of words, as bytes, and the vocabulary's size; kept for all tasks of a worker process."""
+    tokenizer = Tokenizer.from_str(vocabulary)
+    return Memo(lambda word: np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<i4").tobytes()), tokenizer.get_vocab_size()
+
+
 def _tokenize(vocabulary: str):
     """Token ids, with an end token, and curve key of each text.
 
@@ -59,10 +67,9 @@ def _tokenize(vocabulary: str):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        ids_of = Memo(lambda word: np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<i4").tobytes())
-        vectors = np.random.default_rng(11).standard_normal((tokenizer.get_vocab_size() + 1, DIMENSIONS))
-        for batch in slices(batches):
+        ids_of, size = _word_ids(vocabulary)
+        vectors = np.random.default_rng(11).standard_normal((size + 1, DIMENSIONS))
+        for batch in slices(batches, size=500_000):
             texts = [b"".join(map(ids_of.__getitem__, (t or b"").split())) + END.to_bytes(4, "little") for t in utf8(batch["text"])]
             ids = np.frombuffer(b"".join(texts), "<i4")
             ends = np.cumsum([len(t) // 4 for t in texts])

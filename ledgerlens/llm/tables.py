@@ -54,6 +54,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             upto = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, upto - at)
             at = upto
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(column: pa.Array) -> list[bytes | None]:

@@ -26,7 +26,7 @@ from ledgerlens.llm.tables import documents
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class MergeTable:
     """Merges as sorted pair keys with their ranks and results, byte symbols, and special strings."""
 
@@ -35,6 +35,7 @@ class MergeTable:
     results: np.ndarray
     of_byte: np.ndarray
     special: tuple[str, ...]
+    path: str
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -56,7 +57,7 @@ def read_merges(path: str) -> MergeTable:
     for char, byte in _printable_bytes().items():
         of_byte[byte] = ids[char]
     order = np.argsort(pairs)
-    return MergeTable(pairs[order], order, results[order], of_byte, tuple(x["content"] for x in content["added_tokens"]))
+    return MergeTable(pairs[order], order, results[order], of_byte, tuple(x["content"] for x in content["added_tokens"]), path)
 
 
 def _merge_finder(table: MergeTable, bits: int = 20):
@@ -161,6 +162,17 @@ def token_counter(table: MergeTable, memory: int = 200_000):
     return count
 
 
+# The counter of the vocabulary last used, kept for all tasks of a worker process.
+_COUNTERS: dict = {}
+
+
+def _counter_of(table: MergeTable):
+    if table.path not in _COUNTERS:
+        _COUNTERS.clear()
+        _COUNTERS[table.path] = token_counter(table)
+    return _COUNTERS[table.path]
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 512) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens), replacing columns so named.
 
@@ -170,14 +182,10 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 512) -> DataFram
     no tokens.  Rows with NULL ids and repeated rows are kept as they are.
     """
     table = read_merges(vocabulary)
-    held: dict = {}
-
     @pandas_udf(StructType().add("n_bytes", "long").add("n_tokens", "long"))
     def counts(texts: pd.Series) -> pd.DataFrame:
-        if "count" not in held:
-            held["count"] = token_counter(table)
         texts = ["" if t is None else t for t in texts]
-        return pd.DataFrame({"n_bytes": [len(t.encode()) for t in texts], "n_tokens": held["count"](texts)})
+        return pd.DataFrame({"n_bytes": [len(t.encode()) for t in texts], "n_tokens": _counter_of(table)(texts)})
 
     kept = [c for c in docs.columns if c not in ("n_bytes", "n_tokens", "over_limit")]
     counted = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), counts("text").alias("counts"))
