@@ -9,6 +9,7 @@ tokens that is cut every ``length`` tokens, so only its end can need padding.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -52,6 +53,19 @@ def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
+_STOPS = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
+
+
+def _words(text: bytes | None) -> list[bytes]:
+    """Words to tokenize one by one.
+
+    The vocabulary ignores case and parts letters from a stop, so both are settled
+    here, which leaves fewer different words.  Special strings keep their case.
+    """
+    text = text or b""
+    return (text if b"<|" in text else _STOPS.sub(rb" \1", text.lower())).split()
+
+
 @lru_cache(maxsize=1)
 def _word_ids(vocabulary: str) -> tuple[Memo, int]:
     """Token ids of words, as bytes, and the vocabulary's size; kept for all tasks of a worker process."""
@@ -70,7 +84,7 @@ def _tokenize(vocabulary: str):
         ids_of, size = _word_ids(vocabulary)
         vectors = np.random.default_rng(11).standard_normal((size + 1, DIMENSIONS))
         for batch in slices(batches, size=500_000):
-            texts = [b"".join(map(ids_of.__getitem__, (t or b"").split())) + END.to_bytes(4, "little") for t in utf8(batch["text"])]
+            texts = [b"".join(map(ids_of.__getitem__, _words(t))) + END.to_bytes(4, "little") for t in utf8(batch["text"])]
             ids = np.frombuffer(b"".join(texts), "<i4")
             ends = np.cumsum([len(t) // 4 for t in texts])
             starts = np.concatenate([[0], ends[:-1]])
