@@ -18,7 +18,7 @@ def _leaving(pairs: DataFrame, frontier: DataFrame, max_bytes: int) -> DataFrame
     if estimated_bytes(frontier) <= max_bytes:
         return pairs.join(F.broadcast(sources), "src", "left_semi")
     part = F.pmod(F.xxhash64("dst"), F.lit(SENDER_PARTS)).alias("part")
-    sources = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SENDER_PARTS - 1))).cast("long"))
+    sources = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SENDER_PARTS - 1))))
     return pairs.select("*", part).join(sources, ["src", "part"], "left_semi")
 
 
