@@ -25,20 +25,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-class Memo(dict):
-    """A dict that computes missing values and starts afresh once it holds ``size`` of them, which bounds its memory."""
-
-    def __init__(self, compute, size: int = 150_000):
-        super().__init__()
-        self.compute, self.size = compute, size
-
-    def __missing__(self, key):
-        if len(self) >= self.size:
-            self.clear()
-        value = self[key] = self.compute(key)
-        return value
-
-
 def codes_of(words: list[bytes]) -> np.ndarray:
     """64-bit codes of words."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
