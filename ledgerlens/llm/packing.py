@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.tables import documents, slices
+from ledgerlens.llm.tables import documents, in_small_batches, slices
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.session import write_and_read
 
@@ -113,7 +113,7 @@ def _tokenize(vocabulary: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary)
         vectors = np.random.default_rng(11).standard_normal((DIMENSIONS, encode.size))
-        for batch in slices(batches, size=24_000_000):  # each different word of a slice is encoded once
+        for batch in slices(batches, size=8_000_000):  # each different word of a slice is encoded once
             text = batch["text"].fill_null("")
             if not pc.any(pc.match_substring(text, "<|")).as_py():  # special strings keep their case
                 text = pc.ascii_lower(text)
@@ -172,6 +172,7 @@ def _cut(length: int):
     return run
 
 
+@in_small_batches
 def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048) -> DataFrame:
     """Pieces of the documents (doc_id, text) with their place in sequences of ``length`` tokens.
 

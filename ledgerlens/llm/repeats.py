@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import codes_of, slices, utf8
+from ledgerlens.llm.tables import codes_of, in_small_batches, slices, utf8
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.session import write_and_read
 
@@ -215,6 +215,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["text_hash"], batch["text_size"], pa.array(merged, pa.list_(pa.int32()))], ["text_hash", "text_size", "spans"])
 
 
+@in_small_batches
 def with_repeated_spans(docs: DataFrame, spec: Units, crowded: int = 20_000, parts: int = 8, index_bytes: int = 1_000_000) -> DataFrame:
     """``docs`` with a column ``spans``: starts and ends, in turn, of the covered stretches of each text, in units.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,26 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def in_small_batches(operator: Callable[..., DataFrame], rows: int = 2000) -> Callable[..., DataFrame]:
+    """Let Spark hand at most ``rows`` rows at a time to Python in the jobs that ``operator(docs, ...)`` runs.
+
+    Spark and Python each hold a whole batch per task, and texts are much wider
+    than the rows that Spark's default is made for.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        conf, key = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+        before = conf.get(key)
+        conf.set(key, str(min(int(before), rows) if int(before) > 0 else rows))
+        try:
+            return operator(docs, *args, **kwargs)
+        finally:
+            conf.set(key, before)
+
+    return run
+
+
 def codes_of(words: list[bytes]) -> np.ndarray:
     """64-bit codes of words."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
