@@ -177,18 +177,22 @@ def start_top_contracts(
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select("address", "total_wei")
-        keyed_table.write_changes(changed, epoch_id, totals_path)
-        keyed_table.maybe_snapshot(spark, totals_path, ["address"], RECIPIENT_SCHEMA, epoch_id)
-        previous = _latest_top(spark, top_path, before=epoch_id)
-        any_negative = batch.where(F.col("_min_value") < 0).limit(1).count() > 0
-        if previous is None or any_negative:
-            pool = keyed_table.read_current(spark, totals_path, ["address"], RECIPIENT_SCHEMA)
-        else:
-            pool = previous.join(changed.select("address"), "address", "left_anti").unionByName(changed)
-        top_k(pool, "total_wei", k, ["address"]).coalesce(1).write.mode("overwrite").parquet(
-            f"{top_path}/epoch={epoch_id}"
-        )
+        batch.persist()  # else each action below runs the stateful stage again
+        try:
+            changed = batch.select("address", "total_wei")
+            keyed_table.write_changes(changed, epoch_id, totals_path)
+            keyed_table.maybe_snapshot(spark, totals_path, ["address"], RECIPIENT_SCHEMA, epoch_id)
+            previous = _latest_top(spark, top_path, before=epoch_id)
+            any_negative = batch.where(F.col("_min_value") < 0).limit(1).count() > 0
+            if previous is None or any_negative:
+                pool = keyed_table.read_current(spark, totals_path, ["address"], RECIPIENT_SCHEMA)
+            else:
+                pool = previous.join(changed.select("address"), "address", "left_anti").unionByName(changed)
+            top_k(pool, "total_wei", k, ["address"]).coalesce(1).write.mode("overwrite").parquet(
+                f"{top_path}/epoch={epoch_id}"
+            )
+        finally:
+            batch.unpersist()
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
