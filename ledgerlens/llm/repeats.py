@@ -11,10 +11,12 @@ suffixes out so that only those that can repeat are indexed, losing none:
    same anchor form one *piece* of text.
 2. Pieces whose anchor occurs once in the corpus hold no repeat.  Pieces that
    are equal as a whole repeat in every window.  Neither kind needs an index.
-3. The rest, one copy of each different piece, is partitioned by the suffix
-   prefix that starts at the anchor.  A prefix shared by too many pieces is
-   lengthened, which splits the group: windows starting ``t`` units before the
-   anchor share ``window - t`` units behind it.
+3. The rest, one copy of each different piece, is partitioned by anchor.  The
+   pieces of an anchor that too many share are cut into parts of fewer windows,
+   each filed under all the text that its windows have in common, before and
+   behind the anchor.  Parts go through step 2 again, and are cut further while
+   too many share a text; a part of one window is filed under that whole window,
+   so what shares it is equal and the cutting ends.
 4. Each partition indexes its pieces with the operator's own index and reports
    the windows that it finds twice.
 
@@ -26,11 +28,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import codes_of, in_small_batches, slices, utf8
@@ -40,6 +43,7 @@ from ledgerlens.session import write_and_read
 _BASE = 0xD6E8FEB86659FD93
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)
 _PLACES = "text_hash long, text_size int, key long, piece long, start int, windows int, lead int"
+_PARTS = f"{_PLACES}, copies long"
 
 
 @dataclass(frozen=True)
@@ -118,21 +122,39 @@ def _find_pieces(spec: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
-def _read_pieces(spec: Units, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Fetch the content of the wanted pieces; those of crowded anchors are split by longer prefixes."""
+def _split_pieces(spec: Units, step: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut the wanted pieces into parts of at most ``step`` windows, keyed by the text that all windows of a part share."""
 
-    def split(units, p):
-        if not p["crowded"]:
-            yield p["key"], p["start"], p["windows"]
-            return
+    def parts(view, p):
         anchor = p["start"] + p["lead"]
-        step = -(-(spec.window - spec.gram + 1) // parts)
         first, last = p["lead"] - p["windows"] + 1, p["lead"]  # distances of the anchor from the piece's windows
         for near in range(first // step * step, last + 1, step):
-            low, high = max(first, near), min(last, near + step - 1)
-            prefix = units[anchor : anchor + spec.window - (near + step - 1)] if near + step - 1 <= spec.window - spec.gram else units[anchor : anchor + spec.gram]
-            key = xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=near + 1)
-            yield key - 2**64 if key >= 2**63 else key, anchor - high, high - low + 1
+            far = min(near + step - 1, spec.window - spec.gram)
+            low, high = max(first, near), min(last, far)
+            start, windows = anchor - high, high - low + 1
+            key = xxhash.xxh3_64_intdigest(view[anchor - near : anchor + spec.window - far], seed=near + 1)
+            piece = xxhash.xxh3_64_intdigest(view[start : start + windows + spec.window - 1])
+            yield key, piece, start, windows, high, p["copies"]
+
+    def run(batches):
+        read = spec.reader()
+        for batch in slices(batches):
+            rows = []
+            for h, size, text, wanted in zip(batch["text_hash"].to_pylist(), batch["text_size"].to_pylist(), utf8(batch["text"]), batch["wanted"].to_pylist()):
+                view = memoryview(read(text))
+                rows += [(h, size, *part) for p in wanted for part in parts(view, p)]
+            if rows:
+                h, size, key, piece, *rest = zip(*rows)
+                signed = [np.array(x, np.uint64).view(np.int64) for x in (key, piece)]
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64()]
+                names = [x.split()[0] for x in _PARTS.split(", ")]
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip((h, size, *signed, *rest), kinds)], names)
+
+    return run
+
+
+def _read_pieces(spec: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Fetch the content of the wanted pieces."""
 
     def run(batches):
         read, seen = spec.reader(), set()
@@ -144,8 +166,7 @@ def _read_pieces(spec: Units, parts: int) -> Callable[[Iterator[pa.RecordBatch]]
                 seen.add((h, size))
                 units = read(text)
                 for p in wanted:
-                    for key, start, windows in split(units, p):
-                        rows.append((key, h, size, start, p["copies"], units[start : start + windows + spec.window - 1].tobytes()))
+                    rows.append((p["key"], h, size, p["start"], p["copies"], units[p["start"] : p["start"] + p["windows"] + spec.window - 1].tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()))], ["key", "text_hash", "text_size", "start", "copies", "units"])
 
@@ -221,8 +242,9 @@ def with_repeated_spans(docs: DataFrame, spec: Units, crowded: int = 20_000, par
 
     A stretch is a union of windows of ``spec.window`` units that start anywhere
     else as well, in the same text or another; NULL where a text has none.
-    ``crowded`` is the number of different pieces above which an anchor's group
-    is split in up to ``parts`` parts.  ``docs`` needs a column ``text``; a column
+    ``crowded`` is the number of different pieces above which a group is split, by
+    cutting each of its pieces in up to ``parts`` parts (2 at least); no larger group
+    is indexed.  ``docs`` needs a column ``text``; a column
     ``spans`` of its own is replaced.
     """
     spark = docs.sparkSession
@@ -233,20 +255,30 @@ def with_repeated_spans(docs: DataFrame, spec: Units, crowded: int = 20_000, par
     keys = write_and_read(spark, places.groupBy("key").count().filter("count > 1").select("key"), "repeat-keys")
     shared = write_and_read(spark, places.join(broadcast_if_small(keys), "key").groupBy(*places.columns).agg(F.count("*").alias("copies")), "repeat-shared")
 
+    def by_text(pieces: DataFrame) -> DataFrame:
+        wanted = pieces.groupBy("text_hash", "text_size").agg(F.collect_list(F.struct("key", "start", "windows", "lead", "copies")).alias("wanted"))
+        return texts.join(broadcast_if_small(write_and_read(spark, wanted, "repeat-wanted")), ["text_hash", "text_size"])
+
     place = F.struct("text_hash", "text_size", "start", "windows", "lead")
-    pieces = shared.groupBy("key", "piece").agg(F.sum("copies").alias("copies"), F.min(place).alias("at"))
-    pieces = write_and_read(spark, pieces.withColumn("different", F.count("*").over(Window.partitionBy("key"))), "repeat-distinct")
-    equal = pieces.filter("copies > 1").select("key", "piece")
-    whole = shared.join(broadcast_if_small(equal), ["key", "piece"]).select("text_hash", "text_size", F.col("start").alias("first"), (F.col("start") + F.col("windows") + spec.window - 1).alias("last"))
-
-    wanted = pieces.filter("different > 1").select("at.*", "key", "copies", (F.col("different") > crowded).alias("crowded"))
-    wanted = wanted.groupBy("text_hash", "text_size").agg(F.collect_list(F.struct("key", "start", "windows", "lead", "copies", "crowded")).alias("wanted"))
-    wanted = write_and_read(spark, wanted, "repeat-wanted")
-    read = texts.join(broadcast_if_small(wanted), ["text_hash", "text_size"])
-    read = read.mapInArrow(_read_pieces(spec, parts), "key long, text_hash long, text_size int, start int, copies long, units binary")
+    whole, indexed, step = [], [], spec.window - spec.gram + 1
+    while True:
+        pieces = write_and_read(spark, shared.groupBy("key", "piece").agg(F.sum("copies").alias("copies"), F.min(place).alias("at")), "repeat-distinct")
+        equal = pieces.filter("copies > 1").select("key", "piece")
+        whole.append(shared.join(broadcast_if_small(equal), ["key", "piece"]).select("text_hash", "text_size", F.col("start").alias("first"), (F.col("start") + F.col("windows") + spec.window - 1).alias("last")))
+        groups = write_and_read(spark, pieces.groupBy("key").agg(F.count("*").alias("different")).filter("different > 1"), "repeat-groups")
+        members = pieces.select("at.*", "key", "copies")
+        indexed.append(members.join(broadcast_if_small(groups.filter(F.col("different") <= crowded)), "key"))
+        large = groups.filter(F.col("different") > crowded)
+        if large.isEmpty():
+            break
+        step = -(-step // max(parts, 2))
+        split = by_text(members.join(broadcast_if_small(large), "key")).mapInArrow(_split_pieces(spec, step), _PARTS)
+        shared = write_and_read(spark, split, "repeat-parts")
+
+    read = by_text(reduce(DataFrame.union, indexed)).mapInArrow(_read_pieces(spec), "key long, text_hash long, text_size int, start int, copies long, units binary")
     read = read.repartition("key").sortWithinPartitions("key", "text_hash", "text_size", "start")
     partly = read.mapInArrow(_index_pieces(spec, index_bytes), "text_hash long, text_size int, first int, last int")
 
-    spans = whole.union(partly).groupBy("text_hash", "text_size").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    spans = reduce(DataFrame.union, whole).union(partly).groupBy("text_hash", "text_size").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     spans = write_and_read(spark, spans.mapInArrow(_merge, "text_hash long, text_size int, spans array<int>"), "repeat-spans")
     return named.join(broadcast_if_small(spans), ["text_hash", "text_size"], "left").select("row.*", "spans")

@@ -58,6 +58,28 @@ def test_splitting_crowded_prefixes_changes_nothing(spark, texts, spec):
     assert sorted(map(str, whole)) == sorted(map(str, split))
 
 
+@pytest.mark.parametrize("common", [9, 40], ids=["line", "passage"])
+@pytest.mark.parametrize("kind,gram,index", [("words", 4, deep_nodes(12)), ("bytes", 8, equal_neighbours(12))], ids=["words", "bytes"])
+def test_no_index_holds_a_common_text_of_all_documents(spark, kind, gram, index, common):
+    """Made-up documents with one line or passage in common, amid text that differs."""
+    draw = random.Random(6)
+    letters = [chr(i) for i in range(0x21, 0x7F)]
+    text = lambda n: draw.choices(letters, k=n)
+    middle = text(common)
+    units = [text(30) + middle + text(30) for _ in range(400)]
+    rows = [(" " if kind == "words" else "").join(u) for u in units]
+
+    def small_index(units, starts):
+        if len(starts) > 200:
+            raise MemoryError(f"{len(starts)} windows at once")
+        return index(units, starts)
+
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in with_repeated_spans(df, Units(kind, 12, gram, small_index), crowded=10, index_bytes=100).collect()}
+    edges = [np.flatnonzero(np.diff([0, *mask, 0])).tolist() for mask in covered(units, 12)]
+    assert got == {i: e or None for i, e in enumerate(edges)}
+
+
 def test_an_empty_table_stays_empty(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(df).count() == 0 and remove_repeated_bytes(df).count() == 0
