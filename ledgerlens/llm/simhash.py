@@ -116,6 +116,19 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
     return found.select(F.col("node").alias("fingerprint"), "root").union(found.select(F.col("root").alias("fingerprint"), "root").distinct())
 
 
+def _rooted_groups(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """The near-duplicate groups with their ``root``, a fingerprint that names each group also where ids are missing."""
+    spark = docs.sparkSession
+    rows = write_and_read(spark, docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    distinct = write_and_read(spark, rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprints-distinct")
+    linked = link_fingerprints(distinct.select("fingerprint"), distance)
+    known = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    known = write_and_read(spark, known, "fingerprints-known")
+    component = known.groupBy("root").agg(F.min("least").alias("component_id"))
+    groups = known.join(component, "root").select("fingerprint", "component_id", "root")
+    return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of each row of ``docs`` (columns doc_id, text).
 
@@ -125,26 +138,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, d
     doc_id take part, and their component is NULL only if no other id is in it;
     repeated rows stay repeated.
     """
-    spark = docs.sparkSession
-    rows = write_and_read(spark, docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
-    distinct = write_and_read(spark, rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprints-distinct")
-    linked = link_fingerprints(distinct.select("fingerprint"), distance)
-    known = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    known = write_and_read(spark, known, "fingerprints-known")
-    component = known.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = known.join(component, "root").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _rooted_groups(docs, shingle_words, distance).drop("root")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents that lead their near-duplicate group: those with its smallest doc_id, once each.
+    """One document of each near-duplicate group: that with its smallest doc_id.
 
-    Of a group without any id, and of rows that repeat an id, one row stays.
+    Of a group without any id, and of rows of a group that repeat its smallest id,
+    one row stays.  Groups stay apart even if they share an id or have none.
     """
-    groups = near_duplicate_groups(docs, shingle_words, distance)
-    chosen = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("chosen"), "fingerprint").distinct()
-    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen"]) & (fingerprints(docs["text"], shingle_words) == chosen["fingerprint"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    groups = _rooted_groups(docs, shingle_words, distance)
+    chosen = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("chosen"), "fingerprint", "root").distinct()
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").alias("id"), fingerprints(F.col("text"), shingle_words).alias("print"))
+    kept = rows.join(chosen, F.col("id").eqNullSafe(F.col("chosen")) & (F.col("print") == F.col("fingerprint")))
+    return kept.select("row", "root").dropDuplicates(["root"]).select("row.*")
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,13 @@ def test_rows_without_ids(spark):
     assert near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_each_group_keeps_a_document_whatever_its_id(spark):
+    """Made-up texts: three without an id and two with the same id, all different, and a copy of one."""
+    texts = ["red green blue", "one two three four", "north south east west", "spring summer autumn", "iron copper tin zinc"]
+    df = spark.createDataFrame([*zip([None, None, None, 7, 7], texts), (None, texts[0]), (9, texts[3])], "doc_id long, text string")
+    assert sorted(r.text for r in one_of_each_group(df).collect()) == sorted(texts)
+
+
 @pytest.mark.parametrize("n,k,options", [(300, 4, {"pivots": 5, "rows_each": 8}), (3, 5, {})])
 def test_search_is_exact(spark, n, k, options):
     draw = random.Random(1)
