@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -104,6 +106,20 @@ def test_licenses_in_any_spelling(spark):
     assert got == {1: ("ISC", []), 2: (None, ["MIT"]), 3: (None, []), None: (None, []), 5: (None, [])}
 
 
+def test_licenses_as_published(spark):
+    """Licence texts with titles, copyright lines of made-up holders and the usual line breaks."""
+    known = known_licenses(spark)
+    texts = {r.license: r.text for r in known.collect() if len(r.text) > 500}
+    rows = []
+    for name, text in texts.items():
+        rows += [(name, text), (name, re.sub(r"(?i)(?<=[a-z,]) +(?=copyright (?!\(c\)|[\[<\d]))", "\n", text))]
+    for name, title in (("MIT", "The MIT License (MIT)"), ("ISC", "ISC License"), ("BSD-3-Clause", "BSD 3-Clause License")):
+        body = "\n".join(textwrap.fill(p, 72) for p in texts[name].splitlines())
+        rows += [(name, f"{title}\n\n{line}\n\n{body}") for line in ("Copyright (c) 2020 Some Body", "© 2020 Some Body", "(c) 2020 Some Body", "Copyright Some Body\nAll rights reserved.")]
+    got = find_licenses(spark.createDataFrame(rows, "name string, text string"), known)
+    assert [(r.name, r.license, r.text[:60]) for r in got.collect() if r.license != r.name] == []
+
+
 def test_toxic_words_are_learned(spark):
     """Made-up documents; a single insult somewhere in a long text marks it toxic."""
     draw = random.Random(5)
