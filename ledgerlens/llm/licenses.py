@@ -77,10 +77,32 @@ def _layouts(license: str, text: str, names: list[str]) -> Iterator[str]:
             yield body
 
 
+def _notices(license: str, names: list[str]) -> Iterator[str]:
+    """The usual sentences that put a work under a licence."""
+    yield f"SPDX-License-Identifier: {license}"
+    works = [f"This {work} is " for work in ("work", "project", "software", "program", "library", "file", "code", "document")]
+    for name in names:
+        for start in ["", *works]:
+            for verb in ("licensed", "released", "distributed", "available"):
+                yield from (f"{start}{verb} under {the}{name}" for the in ("", "the ", "the terms of the "))
+        family, _, version = name.partition(", version ")
+        if version and license.startswith(("GPL", "LGPL", "AGPL")):
+            for work in ("program", "library", "file", "software"):
+                grant = f"This {work} is free software; you can redistribute it and/or modify it under the terms of the {family} as published by the Free Software Foundation"
+                for condition in (f"either version {version} of the License, or (at your option) any later version.", f"version {version} of the License.", f"version {version}."):
+                    yield f"{grant}; {condition}"
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The packaged licence texts in their usual layouts, and notices: license, text."""
+    """The packaged licence texts in their usual layouts, and notices: license, text.
+
+    A licence counts by family and version, whether or not a notice allows later versions.
+    """
     folder, names = files("ledgerlens.llm"), _names()
-    rows = []
+    rows = [(license, text) for license in names for text in _notices(license, names[license])]
+    for file in folder.joinpath("license_texts").iterdir():
+        text, end, appendix = file.read_text("utf-8").partition("END OF TERMS AND CONDITIONS")
+        rows += [(file.name.removesuffix(".txt"), x) for x in {text, text + end, text + end + appendix}]
     for entry in folder.joinpath("known_licenses.txt").read_text("utf-8").split("\n== ")[1:]:
         license, text = entry.split("\n", 1)
         rows += [(license, x) for x in (_layouts(license, text, names[license]) if "\n" in text.strip() else [text])]

@@ -110,6 +110,7 @@ def test_licenses_as_published(spark):
     """Licence texts with titles, copyright lines of made-up holders and the usual line breaks."""
     known = known_licenses(spark)
     texts = {r.license: r.text for r in known.collect() if len(r.text) > 500}
+    assert {"MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= set(texts)
     rows = []
     for name, text in texts.items():
         rows += [(name, text), (name, re.sub(r"(?i)(?<=[a-z,]) +(?=copyright (?!\(c\)|[\[<\d]))", "\n", text))]
@@ -120,6 +121,13 @@ def test_licenses_as_published(spark):
     assert [(r.name, r.license, r.text[:60]) for r in got.collect() if r.license != r.name] == []
 
 
+def test_notices_of_each_version(spark):
+    gnu = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version."
+    rows = [("GPL-2.0", f"# A tool.\n#\n{gnu}\n#\n# More."), ("LGPL-2.1", "Text.\nLicensed under the GNU Lesser General Public License, version 2.1."), ("CC-BY-SA-4.0", "Text.\nLicensed under CC BY-SA 4.0."), ("MPL-2.0", "x = 1\n// SPDX-License-Identifier: MPL-2.0")]
+    got = find_licenses(spark.createDataFrame(rows, "name string, text string"), known_licenses(spark)).collect()
+    assert {r.name: r.notices for r in got} == {name: [name] for name, _ in rows}
+
+
 def test_toxic_words_are_learned(spark):
     """Made-up documents; a single insult somewhere in a long text marks it toxic."""
     draw = random.Random(5)
