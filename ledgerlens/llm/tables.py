@@ -68,3 +68,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The texts of an Arrow column as UTF-8 bytes."""
     return column.cast(pa.binary()).to_pylist()
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix with a row for each list."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the arrays ``row`` that have the same ``at``; rows of one ``at`` must come to one task."""
+    held: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for at, row in zip(batch["at"].to_pylist(), matrix(batch["row"])):
+            held[at] = held[at] + row if at in held else row.copy()
+    if held:
+        yield pa.RecordBatch.from_pydict({"at": list(held), "row": [r.tolist() for r in held.values()]})

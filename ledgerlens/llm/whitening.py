@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.tables import add_rows, matrix
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.session import write_and_read
 
@@ -34,33 +35,18 @@ def on_grid(vector: Column) -> Column:
     return F.transform(vector, lambda c: F.floor(c.cast("double") * GRID) + OFFSET)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix with a row for each list."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
-def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the ``row`` arrays of each ``at``."""
-    held: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for at, row in zip(batch["at"].to_pylist(), _matrix(batch["row"])):
-            held[at] = held[at] + row if at in held else row.copy()
-    if held:
-        yield pa.RecordBatch.from_pydict({"at": list(held), "row": [r.tolist() for r in held.values()]})
-
-
 def covariance(vectors: DataFrame, mean: np.ndarray, count: int) -> np.ndarray:
     """Covariance of ``vectors`` (columns x: array of numbers, n: how often it counts) around ``mean``, divisor ``count``."""
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(mean), len(mean)))
         for batch in batches:
-            centred = _matrix(batch["x"]) - mean
+            centred = matrix(batch["x"]) - mean
             total += (centred * batch["n"].to_numpy()[:, None]).T @ centred
         yield pa.RecordBatch.from_pydict({"at": range(len(mean)), "row": total.tolist()})
 
     parts = vectors.select("x", "n").mapInArrow(products, "at long, row array<double>")
-    rows = parts.repartition("at").mapInArrow(_sums, "at long, row array<double>").collect()
+    rows = parts.repartition("at").mapInArrow(add_rows, "at long, row array<double>").collect()
     return np.array([r.row for r in sorted(rows)]) / count
 
 
@@ -91,7 +77,7 @@ def whiten(rows: DataFrame, components: int = COMPONENTS, count_copies: bool = T
     spark = rows.sparkSession
     usable = F.size("vector") > 0
     usable &= F.forall("vector", lambda c: c.isNotNull() & ~F.isnan(c.cast("double")) & (F.abs(c.cast("double")) < LARGEST))
-    found = rows.filter(usable).select("vec_id", on_grid(F.col("vector")).alias("x"))
+    found = rows.select("vec_id", F.when(usable, on_grid(F.col("vector"))).alias("x")).filter("x IS NOT NULL")
     lengths = found.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     schema = "vec_id long, n long, deviation decimal(38,0), whitened array<double>, explained array<double>, identity_error double"
     if lengths is None:
@@ -103,10 +89,10 @@ def whiten(rows: DataFrame, components: int = COMPONENTS, count_copies: bool = T
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch["n"].to_numpy()
-            yield pa.RecordBatch.from_pydict({"at": [0], "row": [[int(n.sum()), *(n @ _matrix(batch["x"])).tolist()]]})
+            yield pa.RecordBatch.from_pydict({"at": [0], "row": [[int(n.sum()), *(n @ matrix(batch["x"])).tolist()]]})
 
     kind = "at long, row array<long>"
-    count, *sums = fit.mapInArrow(totals, kind).repartition("at").mapInArrow(_sums, kind).first()["row"]
+    count, *sums = fit.mapInArrow(totals, kind).repartition("at").mapInArrow(add_rows, kind).first()["row"]
     sums = np.array(sums)
     mean = sums / count
     spread = covariance(fit, mean, count)
@@ -119,7 +105,7 @@ def whiten(rows: DataFrame, components: int = COMPONENTS, count_copies: bool = T
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch["x"])
+            x = matrix(batch["x"])
             yield pa.RecordBatch.from_arrays(
                 [batch["x"], batch["n"], pa.array(_squared_distance(x, sums, count), pa.decimal128(38, 0)), pa.array(list((x - mean) @ to_unit), pa.list_(pa.float64()))],
                 ["x", "n", "deviation", "whitened"],
