@@ -28,6 +28,7 @@ from ledgerlens.session import write_and_read
 SHINGLE_WORDS = 3
 PERCENT = 90
 PARITY_BITS = 512
+WIDE_PARITY_BITS = 8192
 # Shingles of all members that one task compares, and the most that a cell may hold of a list.
 CELL_SHINGLES = 4_000_000
 # A member counts as this many at least, so that a cell holds at most 20,000 of them.
@@ -55,7 +56,7 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     shingles count as rare: any order finds the same documents.
     """
     shingles = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
-    width = min(max(1 << (shingles // 64).bit_length(), SKETCH_CHUNK), LARGEST_SKETCH)
+    width = min(max(1 << (shingles // 256).bit_length(), SKETCH_CHUNK), LARGEST_SKETCH)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(width, np.int64)
@@ -65,14 +66,14 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
                 total += np.bincount((np.concatenate(sets) & np.uint64(width - 1)).view(np.int64), minlength=width)
         for at, row in enumerate(total.reshape(-1, SKETCH_CHUNK)):
             if row.any():
-                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([row], pa.list_(pa.int64()))], ["at", "row"])
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([np.minimum(row, 2**15 - 1)], pa.list_(pa.int16()))], ["at", "row"])
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in add_rows(batches):
             grades = [np.minimum(8 * np.log2(1 + np.array(row)), 255).astype(np.uint8).tobytes() for row in batch["row"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["at"], pa.array(grades, pa.binary())], ["at", "grades"])
 
-    parts = docs.select("text").mapInArrow(count, "at long, row array<long>").repartition("at")
+    parts = docs.select("text").mapInArrow(count, "at long, row array<short>").repartition("at")
     table = np.zeros((width // SKETCH_CHUNK, SKETCH_CHUNK), np.uint8)
     for row in parts.mapInArrow(grade, "at long, grades binary").toLocalIterator():
         table[row["at"]] = np.frombuffer(row["grades"], np.uint8)
@@ -83,6 +84,12 @@ def _digest(codes: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(codes.tobytes())
 
 
+def _parity(codes: np.ndarray, bits: int) -> bytes:
+    """For each of ``bits`` classes of shingles, whether their number is odd: sets differ by at least as many as these do."""
+    odd = np.bincount((codes >> np.uint64(65 - bits.bit_length())).view(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per row: ``doc_id``, ``text_key``, ``digest`` and ``n`` of its set, its rarest shingles ``prefix`` and its ``parity``."""
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
@@ -96,10 +103,9 @@ def _describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 n = len(codes)
                 order = np.argsort(grades[codes & np.uint64(len(grades) - 1)], kind="stable")
                 rarest.append(codes[order[: n - -(-percent * n // 100) + 1]].view(np.int64))
-                odd = np.bincount((codes >> np.uint64(64 - 9)).view(np.int64), minlength=PARITY_BITS) & 1
                 digests.append(_digest(codes))
                 sizes.append(n)
-                parities.append(np.packbits(odd.astype(bool)).tobytes())
+                parities.append(_parity(codes, PARITY_BITS))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array(digests), pa.array(sizes), pa.array(rarest, pa.list_(pa.int64())), pa.array(parities)],
                 ["doc_id", "text_key", "digest", "n", "prefix", "parity"],
@@ -158,8 +164,13 @@ def _with_partner(percent: int, pairs_at_once: int = 2_000_000):
                 at = end
             kept = np.flatnonzero(live)
             if len(kept):
-                crowd = np.bincount(segment[kept], minlength=segment[-1] + 1)[segment[kept]]
-                yield pa.RecordBatch.from_arrays([pa.array(cell[kept]), table["id"].combine_chunks().take(pa.array(kept)), pa.array(crowd)], ["cell", "id", "crowd"])
+                # Lists that come down to the same members go by one name, so these are compared once.
+                ids, which = table["id"].to_numpy()[kept], segment[kept]
+                mixed = (ids.view(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+                start = np.flatnonzero(np.concatenate([[True], which[1:] != which[:-1]]))
+                crowd = np.diff(start, append=len(kept))
+                name = np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), start).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(name, crowd)), pa.array(ids), pa.array(np.repeat(crowd, crowd))], ["cell", "id", "crowd"])
 
     return run
 
@@ -219,39 +230,40 @@ def _compare(percent: int):
     return run
 
 
-def _cells(whole: bool) -> Column:
-    """Cells of a list for each of its members: one, or for a crowded list as many as let any two members meet.
-
-    If not ``whole``, a member of a crowded list goes to one of its cells only.
-    """
+def _cells() -> Column:
+    """Cells of a list for each of its members: one, or for a crowded list as many as let any two members meet."""
     parts = F.ceil(F.col("load") / CELL_SHINGLES)
     own = F.pmod(F.xxhash64("id"), parts)
-    if not whole:
-        return F.xxhash64("shingle", own)
     return F.explode(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda i: F.xxhash64("shingle", F.least(own, i), F.greatest(own, i))))
 
 
-def _links(docs: DataFrame, sets: DataFrame, listed: DataFrame, words: int, percent: int, whole: bool) -> tuple[DataFrame, DataFrame]:
-    """Links found in one cell of each member (in all its cells if ``whole``), and ``id`` and ``home``, the cell it was in."""
-    spark = docs.sparkSession
-    cells = listed.select(_cells(whole).alias("cell"), "id", "n", "parity", "root", "home")
-    cells = cells.repartition("cell").sortWithinPartitions("cell", "n")
-    live = write_and_read(spark, cells.mapInArrow(_with_partner(percent), "cell long, id long, crowd long"), "jaccard-live")
-    home = live if whole else live.groupBy("id").agg(F.max(F.struct("crowd", "cell"))["cell"].alias("cell"))
-    home = home.select("id", "cell")
-    wanted = sets.join(live.select("id").distinct(), "id").select("id", "text_key", "digest")
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_cells(members: DataFrame, percent: int, label: str) -> DataFrame:
+    """``cell``, ``id`` and ``crowd`` of the ``members`` that may have a link to find in their cell."""
+    members = members.select("cell", "id", "n", "parity", "root", "home").repartition("cell").sortWithinPartitions("cell", "n")
+    live = members.mapInArrow(_with_partner(percent), "cell long, id long, crowd long").distinct()
+    return write_and_read(members.sparkSession, live, label)
+
+
+def _fetch(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``id``, ``n``, ``codes`` and a wide ``parity`` of the sets in ``wanted`` (id, text_key, digest), from one document each."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            codes = [shingle_set(t or b"", words) for t in utf8(batch["text"])]
-            right = [i for i, (c, d) in enumerate(zip(codes, batch["digest"].to_pylist())) if _digest(c) == d]
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(right, pa.int64())), pa.array([codes[i].tobytes() for i in right], pa.binary())], ["id", "codes"])
+            rows = [(i, shingle_set(t or b"", words), d) for i, t, d in zip(batch["id"].to_pylist(), utf8(batch["text"]), batch["digest"].to_pylist())]
+            rows = [(i, len(c), c.tobytes(), _parity(c, WIDE_PARITY_BITS)) for i, c, d in rows if _digest(c) == d]
+            if rows:
+                yield pa.RecordBatch.from_pydict(dict(zip(("id", "n", "codes", "parity"), zip(*rows))))
 
     texts = docs.select(_key(F.col("doc_id"), F.xxhash64("text")).alias("text_key"), "text")
-    found = texts.join(broadcast_if_small(write_and_read(spark, wanted, "jaccard-wanted")), "text_key").select("id", "digest", "text")
-    members = found.mapInArrow(fetch, "id long, codes binary").join(broadcast_if_small(home), "id")
-    members = members.select("cell", "id", "codes").repartition("cell").sortWithinPartitions("cell")
-    return write_and_read(spark, members.mapInArrow(_compare(percent), "a long, b long"), "jaccard-links"), home
+    found = texts.join(broadcast_if_small(wanted), "text_key").select("id", "digest", "text")
+    return found.mapInArrow(read, "id long, n long, codes binary, parity binary")
+
+
+def _links(cells: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of ``members`` that share a cell."""
+    sets = members.select("id", "codes").join(broadcast_if_small(cells.select("cell", "id")), "id")
+    found = sets.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare(percent), "a long, b long")
+    return write_and_read(cells.sparkSession, found, "jaccard-links")
 
 
 @in_small_batches
@@ -279,13 +291,21 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     lists = lists.withColumn("load", F.sum(F.greatest("n", F.lit(LEAST_LOAD)) * F.col("members")).over(whole)).select("group", "shingle", "load")
     listed = write_and_read(spark, lists.join(sets.select("group", "id", "n", "parity"), "group").drop("group"), "jaccard-lists")
 
-    alone = listed.withColumns({"root": F.col("id"), "home": F.lit(0).cast("long")})
-    links, home = _links(docs, sets, alone, words, percent, whole=False)
-    known = write_and_read(spark, connected_components(links), "jaccard-known")
-    state = home.withColumnRenamed("cell", "home").join(known.withColumnRenamed("node", "id"), "id", "left")
-    state = broadcast_if_small(write_and_read(spark, state, "jaccard-state"))
-    again = listed.join(state, "id", "left").withColumns({"root": F.coalesce("root", "id"), "home": F.coalesce("home", F.lit(0))})
-    more, _ = _links(docs, sets, again, words, percent, whole=True)
+    # Whoever may have a partner by a short parity has its text read once; a long parity leaves few others.
+    alone = {"root": F.col("id"), "home": F.lit(0).cast("long")}
+    cells = _open_cells(listed.withColumn("cell", _cells()).withColumns(alone), percent, "jaccard-cells").select("cell", "id")
+    wanted = write_and_read(spark, sets.join(cells.select("id").distinct(), "id").select("id", "text_key", "digest"), "jaccard-wanted")
+    members = write_and_read(spark, _fetch(docs, wanted, words), "jaccard-members")
+    placed = cells.join(members.select("id", "n", "parity"), "id")
+
+    # First each set meets others in the fullest of its cells; then those not linked so far meet wherever they can.
+    home = _open_cells(placed.withColumns(alone), percent, "jaccard-open").groupBy("id").agg(F.max(F.struct("crowd", "cell"))["cell"].alias("cell"))
+    home = write_and_read(spark, home, "jaccard-home")
+    links = _links(home, members, percent)
+    known = connected_components(links).withColumnRenamed("node", "id")
+    state = write_and_read(spark, home.withColumnRenamed("cell", "home").join(known, "id", "left"), "jaccard-state")
+    again = placed.join(broadcast_if_small(state), "id").withColumn("root", F.coalesce("root", "id"))
+    more = _links(_open_cells(again, percent, "jaccard-open"), members, percent)
     known = connected_components(links.union(more)).withColumnRenamed("node", "id")
 
     rooted = sets.select("digest", "id", "least").join(known, "id", "left").withColumn("root", F.coalesce("root", "id"))

@@ -80,6 +80,6 @@ def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: dict[int, np.ndarray] = {}
     for batch in batches:
         for at, row in zip(batch["at"].to_pylist(), matrix(batch["row"])):
-            held[at] = held[at] + row if at in held else row.copy()
+            held[at] = held[at] + row if at in held else row.astype(np.result_type(row, np.int64))
     if held:
         yield pa.RecordBatch.from_pydict({"at": list(held), "row": [r.tolist() for r in held.values()]})
