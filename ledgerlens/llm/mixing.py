@@ -6,13 +6,12 @@ over as probability.  The cube method draws that one more so that the sample's
 number of documents and of words stay what the probabilities promise: it moves the
 probabilities of a few documents at a time along the directions that change neither
 total, until each is 0 or 1.  What is left over per block, two documents at most,
-goes on to a next round, and the last few are settled to fit the words best.
+goes on to a next round.  In the last round a source's dozen largest documents are
+kept back, and settled together with what is left so that its words fit.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +24,8 @@ from ledgerlens.session import write_and_read
 WEIGHTS = (5, 2, 1)
 BUDGET_PERCENT = 150
 MOST_COPIES = 2
+LANDING_ROWS = 12
+SLACK = 0.001
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -71,10 +72,14 @@ def flight(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> np
     return np.array(chance)
 
 
-def landing(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Settle at most two rows: the choice whose words, then number, come closest to what was promised."""
-    choices = product((0.0, 1.0), repeat=len(chance))
-    return np.array(min(choices, key=lambda x: (abs(size @ (x - chance)), abs(sum(x) - chance.sum()), x)))
+def landing(chance: np.ndarray, size: np.ndarray, slack: float = 0.0) -> np.ndarray:
+    """Settle a dozen rows or so: of the choices that miss the promised words by ``slack`` at most, that closest in number.
+
+    If all miss them by more, the one that misses them least.
+    """
+    choices = (np.arange(1 << len(chance))[:, None] >> np.arange(len(chance))) & 1
+    words, number = np.abs((choices - chance) @ size), np.abs(choices.sum(axis=1) - chance.sum())
+    return choices[np.lexsort((words, number, np.maximum(words, slack)))[0]].astype(float)
 
 
 def _draw(last: bool):
@@ -82,11 +87,14 @@ def _draw(last: bool):
         rows = rows.sort_values(["draw", "size", "doc_id"], ignore_index=True)
         open_ = np.flatnonzero((rows["chance"] > 0) & (rows["chance"] < 1))
         chance, size = rows["chance"].to_numpy(copy=True), rows["size"].to_numpy(float)
+        # In the last round the largest documents wait for the landing: nothing smaller could make up for one of them.
+        moved = open_[np.argsort(-size[open_], kind="stable")[LANDING_ROWS:]] if last else open_
+        moved.sort()
         seed = [len(open_), int(rows["draw"].iloc[0]) & 0x7FFFFFFF]
-        chance[open_] = flight(chance[open_], size[open_], np.random.default_rng(seed))
+        chance[moved] = flight(chance[moved], size[moved], np.random.default_rng(seed))
         left = np.flatnonzero((chance > 0) & (chance < 1))
         if last and len(left):
-            chance[left] = landing(chance[left], size[left])
+            chance[left] = landing(chance[left], size[left], SLACK * rows["target"].iloc[0])
         return rows.assign(chance=chance)
 
     return run
