@@ -33,12 +33,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that repeat across documents; texts without any stay as they are."""
-    cut = remove_repeated_passages(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    changed = cut.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return changed.filter("n_removed = 0 OR n_removed < n_words").select(*docs.columns)
+    # Other columns travel in one of their own, so their names cannot clash with those that the cut adds.
+    cut = remove_repeated_passages(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), "text"))
+    values = {c: F.col("row").getField(c) for c in docs.columns if c != "text"} | {"text": F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))}
+    if "n_chars" in values:
+        length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+        values["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(values["n_chars"])
+    return cut.filter("n_removed = 0 OR n_removed < n_words").select(*(values[c].alias(c) for c in docs.columns))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

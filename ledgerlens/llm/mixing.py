@@ -12,12 +12,14 @@ kept back, and settled together with what is left so that its words fit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.tables import documents, word_count
+from ledgerlens.llm.tables import documents, word_count, written_once
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.session import write_and_read
 
@@ -100,16 +102,17 @@ def _draw(last: bool):
     return run
 
 
-def mix_sources(docs: DataFrame, block: int = 10_000) -> DataFrame:
+def mix_sources(docs: DataFrame, block: int = 10_000, also: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``size``, ``source``, ``source_size``, ``target`` and ``copies`` (0 to 2) of each row of ``docs`` (doc_id, source, size).
 
     The same rows get the same copies in every run, however they are partitioned.
     Rows with a NULL source form a source; NULL or repeated ids and repeated rows
     take part like others; documents without words are taken 0 times.  Sources
-    of any size are drawn in blocks of about ``block`` rows.
+    of any size are drawn in blocks of about ``block`` rows.  Columns named in
+    ``also`` stay with their rows.
     """
     spark = docs.sparkSession
-    sizes = write_and_read(spark, docs.select("doc_id", "source", "size"), "mix-sizes")
+    sizes = write_and_read(spark, docs.select("doc_id", "source", "size", *also), "mix-sizes")
     targets = write_and_read(spark, source_targets(sizes), "mix-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     same = F.col("source").eqNullSafe(F.col("of"))
@@ -128,21 +131,16 @@ def mix_sources(docs: DataFrame, block: int = 10_000) -> DataFrame:
         rows = drawn.filter("chance NOT IN (0, 1)")
         most = rows.groupBy("source").count().agg(F.max("count")).first()[0] or 0
     copies = F.when(F.col("size") > 0, F.col("sure") + F.col("chance").cast("int")).otherwise(0)
-    return done.select("doc_id", "size", "source", "source_size", "target", copies.alias("copies"))
+    return done.select("doc_id", "size", "source", "source_size", "target", copies.alias("copies"), *also)
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, source and more) with each row as often as the mix takes it.
-
-    Rows that share an id are told apart by their size; of equal ones, all appear as often as the one taken most.
-    """
-    size = word_count(F.col("text"))
-    taken = mix_sources(docs.select("doc_id", "source", size.alias("size"))).filter("copies > 0")
-    taken = taken.groupBy(F.col("doc_id").alias("id"), F.col("source").alias("of"), "size").agg(F.max("copies").alias("copies"))
-    taken = write_and_read(docs.sparkSession, taken, "mix-taken")
-    same = docs["doc_id"].eqNullSafe(taken["id"]) & docs["source"].eqNullSafe(taken["of"]) & (size == taken["size"])
-    mixed = docs.join(broadcast_if_small(taken), same)
-    return mixed.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), taken["copies"])).alias("_copy")).drop("_copy")
+    """``docs`` (doc_id, text, source and more) with each row as often as the mix takes it, also where ids are missing or repeated."""
+    rows = written_once(docs, "mix-rows", size=word_count(F.col("text")))
+    taken = mix_sources(rows.select("row.doc_id", "row.source", "size", "at"), also=["at"]).filter("copies > 0")
+    taken = write_and_read(docs.sparkSession, taken.select("at", "copies"), "mix-taken")
+    mixed = rows.join(broadcast_if_small(taken), "at")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

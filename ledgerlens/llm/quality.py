@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StructType
 
-from ledgerlens.llm.tables import codes_of, documents
+from ledgerlens.llm.tables import codes_of, documents, written_once
 from ledgerlens.session import write_and_read
 
 SYMBOLS = "#*$%&|<>"
@@ -129,7 +129,7 @@ def good_documents(docs: DataFrame) -> DataFrame:
     A NULL, empty or very short text fails the base rules.  Ids play no part, so
     NULL or repeated ones do no harm, and repeated rows fare alike.
     """
-    counted = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), features(F.col("text")).alias("f")).select("row", "f.*")
+    counted = written_once(docs, "quality", f=features(F.col("text"))).select("row", "f.*")
     return judge(counted).filter("kept").select("row.*")
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ledgerlens.llm.components import connected_components, roots
-from ledgerlens.llm.tables import documents
+from ledgerlens.llm.tables import documents, written_once
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.session import write_and_read
 
 SHINGLE_WORDS = 3
@@ -116,17 +117,15 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
     return found.select(F.col("node").alias("fingerprint"), "root").union(found.select(F.col("root").alias("fingerprint"), "root").distinct())
 
 
-def _rooted_groups(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
-    """The near-duplicate groups with their ``root``, a fingerprint that names each group also where ids are missing."""
-    spark = docs.sparkSession
-    rows = write_and_read(spark, docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+def _groups(rows: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint``, ``component_id`` and ``root``, which names a group also where ids are missing, of ``rows`` (doc_id, fingerprint)."""
+    spark = rows.sparkSession
     distinct = write_and_read(spark, rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprints-distinct")
     linked = link_fingerprints(distinct.select("fingerprint"), distance)
     known = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     known = write_and_read(spark, known, "fingerprints-known")
     component = known.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = known.join(component, "root").select("fingerprint", "component_id", "root")
-    return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+    return known.join(component, "root").select("fingerprint", "component_id", "root")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -138,7 +137,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, d
     doc_id take part, and their component is NULL only if no other id is in it;
     repeated rows stay repeated.
     """
-    return _rooted_groups(docs, shingle_words, distance).drop("root")
+    rows = docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fingerprint"))
+    rows = write_and_read(docs.sparkSession, rows, "fingerprints")
+    return rows.join(_groups(rows, distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -147,11 +148,12 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, dista
     Of a group without any id, and of rows of a group that repeat its smallest id,
     one row stays.  Groups stay apart even if they share an id or have none.
     """
-    groups = _rooted_groups(docs, shingle_words, distance)
-    chosen = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("chosen"), "fingerprint", "root").distinct()
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").alias("id"), fingerprints(F.col("text"), shingle_words).alias("print"))
-    kept = rows.join(chosen, F.col("id").eqNullSafe(F.col("chosen")) & (F.col("print") == F.col("fingerprint")))
-    return kept.select("row", "root").dropDuplicates(["root"]).select("row.*")
+    rows = written_once(docs, "fingerprints", fingerprint=fingerprints(F.col("text"), shingle_words))
+    found = rows.select("at", F.col("row.doc_id").alias("doc_id"), "fingerprint")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "at"))["at"].alias("at")
+    chosen = found.join(_groups(found, distance).select("fingerprint", "root"), "fingerprint").groupBy("root").agg(first)
+    chosen = write_and_read(docs.sparkSession, chosen.select("at"), "fingerprints-chosen")
+    return rows.join(broadcast_if_small(chosen), "at", "left_semi").select("row.*")
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import write_and_read
+
 # Words are runs of anything but the six ASCII white-space characters; bytes.split() cuts UTF-8 text the same way.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -26,6 +28,17 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def written_once(docs: DataFrame, label: str, **computed: Column) -> DataFrame:
+    """``docs`` written once with ``computed`` columns: each row whole in ``row``, so that no names clash, and its number ``at``.
+
+    Costly columns are then computed once however often they are read, and a row
+    can be told from others that look the same.
+    """
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    rows = docs.select(whole, F.monotonically_increasing_id().alias("at"), *(c.alias(name) for name, c in computed.items()))
+    return write_and_read(docs.sparkSession, rows, label)
+
+
 def in_small_batches(operator: Callable[..., DataFrame], rows: int = 2000) -> Callable[..., DataFrame]:
     """Let Spark hand at most ``rows`` rows at a time to Python in the jobs that ``operator(docs, ...)`` runs.
 
