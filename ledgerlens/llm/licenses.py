@@ -39,6 +39,13 @@ COPYRIGHT_LINE = (
 )
 
 
+# Addresses of the Free Software Foundation, which differ between printings of one licence, as canonical words.
+ADDRESS = (
+    r"(?:^| )(?:(?:51 franklin st(?:reet)?|59 temple place|675 mass(?:achusetts)? ave(?:nue)?|31 milk st(?:reet)?)(?: \w+){1,8}? usa"
+    r"|https? (?:www )?(?:fsf|gnu) org(?: (?:licen[cs]es|philosophy|copyleft|[al]?gpl|why not lgpl|html)\b)*)(?= |$)"
+)
+
+
 def _without_copyright(text: Column) -> Column:
     return F.regexp_replace(text, COPYRIGHT_LINE, " ")
 
@@ -50,8 +57,9 @@ def _spelled(text: Column) -> Column:
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words joined by single spaces, without copyright lines and punctuation, in one spelling."""
-    return _spelled(F.trim(F.regexp_replace(F.lower(_without_copyright(text)), r"[^\p{L}\p{N}]+", " ")))
+    """Lower-case words joined by single spaces, without copyright lines, punctuation and the publisher's address, in one spelling."""
+    words = F.trim(F.regexp_replace(F.lower(_without_copyright(text)), r"[^\p{L}\p{N}]+", " "))
+    return _spelled(F.trim(F.regexp_replace(words, ADDRESS, "")))
 
 
 def opening(text: Column) -> Column:
