@@ -58,6 +58,10 @@ def _keep_words(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["kept_text", "n_words", "n_removed"])
 
 
+# A caller's filter on the results must not make Spark cut each text twice, with two Python workers a task.
+_keep_words_once = _keep_words.asNondeterministic()
+
+
 def remove_repeated_passages(docs: DataFrame, words: int = 35) -> DataFrame:
     """Each document with its words that are in no repeated passage, joined by single spaces.
 
@@ -70,7 +74,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 35) -> DataFrame:
     """
     spans = with_repeated_spans(docs, Units("words", words, min(8, 1 << (words.bit_length() - 1)), deep_nodes(words)))
     kept = [c for c in docs.columns if c not in ("kept_text", "n_words", "n_removed", "spans")]
-    return spans.withColumn("spans", _keep_words("text", "spans")).select(*kept, "spans.*")
+    return spans.withColumn("spans", _keep_words_once("text", "spans")).select(*kept, "spans.*")
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
