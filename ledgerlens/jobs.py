@@ -12,10 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import activity, exports, fork, gains, gas, prices, rankings, raw, scams, tracing, validation, wealth
+from ledgerlens.plans import activity, exports, fork, gains, gas, prices, rankings, raw, scams, screening, tracing, validation, wealth
 from ledgerlens.streaming import jobs as streaming
 
-JOB_MODULES = (activity, rankings, wealth, fork, gains, scams, tracing, gas, prices, validation, raw, exports, streaming)
+JOB_MODULES = (activity, rankings, wealth, fork, gains, scams, screening, tracing, gas, prices, validation, raw, exports, streaming)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
