@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -266,7 +268,7 @@ def _links(cells: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return write_and_read(cells.sparkSession, found, "jaccard-links")
 
 
-@in_small_batches
+@partial(in_small_batches, rows=500)
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs`` (doc_id, text).
 
