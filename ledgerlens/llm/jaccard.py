@@ -122,14 +122,14 @@ def _key(doc_id: Column, text: Column) -> Column:
     return F.when(doc_id.isNull(), text).otherwise(F.xxhash64(doc_id.cast("long")))
 
 
-def _grouped(batches: Iterator[pa.RecordBatch], at_least: int = 100_000) -> Iterator[pa.Table]:
-    """Tables of about ``at_least`` rows in which each ``cell`` is whole, from rows sorted by it."""
+def _grouped(batches: Iterator[pa.RecordBatch], at_least: int = 8 << 20) -> Iterator[pa.Table]:
+    """Tables of about ``at_least`` bytes in which each ``cell`` is whole, from rows sorted by it."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not len(batch):
             continue
         held.append(batch)
-        if sum(map(len, held)) >= at_least:
+        if sum(b.nbytes for b in held) >= at_least:
             table = pa.Table.from_batches(held)
             cells = table["cell"].to_numpy()
             cut = int(np.searchsorted(cells, cells[-1]))
@@ -140,13 +140,14 @@ def _grouped(batches: Iterator[pa.RecordBatch], at_least: int = 100_000) -> Iter
         yield pa.Table.from_batches(held)
 
 
-def _with_partner(percent: int, pairs_at_once: int = 2_000_000):
+def _with_partner(percent: int, bytes_at_once: int = 64 << 20):
     """Keep the listed members that may be linked with another of their cell, of a component they are not in yet."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _grouped(batches):
             cell, n, root, home = (table[c].to_numpy() for c in ("cell", "n", "root", "home"))
             parity = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(len(table), -1)
+            pairs_at_once = bytes_at_once // (8 * parity.shape[1])
             segment = np.cumsum(np.concatenate([[0], cell[1:] != cell[:-1]]))
             span = int(n.max()) * 100 // percent + 2
             place = np.arange(len(table))
@@ -217,7 +218,7 @@ def _compare(percent: int):
     """Links ``a``, ``b`` that join the members of each cell as their shingles do."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _grouped(batches, 1000):
+        for table in _grouped(batches):
             cell, ids, codes = table["cell"].to_numpy(), table["id"].to_numpy(), table["codes"].to_pylist()
             a, b = [], []
             for part in np.split(np.arange(len(cell)), np.flatnonzero(cell[1:] != cell[:-1]) + 1):
