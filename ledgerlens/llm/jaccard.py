@@ -77,7 +77,7 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
 
     parts = docs.select("text").mapInArrow(count, "at long, row array<short>").repartition("at")
     table = np.zeros((width // SKETCH_CHUNK, SKETCH_CHUNK), np.uint8)
-    for row in parts.mapInArrow(grade, "at long, grades binary").toLocalIterator():
+    for row in parts.mapInArrow(grade, "at long, grades binary").collect():  # LARGEST_SKETCH bytes at most
         table[row["at"]] = np.frombuffer(row["grades"], np.uint8)
     return table.ravel()
 
