@@ -24,13 +24,14 @@ def ledger_reports(transactions: DataFrame, contracts: DataFrame, blocks: DataFr
     }
 
 
-def report_from_exports(spark: SparkSession, exports_dir: str, save_to: str) -> DataFrame:
+def report_from_exports(spark: SparkSession, exports_dir: str, save_to: str, multiline: bool = False) -> DataFrame:
     """All reports from headed export files in ``transactions``, ``contracts`` and ``blocks`` below ``exports_dir``.
 
     Each report is saved as a folder of its name below ``save_to``, in place of what
-    an earlier run saved there, and returned as saved.
+    an earlier run saved there, and returned as saved.  ``multiline`` allows line
+    breaks inside fields, as ``read_export_csv`` describes.
     """
-    exports = [read_export_csv(spark, f"{exports_dir}/{table}", table) for table in ("transactions", "contracts", "blocks")]
+    exports = [read_export_csv(spark, f"{exports_dir}/{table}", table, multiline) for table in ("transactions", "contracts", "blocks")]
     saved = None
     for name, rows in ledger_reports(*exports).items():
         save_as(rows, f"{save_to}/{name}")

@@ -38,12 +38,20 @@ def read_export_lines(spark: SparkSession, path: str, root: str | None = None) -
     )
 
 
-def read_export_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
     """A headed CSV export of one ledger table, parsed with its declared schema.
 
-    Malformed rows fail the read (FAILFAST) rather than being dropped quietly;
-    run dirty exports through ``read_export_lines`` and the raw-line jobs.
+    Text comes back as written, white space included; quotes inside it are
+    doubled.  Malformed rows fail the read (FAILFAST) rather than being dropped
+    quietly, and so does a field with a line break, unless ``multiline`` is set.
+    Then each file is read by one task, and its lines must end with a line feed
+    alone.  Run dirty exports through ``read_export_lines`` and the raw-line jobs.
     """
     if table not in TABLES:
         raise ValueError(f"unknown table {table!r}; expected one of {sorted(TABLES)}")
-    return spark.read.schema(TABLES[table]).option("header", True).option("mode", "FAILFAST").csv(path)
+    # Spark takes an absent field for nullValue: one that no text has tells it from a quoted empty text.
+    reader = spark.read.schema(TABLES[table]).options(header=True, mode="FAILFAST", quote='"', escape='"', nullValue="\0")
+    if multiline:
+        reader = reader.options(multiLine=True, lineSep="\n")
+    # Without column pruning, every field of a row is checked, also those that a job does not use.
+    return reader.option("columnPruning", False).csv(path)

@@ -76,9 +76,9 @@ def _csv_writer(df: DataFrame, header: bool, mode: str):
     )
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
-    """CSV part files, white space kept and every decimal place written."""
-    _csv_writer(df, header, mode).csv(path)
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists", rows_per_file: int = 0) -> None:
+    """CSV part files, white space kept and every decimal place written; ``rows_per_file`` limits their rows."""
+    _csv_writer(df, header, mode).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv(

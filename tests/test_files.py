@@ -5,7 +5,9 @@ from decimal import Decimal
 import pytest
 
 from ledgerlens.plans import raw
+from ledgerlens.schemas import CONTRACTS as CONTRACT_COLUMNS
 from ledgerlens.sources.files import read_export_csv, read_export_lines
+from ledgerlens.sources.text import write_csv
 
 # Made-up export files for the test: a header, two good rows, one short row, one blank line.
 TRANSACTIONS = (
@@ -55,6 +57,23 @@ def test_headed_csv_reads_with_the_declared_schema(spark, export_dir):
         read_export_csv(spark, export_dir, "nope")
 
 
+# Keys made up for the test: white space, quotes, separators and line breaks.
+ODD_KEYS = [" 0xa ", '0x"b"', "0xc,d", "0x\\e", "\t0xf", "0xg\nh", "0xi\r\nj", "0xk\r", "", '"', None]
+
+
+def test_exported_keys_come_back_as_written(spark, tmp_path):
+    rows = [(key, True, False, n, 1550000000) for n, key in enumerate(ODD_KEYS)]
+    write_csv(spark.createDataFrame(rows, CONTRACT_COLUMNS).repartition(3), str(tmp_path / "out"), rows_per_file=2)
+    read = read_export_csv(spark, str(tmp_path / "out"), "contracts", multiline=True)
+    assert sorted(map(tuple, read.collect()), key=lambda r: r[3]) == rows
+
+
+def test_a_line_break_in_a_key_fails_a_read_by_lines(spark, tmp_path):
+    write_csv(spark.createDataFrame([("0xa\nb", True, False, 1, 1550000000)], CONTRACT_COLUMNS), str(tmp_path / "out"))
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        read_export_csv(spark, str(tmp_path / "out"), "contracts").select("address").collect()
+
+
 def test_series_export_and_load_keep_time_and_digits(spark, tmp_path):
     from pyspark.sql import types as T
 
