@@ -340,65 +340,67 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- jobs over the table folders ----------------------------------------------
 
-def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
-    base = fresh_dir(spark, label)
+# Given a ``folder``, a job keeps its output and progress there, and a later call goes on from them.
+
+def _folders(spark: SparkSession, label: str, folder: str | None) -> tuple[str, str]:
+    base = folder or fresh_dir(spark, label)
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def streaming_monthly_transaction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_monthly_transaction_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Monthly transfer counts kept current as transfers arrive, late rows counted; the final table."""
-    out, ck = _folders(spark, "stream-monthly")
+    out, ck = _folders(spark, "stream-monthly", folder)
     _run_until_caught_up(start_monthly_counts(read_table_stream(spark, tables_dir, "transactions"), out, ck))
     return read_monthly_counts(spark, out)
 
 
-def streaming_recipient_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_recipient_totals_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Wei per recipient upserted as transfers arrive; the final table."""
-    out, ck = _folders(spark, "stream-recipients")
+    out, ck = _folders(spark, "stream-recipients", folder)
     _run_until_caught_up(start_recipient_totals(read_table_stream(spark, tables_dir, "transactions"), out, ck))
     return read_recipient_totals(spark, out)
 
 
-def streaming_scam_transfer_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_scam_transfer_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """One alert per arriving transfer to a registry address."""
-    out, ck = _folders(spark, "stream-scam-alerts")
+    out, ck = _folders(spark, "stream-scam-alerts", folder)
     stream = read_table_stream(spark, tables_dir, "transactions")
     _run_until_caught_up(start_scam_alerts(stream, tables.scam_registry(spark, tables_dir), out, ck))
     return spark.read.parquet(out)
 
 
-def streaming_top_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_top_contracts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The ten listed contracts with the most wei, kept current as transfers arrive."""
-    out, ck = _folders(spark, "stream-top-contracts")
+    out, ck = _folders(spark, "stream-top-contracts", folder)
     stream = read_table_stream(spark, tables_dir, "transactions")
     _run_until_caught_up(start_top_contracts(stream, tables.contracts(spark, tables_dir), out, ck))
     return read_top_contracts(spark, out)
 
 
-def streaming_miner_block_size_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_miner_block_size_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Blocks and bytes per miner kept current as blocks arrive; the final table."""
-    out, ck = _folders(spark, "stream-miners")
+    out, ck = _folders(spark, "stream-miners", folder)
     _run_until_caught_up(start_miner_totals(read_table_stream(spark, tables_dir, "blocks"), out, ck))
     return read_miner_totals(spark, out)
 
 
-def streaming_fork_window_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_fork_window_capture(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Fork-window transfers captured as they arrive, each exactly once."""
-    out, ck = _folders(spark, "stream-fork")
+    out, ck = _folders(spark, "stream-fork", folder)
     _run_until_caught_up(start_fork_capture(read_table_stream(spark, tables_dir, "transactions"), out, ck))
     return spark.read.parquet(out)
 
 
-def streaming_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_daily_activity(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Per-day transfers and wei kept current as transfers arrive; the final table."""
-    out, ck = _folders(spark, "stream-daily")
+    out, ck = _folders(spark, "stream-daily", folder)
     _run_until_caught_up(start_daily_activity(read_table_stream(spark, tables_dir, "transactions"), out, ck))
     return read_daily_activity(spark, out)
 
 
-def streaming_raw_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_raw_line_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Raw transaction lines ingested as they arrive: the typed good lines (bad ones go to a quarantine)."""
-    out, ck = _folders(spark, "stream-lines")
+    out, ck = _folders(spark, "stream-lines", folder)
     _run_until_caught_up(start_line_ingest(read_table_stream(spark, tables_dir, "ledger_lines"), out, ck))
     return read_ingested_lines(spark, out)
 

@@ -11,9 +11,9 @@ Layout under the table folder:
 Every write overwrites its own batch folder, so a replayed batch rewrites
 the same rows (exactly once), and a batch costs what it changed.  The
 current table is, per key, the row of the latest batch among the newest
-complete snapshot and the changes after it; the epoch partition column
-prunes every older folder, so a read touches one snapshot and a bounded
-number of change folders however long the stream has run.
+complete snapshot and the changes after it.  Only these folders are opened,
+so a read touches one snapshot and a bounded number of change folders
+however long the stream has run.
 """
 
 from __future__ import annotations
@@ -32,9 +32,16 @@ def _with_epoch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
 
 
-def _read_epochs(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame | None:
+def later_epochs(epoch: int) -> list[str]:
+    """Path patterns that match the numbers above ``epoch`` and no others."""
+    digits = str(epoch)
+    longer = "[1-9]" + "[0-9]" * len(digits) + "*"
+    return [longer] + [f"{digits[:i]}[{int(d) + 1}-9]" + "[0-9]" * (len(digits) - i - 1) for i, d in enumerate(digits) if d < "9"]
+
+
+def _read_epochs(spark: SparkSession, folder: str, schema: T.StructType, epochs: str = "*") -> DataFrame | None:
     try:
-        df = spark.read.schema(_with_epoch(schema)).option("basePath", folder).parquet(f"{folder}/epoch=*")
+        df = spark.read.schema(_with_epoch(schema)).option("basePath", folder).parquet(f"{folder}/epoch={epochs}")
         df.schema  # resolves the path now, so a missing folder is reported here
         return df
     except AnalysisException as exc:
@@ -71,16 +78,13 @@ def _current(
     spark: SparkSession, base: str, keys: Sequence[str], schema: T.StructType, snap_epoch: int | None, upto: int | None
 ) -> DataFrame:
     parts = []
-    changes = _read_epochs(spark, f"{base}/changes", schema)
+    changes = _read_epochs(spark, f"{base}/changes", schema, "*" if snap_epoch is None else f"{{{','.join(later_epochs(snap_epoch))}}}")
     if changes is not None:
-        if snap_epoch is not None:
-            changes = changes.where(F.col("epoch") > snap_epoch)
         if upto is not None:
             changes = changes.where(F.col("epoch") <= upto)
         parts.append(changes)
     if snap_epoch is not None:
-        snapshots = _read_epochs(spark, f"{base}/snapshots", schema)
-        parts.append(snapshots.where(F.col("epoch") == snap_epoch))
+        parts.append(_read_epochs(spark, f"{base}/snapshots", schema, str(snap_epoch)))
     if not parts:
         return spark.createDataFrame([], schema)
     log = parts[0]

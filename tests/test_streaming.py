@@ -1,6 +1,7 @@
 """Streaming jobs survive a stop and restart: no row lost, none counted twice."""
 
 import tempfile
+from fnmatch import fnmatch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from ledgerlens.plans import activity, fork, rankings
 from ledgerlens.schemas import TRANSACTIONS
 from ledgerlens.sources import tables
 from ledgerlens.streaming import jobs
+from ledgerlens.streaming.keyed_table import later_epochs
 
 
 @pytest.fixture()
@@ -124,6 +126,8 @@ def test_upsert_table_reads_snapshot_plus_later_changes(spark, monkeypatch):
         keyed_table.maybe_snapshot(spark, folder, ["miner"], schema, epoch, every=2)
     got = {r.miner: (r.block_count, r.total_size) for r in keyed_table.read_current(spark, folder, ["miner"], schema).collect()}
     assert got == {"0xa": (2, 30), "0xb": (3, 50), "0xc": (1, 7), "0xd": (1, 1)}
+    opened = keyed_table.read_current(spark, folder, ["miner"], schema).inputFiles()
+    assert {"/".join(f.split("/")[-3:-1]) for f in opened} == {"snapshots/epoch=3", "changes/epoch=4"}
     # Replaying a batch rewrites the same folders: nothing doubles.
     keyed_table.write_changes(spark.createDataFrame(batches[3], schema), 3, folder)
     keyed_table.maybe_snapshot(spark, folder, ["miner"], schema, 3, every=2)
@@ -131,6 +135,29 @@ def test_upsert_table_reads_snapshot_plus_later_changes(spark, monkeypatch):
     assert again == got
 
 
+@pytest.mark.parametrize("epoch", [0, 8, 9, 19, 99, 139, 199, 999])
+def test_patterns_match_later_epochs_only(epoch):
+    patterns = later_epochs(epoch)
+    assert [n for n in range(12_000) if any(fnmatch(str(n), p) for p in patterns)] == list(range(epoch + 1, 12_000))
+
+
+@pytest.mark.parametrize("job,table", [
+    (jobs.streaming_monthly_transaction_counts, "transactions"), (jobs.streaming_recipient_totals_upsert, "transactions"),
+    (jobs.streaming_scam_transfer_alerts, "transactions"), (jobs.streaming_top_contracts, "transactions"),
+    (jobs.streaming_miner_block_size_totals, "blocks"), (jobs.streaming_fork_window_capture, "transactions"),
+    (jobs.streaming_daily_activity, "transactions"), (jobs.streaming_raw_line_ingest, "ledger_lines"),
+])
+def test_jobs_go_on_in_a_named_folder(spark, sf001, tmp_path, job, table):
+    for name in {"contracts", "scam_registry"}:
+        getattr(tables, name)(spark, sf001).write.parquet(f"{tmp_path}/tables/{name}.parquet")
+    rows = getattr(tables, table)(spark, sf001)
+    late = F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == 1
+    for part in (~late, late):
+        rows.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/tables/{table}.parquet")
+        got = job(spark, f"{tmp_path}/tables", folder=f"{tmp_path}/kept")
+    assert sorted(map(str, got.collect())) == sorted(map(str, job(spark, sf001).collect()))
+
+
 def test_streams_a_table_stored_as_a_folder(spark, sf001):
     from ledgerlens.sources.tables import read_table_stream
 
