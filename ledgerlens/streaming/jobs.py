@@ -231,6 +231,10 @@ def read_top_contracts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- row-level jobs ----------------------------------------------------------
 
+ALERT_SCHEMA = "block_number bigint, from_address string, to_address string, value_wei decimal(38,0), block_timestamp bigint"
+CAPTURE_SCHEMA = "block_number bigint, from_address string, to_address string, value_eth decimal(38,18), block_time timestamp_ntz, phase string"
+
+
 def start_scam_alerts(
     stream: DataFrame, registry: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -366,7 +370,7 @@ def streaming_scam_transfer_alerts(spark: SparkSession, tables_dir: str, folder:
     out, ck = _folders(spark, "stream-scam-alerts", folder)
     stream = read_table_stream(spark, tables_dir, "transactions")
     _run_until_caught_up(start_scam_alerts(stream, tables.scam_registry(spark, tables_dir), out, ck))
-    return spark.read.parquet(out)
+    return spark.read.schema(ALERT_SCHEMA).parquet(out)
 
 
 def streaming_top_contracts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -388,7 +392,7 @@ def streaming_fork_window_capture(spark: SparkSession, tables_dir: str, folder:
     """Fork-window transfers captured as they arrive, each exactly once."""
     out, ck = _folders(spark, "stream-fork", folder)
     _run_until_caught_up(start_fork_capture(read_table_stream(spark, tables_dir, "transactions"), out, ck))
-    return spark.read.parquet(out)
+    return spark.read.schema(CAPTURE_SCHEMA).parquet(out)
 
 
 def streaming_daily_activity(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

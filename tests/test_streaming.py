@@ -158,6 +158,23 @@ def test_jobs_go_on_in_a_named_folder(spark, sf001, tmp_path, job, table):
     assert sorted(map(str, got.collect())) == sorted(map(str, job(spark, sf001).collect()))
 
 
+@pytest.mark.parametrize("job,columns", [
+    (jobs.streaming_scam_transfer_alerts, "value_wei"), (jobs.streaming_fork_window_capture, "phase"),
+])
+def test_jobs_without_a_matching_transfer_return_no_rows(spark, sf001, tmp_path, job, columns):
+    tables.scam_registry(spark, sf001).write.parquet(f"{tmp_path}/scam_registry.parquet")
+    tables.transactions(spark, sf001).limit(0).write.parquet(f"{tmp_path}/transactions.parquet")
+    got = job(spark, str(tmp_path))
+    assert columns in got.columns and got.count() == 0
+    assert got.dtypes == job(spark, sf001).dtypes
+
+
+def test_written_types_are_the_declared_ones(spark, sf001, tmp_path):
+    for name, job in [("alerts", jobs.streaming_scam_transfer_alerts), ("fork", jobs.streaming_fork_window_capture)]:
+        declared = job(spark, sf001, folder=f"{tmp_path}/{name}")
+        assert spark.read.parquet(f"{tmp_path}/{name}/out").dtypes == declared.dtypes
+
+
 def test_streams_a_table_stored_as_a_folder(spark, sf001):
     from ledgerlens.sources.tables import read_table_stream
 
