@@ -182,3 +182,21 @@ def test_hop_trace_gives_the_same_by_broadcast_and_by_shuffle(spark):
     far = {tuple(r) for r in hop_trace(edges, seeds, 3, max_bytes=0).collect()}
     assert near == far
     assert ("hub", 1, 5) in near and ("a0", 2, 8) in near and sum(r[2] for r in near if r[1] == 3) == 1200
+
+
+def test_hops_move_numbers_not_addresses(spark, monkeypatch):
+    """Between hops no text is written, and each pair and each address reached is one row."""
+    from ledgerlens.operators import hops
+
+    written = {}
+
+    def keep(spark, df, label, write=hops.write_and_read):
+        written[label] = write(spark, df, label)
+        return written[label]
+
+    monkeypatch.setattr(hops, "write_and_read", keep)
+    edges = spark.createDataFrame([("x", f"a{i % 20}", 1) for i in range(200)], "src string, dst string, amount bigint")
+    assert hops.hop_trace(edges, spark.createDataFrame([("x",)], "address string"), 1, max_bytes=0).count() == 21
+    tables = {label: df for label, df in written.items() if label in ("hop-pairs", "hop-1")}
+    assert {label: df.count() for label, df in tables.items()} == {"hop-pairs": 20, "hop-1": 20}
+    assert not [c for df in tables.values() for c, kind in df.dtypes if kind == "string"]
