@@ -80,6 +80,23 @@ def test_no_index_holds_a_common_text_of_all_documents(spark, kind, gram, index,
     assert got == {i: e or None for i, e in enumerate(edges)}
 
 
+def test_no_index_holds_a_long_group_of_few_pieces(spark):
+    """Made-up documents with one line in common: fewer than a crowd, but too long for one index."""
+    draw = random.Random(7)
+    text = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    rows = [text(30) + "=common==" + text(30) for _ in range(400)]
+
+    def small_index(units, starts):
+        if len(units) > 1000:
+            raise MemoryError(f"{len(units)} units at once")
+        return equal_neighbours(12)(units, starts)
+
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in with_repeated_spans(df, Units("bytes", 12, 8, small_index), index_bytes=100, crowded_units=500).collect()}
+    edges = [np.flatnonzero(np.diff([0, *mask, 0])).tolist() for mask in covered([list(r) for r in rows], 12)]
+    assert got == {i: e or None for i, e in enumerate(edges)}
+
+
 def test_an_empty_table_stays_empty(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(df).count() == 0 and remove_repeated_bytes(df).count() == 0
