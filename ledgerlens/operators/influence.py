@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
+from ledgerlens.operators.numbering import ends, numbered
 from ledgerlens.session import write_and_read
 
 DAMPING = 0.85
 
 
-def flow_influence(payments: DataFrame, rounds: int = 20, damping: float = DAMPING) -> DataFrame:
+def flow_influence(payments: DataFrame, rounds: int = 20, damping: float = DAMPING, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``address`` and ``score`` of each address in ``payments`` (src, dst, amount) after ``rounds`` exchanges.
 
     All start equal.  In each round an address hands ``damping`` of its score to
@@ -19,32 +21,41 @@ def flow_influence(payments: DataFrame, rounds: int = 20, damping: float = DAMPI
     addresses that paid nobody, is shared by all.  Scores add up to 1.  Payments
     of nothing, to oneself or without a recipient are left out.
 
-    Payments are added up per pair first and addresses numbered, so a round moves
-    numbers only; its scores are written to the shared folder and never reach the
-    driver.
+    Addresses are numbered and payments added up per pair.  The pairs stay
+    partitioned by payer through all rounds, so a round moves only what is handed
+    on, and that only to addresses that pay others; the last round serves the
+    rest as well.  What each address was handed is written to the shared folder,
+    and is broadcast up to ``max_bytes``; only its sum reaches the driver.
     """
     if rounds < 0:
         raise ValueError("rounds must not be negative")
     spark = payments.sparkSession
-    paid = payments.filter("amount > 0 AND src <> dst").groupBy("src", "dst").agg(F.sum("amount").alias("amount"))
+    payments = payments.filter("amount > 0 AND src <> dst")
+    nodes, number = numbered(ends(payments), "influence-nodes")
+    count = max(nodes.count(), 1)
+    paid = payments.groupBy(number("src").alias("a"), number("dst").alias("b")).agg(F.sum("amount").alias("amount"))
     paid = write_and_read(spark, paid, "influence-pairs")
-    totals = paid.groupBy(F.col("src").alias("address")).agg(F.sum("amount").cast("decimal(38,0)").alias("spent"))
-    names = paid.select(F.col("src").alias("address")).union(paid.select("dst")).distinct()
-    nodes = names.join(totals, "address", "left").withColumn("id", F.monotonically_increasing_id())
-    nodes = write_and_read(spark, nodes, "influence-nodes")
-    count = nodes.count()
-    source, target = (nodes.select(F.col("address").alias(c), F.col("id").alias(i), *s) for c, i, s in (("src", "a", ["spent"]), ("dst", "b", [])))
-    shares = paid.join(broadcast_if_small(source), "src").join(broadcast_if_small(target), "dst")
-    shares = write_and_read(spark, shares.select("a", "b", (F.col("amount").cast("double") / F.col("spent").cast("double")).alias("share")), "influence-shares")
-
-    idle = F.col("spent").isNull().alias("idle")
-    scores = write_and_read(spark, nodes.select("id", idle, (F.lit(1.0) / max(count, 1)).alias("score")), "influence")
-    for _ in range(rounds):
-        given = shares.join(broadcast_if_small(scores.select(F.col("id").alias("a"), "score")), "a")
-        given = given.groupBy(F.col("b").alias("id")).agg(F.sum(F.col("score") * F.col("share")).alias("given"))
-        kept = scores.agg(F.coalesce(F.sum(F.when(F.col("idle"), F.col("score"))), F.lit(0.0)).alias("kept"))
-        score = (1 - damping) / max(count, 1) + damping * (F.coalesce("given", F.lit(0.0)) + F.col("kept") / max(count, 1))
-        # One row of one number joins every node.
-        scores = scores.drop("score").join(given, "id", "left").crossJoin(F.broadcast(kept)).select("id", "idle", score.alias("score"))
-        scores = write_and_read(spark, scores, "influence")
-    return nodes.select("id", "address").join(scores, "id").select("address", "score")
+    payers = write_and_read(spark, paid.select("a").distinct(), "influence-payers")
+    paying = payers.count()
+
+    spent = F.sum("amount").over(Window.partitionBy("a")).cast("decimal(38,0)").cast("double")
+    pairs = paid.join(broadcast_if_small(payers.select(F.col("a").alias("b"), F.lit(True).alias("pays")), max_bytes), "b", "left")
+    pairs = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "a")
+    shares = pairs.select("a", "b", "pays", (F.col("amount").cast("double") / spent).alias("share")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # An address has the score that all have in common, and damping times what it was handed.
+        common, handed = 1.0 / count, None
+        for left in reversed(range(rounds)):
+            score, given = F.lit(common), shares.filter("pays") if left else shares
+            total = paying * common
+            if handed is not None:
+                given = given.join(broadcast_if_small(handed.withColumnRenamed("b", "a"), max_bytes), "a", "left")
+                score += damping * F.coalesce("handed", F.lit(0.0))
+                total += damping * (handed.agg(F.sum("handed")).first()[0] or 0.0)
+            handed = write_and_read(spark, given.groupBy("b").agg(F.sum(score * F.col("share")).alias("handed")), "influence")
+            common = (1 - damping + damping * (1 - total)) / count
+    finally:
+        shares.unpersist()
+    if handed is None:
+        return nodes.select("address", F.lit(common).alias("score"))
+    return nodes.join(handed.withColumnRenamed("b", "id"), "id", "left").select("address", (common + damping * F.coalesce("handed", F.lit(0.0))).alias("score"))

@@ -112,6 +112,13 @@ def test_influence_matches_numpy(spark, factor):
     assert flow_influence(df.limit(0), 2).count() == 0
 
 
+def test_influence_is_the_same_by_broadcast_and_by_shuffle(spark):
+    rows = [(f"a{i % 7}", f"a{i * i % 11}", Decimal(i % 5)) for i in range(80)]
+    df = spark.createDataFrame(rows, "src string, dst string, amount decimal(38,0)")
+    near, far = ({r.address: r.score for r in flow_influence(df, 3, max_bytes=b).collect()} for b in (2**20, 0))
+    assert near.keys() == far.keys() and all(abs(near[a] - far[a]) < 1e-12 for a in near) and abs(sum(far.values()) - 1) < 1e-9
+
+
 @pytest.mark.parametrize("k", [1, 3])
 def test_holders_in_months_without_transfers(spark, k):
     draw, rows = random.Random(k), []
