@@ -30,12 +30,14 @@ SPELLINGS = {
 # Words after "copyright" that belong to the prose of a licence, where a line may break before "copyright".
 _PROSE = "notices?|holders?|owners?|licen[cs]e[sd]?|laws?|statements?|permissions?|interests?|treaty|disclaimers?|and|or|in|on|of|is|as|to|for|resulting|protection|status|material|conditions?|the (?:software|program|library)"
 _MARKS = r"[^\p{L}\p{N}\n]*"
+_CUT = r"[\[<{][^\[\]<>{}\n]*\n[^\[\]<>{}\n]*[\]>}]"
 # Lines that state a copyright: the word or sign with a year, a placeholder or a name, or the reservation of all rights.
+# A placeholder in brackets that a line break cuts in two takes the rest of the next line with it.
 COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\p{N}\n(©]*+(?:©"
     rf"|\([cC]\){_MARKS}(?:\d{{4}}|(?i:copyright)\b)"
-    rf"|\(?(?i:copyright)\b(?:{_MARKS}(?:\d{{4}}|©|\([cC]\)|[<\[{{])|[ \t:]+(?!(?i:{_PROSE})\b)\p{{Lu}})"
-    rf"|(?i:all rights reserved){_MARKS}$)[^\n]*$"
+    rf"|\(?(?i:copyright)\b(?:{_MARKS}(?:\d{{4}}|©|\([cC]\)|(?=[<\[{{]))|[ \t:]+(?!(?i:{_PROSE})\b)\p{{Lu}})"
+    rf"|(?i:all rights reserved){_MARKS}$)[^\n]*?(?:{_CUT}[^\n]*)?$"
 )
 
 

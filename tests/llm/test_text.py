@@ -121,6 +121,16 @@ def test_licenses_as_published(spark):
     assert [(r.name, r.license, r.text[:60]) for r in got.collect() if r.license != r.name] == []
 
 
+def test_copyright_placeholder_over_two_lines(spark):
+    """The blanks of a licence form, with a line break inside the brackets; what follows them still counts."""
+    known = known_licenses(spark)
+    text = {r.license: r.text for r in known.collect() if "\n" in r.text.strip()}["ISC"]
+    lines = ["Copyright [yyyy] [name of\ncopyright owner]", "Copyright <name of\nauthor>", "Copyright (c) {year} {full\nname}, all rights reserved"]
+    rows = [*(("ISC", f"{line}\n\n{text}") for line in lines), ("none", f"Copyright [yyyy] [name\nMore words\n\n{text}")]
+    got = find_licenses(spark.createDataFrame(rows, "name string, text string"), known).collect()
+    assert len(got) == 4 and all((r.license or "none") == r.name for r in got)
+
+
 def test_notices_of_each_version(spark):
     gnu = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version."
     rows = [("GPL-2.0", f"# A tool.\n#\n{gnu}\n#\n# More."), ("LGPL-2.1", "Text.\nLicensed under the GNU Lesser General Public License, version 2.1."), ("CC-BY-SA-4.0", "Text.\nLicensed under CC BY-SA 4.0."), ("MPL-2.0", "x = 1\n// SPDX-License-Identifier: MPL-2.0")]
