@@ -5,7 +5,7 @@ end; what arrives for it afterwards goes to a table of late transfers.  Each
 micro-batch reads the hours still open and the latest time seen by the batch before it,
 and writes folders of its own number:
 
-* ``arrived``: the batch per hour;
+* ``arrived``: the hours still open before it and those of the batch, with both added up;
 * ``hours``: the hours it closed, never changed later;
 * ``late``: transfers of hours closed earlier;
 * ``open`` and ``clock``: the hours still open and the latest time, for the next batch.
@@ -72,12 +72,18 @@ def start_hourly_volume(stream: DataFrame, out: str, checkpoint: str, delay: int
         spark = batch.sparkSession
         waiting, before = _state(spark, out, number - 1)
         rows = batch.filter("block_timestamp IS NOT NULL").withColumn("start", _start())
-        _write(rows.groupBy("start").agg(F.count("*").alias("tx_count"), F.sum("value").cast("decimal(38,0)").alias("total_wei"), F.max("block_timestamp").alias("latest")), out, "arrived", number)
+        came = rows.select("start", F.lit(1).alias("tx_count"), F.col("value").alias("total_wei"), F.col("block_timestamp").alias("latest"))
+        sums = came.unionByName(waiting, allowMissingColumns=True).groupBy("start").agg(
+            F.sum("tx_count").alias("tx_count"), F.sum("total_wei").cast("decimal(38,0)").alias("total_wei"), F.max("latest").alias("latest"),
+        )
+        _write(sums, out, "arrived", number)
         arrived = spark.read.schema(T.StructType([*HOURS.fields, *CLOCK.fields])).parquet(_folder(out, "arrived", number))
-        latest = max((t for t in (before, arrived.agg(F.max("latest")).first()[0]) if t is not None), default=None)
-        _write(rows.filter(_closed(before, delay)), out, "late", number)
-        now = waiting.unionByName(arrived.filter(~_closed(before, delay)).drop("latest")).groupBy("start")
-        now = now.agg(F.sum("tx_count").alias("tx_count"), F.sum("total_wei").cast("decimal(38,0)").alias("total_wei"))
+        late = _closed(before, delay)
+        reached, late_hours = arrived.agg(F.max("latest"), F.count_if(late)).first()
+        latest = max((t for t in (before, reached) if t is not None), default=None)
+        # Only a batch with late transfers is read again.
+        _write(rows.filter(late) if late_hours else rows.limit(0), out, "late", number)
+        now = arrived.filter(~late).drop("latest")
         _write(now.filter(_closed(latest, delay)), out, "hours", number)
         _write(now.filter(~_closed(latest, delay)), out, "open", number)
         _write_clock(spark, out, number, latest)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerlens.schemas import TABLES
 from ledgerlens.streaming import hourly
 
@@ -62,3 +64,29 @@ def test_a_batch_that_failed_midway_is_repeated(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(hourly, "_write", write)
     deliver(spark, folder, 2, [2])
     assert volumes(spark, folder) == {0: (2, 2, 1), 1: (1, 1, 0)}
+
+
+def test_a_batch_without_late_transfers_is_read_once(spark, tmp_path):
+    """Counts the made-up transfers each time they are read."""
+    folder, read = str(tmp_path), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda t: read.add(1) or t, "long")
+    for number, (times, reads) in enumerate([([0, 5, HOUR], 1), ([HOUR + 1, 9 * HOUR], 1), ([10 * HOUR, 2, 9 * HOUR], 2)]):
+        before = read.value
+        rows = [(number, "a", "b", Decimal(1), 1, 1, t) for t in times]
+        spark.createDataFrame(rows, TABLES["transactions"]).coalesce(1).write.parquet(f"{folder}/in/{number}")
+        stream = spark.readStream.schema(TABLES["transactions"]).option("recursiveFileLookup", True).parquet(f"{folder}/in")
+        stream = stream.withColumn("block_timestamp", counted("block_timestamp"))
+        hourly.start_hourly_volume(stream, f"{folder}/out", f"{folder}/checkpoint", delay=2 * HOUR).awaitTermination()
+        assert read.value - before == reads * len(times)
+    assert volumes(spark, folder) == {0: (2, 2, 1), 1: (2, 2, 0)}
+
+
+def test_transfers_without_a_time_or_value(spark, tmp_path):
+    """Made-up: one without a time is left out, one without a value counts, and so does each of two equal ones."""
+    folder = str(tmp_path)
+    for number, rows in enumerate([[(None, 1), (0, None), (HOUR, 2), (HOUR, 2)], [(HOUR, None), (9 * HOUR, 1)]]):
+        rows = [(number, "a", "b", wei and Decimal(wei), 1, 1, t) for t, wei in rows]
+        spark.createDataFrame(rows, TABLES["transactions"]).write.parquet(f"{folder}/in/{number}")
+        stream = spark.readStream.schema(TABLES["transactions"]).option("recursiveFileLookup", True).parquet(f"{folder}/in")
+        hourly.start_hourly_volume(stream, f"{folder}/out", f"{folder}/checkpoint", delay=2 * HOUR).awaitTermination()
+    assert volumes(spark, folder) == {0: (1, 0, 0), 1: (3, 4, 0)}
