ledger_refresh_with_corrections: read the list of known exports once for each refresh

Symptom: Every refresh read its saved list of exports twice, once to find changed files and once to see whether an export was gone, and sorted the joined list in Spark, which computes it a second time to find the ranges.
Evidence: On 220,000 transfers in three deliveries the query ran 26 Spark SQL executions with 61 stages; 7 to 11 stages of each refresh served this list alone.
Fix: One full join of the files found and the saved list shows new, changed and missing exports; its rows, one for each export, are sorted on the driver.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1598 -> 903 s, shuffle 3.37 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 6.11 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7398 -> 2975 s, shuffle 20.30 -> 20.29 GB, spill 7.67 -> 7.28 GB, read 36.65 -> 36.65 GB, longest task 54 -> 35 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1649 -> 853 s, shuffle 3.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 5.96 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -55,12 +55,12 @@ def refresh_monthly_report(spark: SparkSession, exports: str, saved: str) -> lis
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").load(exports)
     file = F.struct("path", "modificationTime", "length")
     found = files.select(_export_name().alias("name"), file.alias("file")).groupBy("name").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    now = found.select("name", F.xxhash64("files").alias("now"), "files.path").join(_taken_in(spark, saved), "name", "left")
-    # One row for each export; transfers stay in Spark.
-    listed = now.orderBy("name").collect()
+    now = found.select("name", F.xxhash64("files").alias("now"), "files.path").join(_taken_in(spark, saved), "name", "full")
+    # One row for each export, also for those that are gone; transfers stay in Spark.
+    known = sorted(now.collect(), key=lambda r: r.name)
+    listed = [r for r in known if r.now is not None]
     changed = [r for r in listed if r.now != r.content]
-    known = _taken_in(spark, saved).count()
-    if not changed and len(listed) == known:
+    if not changed and len(listed) == len(known):
         return []
     batch = uuid.uuid4().hex
     if changed:

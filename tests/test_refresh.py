@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 from ledgerlens.functions.time import epoch_seconds
+from ledgerlens.plans import refresh
 from ledgerlens.plans.refresh import EXPORT, monthly_report, refresh_monthly_report
 from ledgerlens.session import fresh_dir
 
 
-def test_only_new_and_changed_exports_are_read(spark):
+def test_only_new_and_changed_exports_are_read(spark, monkeypatch):
     folder, saved = fresh_dir(spark, "test exports"), fresh_dir(spark, "test report")
 
     def export(name, *rows):
@@ -29,3 +31,8 @@ def test_only_new_and_changed_exports_are_read(spark):
     export("three", ("b", 1, "2018-03-01"))
     assert refresh_monthly_report(spark, folder, saved) == ["one", "three"]
     assert report() == [("2018-01", "2", "12", "2", "2"), first[1], ("2018-03", "1", "1", "1", "1")]
+    os.rename(f"{folder}/two", f"{folder}/_two")  # as good as gone, as Spark passes over such names
+    reads, taken_in = [], refresh._taken_in
+    monkeypatch.setattr(refresh, "_taken_in", lambda *args: reads.append(args) or taken_in(*args))
+    assert refresh_monthly_report(spark, folder, saved) == [] and len(reads) == 1
+    assert report() == [("2018-01", "2", "12", "2", "2"), ("2018-03", "1", "1", "1", "1")]
