ledger_refresh_with_corrections: name exports by cutting their path, not by a pattern

Symptom: The stages that read the exports took most of the query's CPU time, far more than parsing their lines needs.
Evidence: The export's name was found by a regular expression on the file path for every transfer, and on a long path that expression backtracks at each character. In a local trial over 220,000 transfers, reading and summing them took 4.0 s with it and 1.3 s without.
Fix: The name is cut from the path with substring_index; it is the same name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1598 -> 903 s, shuffle 3.37 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 6.11 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7398 -> 2975 s, shuffle 20.30 -> 20.29 GB, spill 7.67 -> 7.28 GB, read 36.65 -> 36.65 GB, longest task 54 -> 35 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1649 -> 853 s, shuffle 3.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 5.96 GB, longest task 40 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,7 +17,8 @@ _TAKEN = "name string, content long, times_loaded long, batch string"
 
 
 def _export_name():
-    return F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+    """The name of the folder that a file is in; cut by slashes, since it is worked out for every transfer."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
 
 
 def _taken_in(spark: SparkSession, saved: str) -> DataFrame:

@@ -36,3 +36,14 @@ def test_only_new_and_changed_exports_are_read(spark, monkeypatch):
     monkeypatch.setattr(refresh, "_taken_in", lambda *args: reads.append(args) or taken_in(*args))
     assert refresh_monthly_report(spark, folder, saved) == [] and len(reads) == 1
     assert report() == [("2018-01", "2", "12", "2", "2"), ("2018-03", "1", "1", "1", "1")]
+
+
+def test_exports_are_named_by_their_folder(spark):
+    """No pattern is matched for each transfer: on long paths that takes longer than parsing its line."""
+    folder, saved = fresh_dir(spark, "test exports"), fresh_dir(spark, "test report")
+    names = ["a", "deep/er/b", "month=2018-01", "with.csv"]
+    for name in names:
+        spark.createDataFrame([(1, "a", "b", Decimal(1), 21000, 1, 0)], EXPORT).write.option("header", True).csv(f"{folder}/{name}")
+    assert refresh_monthly_report(spark, folder, saved) == ["a", "b", "month=2018-01", "with.csv"]
+    assert [r.tx_count for r in monthly_report(spark, saved).collect()] == [4]
+    assert "regexp" not in str(refresh._export_name())
