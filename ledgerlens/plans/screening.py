@@ -24,10 +24,10 @@ def circular_payers(transfers: DataFrame) -> DataFrame:
     nothing, to oneself or without a recipient are left out.
     """
     payments = transfers.filter("value > 0 AND from_address <> to_address").select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"), F.col("value").alias("amount"))
+    ringed, addresses = ringed_payments(payments)
     # Each ring leaves each of its members by one pair.
-    circular = ringed_payments(payments).groupBy("src").agg(F.sum("rings").alias("ring_count"), F.sum("amount").cast("decimal(38,0)").alias("circular_wei"))
-    sent = payments.groupBy("src").agg(F.sum("amount").cast("decimal(38,0)").alias("sent_wei"))
-    return circular.join(sent, "src").select(F.col("src").alias("address"), "ring_count", "sent_wei", "circular_wei")
+    circular = ringed.groupBy(F.col("payer").alias("id")).agg(F.sum("rings").alias("ring_count"), F.sum("amount").cast("decimal(38,0)").alias("circular_wei"))
+    return circular.join(addresses, "id").select("address", "ring_count", F.col("sent").alias("sent_wei"), "circular_wei")
 
 
 def circular_payment_screening(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,16 @@ def test_circular_payers_match_plain_loops(spark, seed):
     assert circular_payers(spark.createDataFrame([], TRANSFERS)).count() == 0
 
 
+def test_circular_payers_do_not_read_the_transfers_again(spark, tmp_path):
+    """Once the pairs are known, what an address sent comes from them."""
+    rows = [("a", "b", Decimal(1), 1, 0), ("b", "c", Decimal(2), 1, 0), ("c", "a", Decimal(3), 1, 0), ("a", "d", Decimal(4), 1, 0), (None, "a", Decimal(5), 1, 0)]
+    spark.createDataFrame(rows, TRANSFERS).write.parquet(f"{tmp_path}/transfers")
+    transfers = spark.read.schema(TRANSFERS).parquet(f"{tmp_path}/transfers")
+    payers = circular_payers(transfers)
+    assert sorted(map(tuple, payers.collect())) == [("a", 1, 5, 1), ("b", 1, 2, 2), ("c", 1, 3, 3)]
+    assert payers.inputFiles() and not set(payers.inputFiles()) & set(transfers.inputFiles())
+
+
 def test_scam_likeness(spark):
     """Made-up scams (s...) only take money in, others also pay; c is a contract."""
     draw = random.Random(3)
